@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 
 from tablelens.graph.paths import least_values
 from tablelens.plans.concurrency import concurrently
+from tablelens.plans.in_task import label_circles, least_linked
 from tablelens.plans.joins import join_lookup
+from tablelens.plans.limits import task_rows
 from tablelens.plans.staging import Staged, discard, materialize, stage
 
-# Peeling stops paying once a pass leaves more than this share of the edges.
-_PEEL_UNTIL = 0.8
+_LABELS = "node bigint, label bigint"
+
+# Peeling stops paying once a pass leaves more than this share of the edges, or this few of them.
+_PEEL_SHARE = 0.8
+_PEEL_FLOOR = 2_500
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each of ``nodes`` with its ``group_id`` and ``group_size``, following edges either way.
 
-    Every pass merges each node into the least one nearby and keeps only the edges between the
-    merged nodes. A constant share of the nodes vanishes per pass, whatever the diameter.
+    In every pass, each task finds what its own edges link, each node merges into the least node
+    that any task linked it to, and only the edges between the merged nodes are kept. A constant
+    share of the nodes vanishes per pass whatever the diameter, and more as the graph shrinks.
     """
     spark = nodes.sparkSession
     hashed = edges.selectExpr("xxhash64(node) AS node", "xxhash64(parent) AS parent")
@@ -34,7 +40,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         lambda: stage(hashed.filter("node <> parent")),
     )
     while links.n_rows:
-        leaders = stage(_leaders(links.rows))
+        nearby = links.rows.mapInArrow(partial(least_linked, n_edges=task_rows(spark)), _LABELS)
+        leaders = stage(nearby.groupBy("node").agg(F.expr("min(label) AS label")))
         relabelled = join_lookup(members.rows, leaders.rows, "node", "left").selectExpr(
             "member", "xxhash64(coalesce(label, node)) AS node"
         )
@@ -53,28 +60,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _name_groups(members.rows.toDF("node", "label"))
 
 
-def _leaders(links: DataFrame) -> DataFrame:
-    """Label each linked node with where two steps to the least neighbour, or itself, lead."""
-    least = (
-        links.selectExpr("explode(array(node, parent)) AS node", "least(node, parent) AS neighbour")
-        .groupBy("node")
-        .agg(F.expr("min(neighbour) AS neighbour"))
-    )
-    return join_lookup(least, least.toDF("neighbour", "label"), "neighbour").select("node", "label")
-
-
 def cycles(edges: DataFrame) -> DataFrame:
     """Each node that is on a cycle, with the ``group_id`` and ``group_size`` of its circle.
 
-    A circle is a strongly connected component. All its nodes have the same least ancestor and the
-    same least descendant, so an edge between nodes that differ in either is on no cycle. Linked
-    nodes for which the two coincide form a whole circle. Both findings shrink the graph to nothing.
+    A circle is a strongly connected component. Peeling strips most of the graph first. Then, all
+    nodes of a circle have the same least ancestor and the same least descendant, so an edge between
+    nodes that differ in either is on no cycle, and linked nodes for which the two coincide form a
+    whole circle. These steps repeat until what is left is small enough for one task to search.
     """
     spark = edges.sparkSession
-    edges = materialize(edges.select("node", "parent"))
-    found = edges.filter("node = parent").selectExpr("node", "xxhash64(node) AS label")
-    core = _peel(edges.filter("node <> parent"))
-    while core.n_rows:
+    whole = stage(edges.select("node", "parent"))
+    found = whole.rows.filter("node = parent").selectExpr("node", "bigint(NULL) AS label")
+    core = _peel(whole)
+    while core.n_rows > task_rows(spark):
         seeds = core.rows.selectExpr("node", "xxhash64(node) AS value")
         above, below = concurrently(
             spark,
@@ -85,26 +83,33 @@ def cycles(edges: DataFrame) -> DataFrame:
         labels = materialize(bounds.selectExpr("node", "struct(above, below) AS label"))
         alike = _label_both_ends(core.rows, labels).filter("label = parent_label")
         found = found.union(alike.filter("label.above = label.below").select("node", "label.above"))
-        core = _peel(alike.filter("label.above <> label.below"))
-    return _name_groups(found.groupBy("node").agg(F.expr("min(label) AS label")))
+        core = _peel(stage(alike.filter("label.above <> label.below").select("node", "parent")))
+
+    searched = core.rows.coalesce(1).mapInArrow(label_circles, _LABELS)
+    members = (
+        found.union(searched.selectExpr("node", "xxhash64(label)"))
+        .groupBy("node")
+        .agg(F.expr("coalesce(max(label), xxhash64(node)) AS label"))
+    )
+    return _name_groups(materialize(members))
 
 
-def _peel(edges: DataFrame) -> Staged:
-    """Cheaply drop most edges that are on no cycle: those at a node without parent or child."""
-    remaining = stage(edges.select("node", "parent"))
-    while remaining.n_rows:
+def _peel(edges: Staged) -> Staged:
+    """Repeatedly drop self-loops and the edges of nodes that lack a parent or a child."""
+    remaining = edges
+    while True:
+        before, proper = remaining, remaining.rows.filter("node <> parent")
         passable = (
-            remaining.rows.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
+            proper.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
             .groupBy("node")
             .agg(F.expr("any(is_child) AND any(NOT is_child) AS label"))
             .filter("label")
         )
-        before = remaining
-        remaining = stage(_label_both_ends(before.rows, passable).select("node", "parent"))
-        discard(before)
-        if remaining.n_rows > _PEEL_UNTIL * before.n_rows:
-            break
-    return remaining
+        remaining = stage(_label_both_ends(proper, passable).select("node", "parent"))
+        if before is not edges:
+            discard(before)
+        if not _PEEL_FLOOR < remaining.n_rows < _PEEL_SHARE * before.n_rows:
+            return remaining
 
 
 def _label_both_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:

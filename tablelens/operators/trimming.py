@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.values import WHIS, finite, within_fences
 from tablelens.operators.distribution import Distribution
+from tablelens.plans.in_task import trim_histograms
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.limits import groups_fit_tasks, oversized_groups
 from tablelens.plans.staging import discard, materialize, stage
@@ -77,43 +75,9 @@ def _trim_across_tasks(counts: DataFrame, key: str, whis: float) -> DataFrame:
 
 
 def _trim_within_tasks(counts: DataFrame, key: str, whis: float) -> DataFrame:
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # All groups of a batch lie end to end in flat arrays and take each step together.
-        for batch in batches:
-            histograms = batch.column("histogram")
-            values = histograms.flatten().field("value").to_numpy()
-            kept = histograms.flatten().field("n").to_numpy().copy()
-            widths = histograms.value_lengths().to_numpy()
-            starts = np.cumsum(widths) - widths
-            n_amounts = np.add.reduceat(kept, starts)
-            n_passes = np.zeros(len(starts), dtype=np.int32)
-            while True:
-                sizes, upto = np.add.reduceat(kept, starts), np.cumsum(kept)
-                whole, quarters = np.divmod(np.outer([1, 3], sizes - 1), 4)
-                rank = np.cumsum(sizes) - sizes + whole
-                below = values[np.searchsorted(upto, rank, side="right")]
-                above = values[np.searchsorted(upto, rank + (quarters > 0), side="right")]
-                q1, q3 = np.repeat(below + (above - below) * (quarters / 4), widths, axis=1)
-                reach = (q3 - q1) * whis
-                dropped = (kept > 0) & ((values < q1 - reach) | (values > q3 + reach))
-                if not dropped.any():
-                    break
-                n_passes += np.logical_or.reduceat(dropped, starts)
-                kept[dropped] = 0
-            yield pa.record_batch(
-                {
-                    key: batch.column(key),
-                    "n_amounts": n_amounts,
-                    "n_kept": sizes,
-                    "n_rounds": n_passes,
-                    "mean_kept": np.add.reduceat(values * kept, starts) / sizes,
-                    "min_kept": np.minimum.reduceat(np.where(kept > 0, values, np.inf), starts),
-                    "max_kept": np.maximum.reduceat(np.where(kept > 0, values, -np.inf), starts),
-                }
-            )
-
-    histograms = counts.groupBy(key).agg(
+    histograms = counts.groupBy(F.col(key).alias("group")).agg(
         F.expr("sort_array(collect_list(struct(value, n))) AS histogram")
     )
-    key_type = counts.schema[key].dataType.simpleString()
-    return histograms.mapInArrow(trim, f"`{key}` {key_type}, {_FIGURES}")
+    columns = f"group {counts.schema[key].dataType.simpleString()}, {_FIGURES}"
+    trimmed = histograms.mapInArrow(partial(trim_histograms, whis=whis), columns)
+    return trimmed.withColumnRenamed("group", key)
