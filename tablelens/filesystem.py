@@ -1,13 +1,14 @@
-"""The few file-system calls that Spark's readers and writers do not offer.
-
-They go through the session's Hadoop configuration, so they work wherever Spark can write.
-"""
+"""The few file-system calls that Spark's readers and writers do not offer."""
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds ``path``, and the path as a Hadoop ``Path``."""
@@ -15,6 +16,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def arrow_filesystem(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system that holds ``path``, and the path within it. Tasks can use both."""
+    filesystem, target = resolve(spark, path)
+    scheme, _, rest = filesystem.makeQualified(target).toUri().toASCIIString().partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, as Spark's file sources report it."""
     filesystem, target = resolve(spark, path)

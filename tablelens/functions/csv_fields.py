@@ -6,6 +6,9 @@ padding, accept exponents and partial dates, and know only one spelling of a mis
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,27 +24,35 @@ TYPE_PATTERNS = {
     "timestamp_ntz": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
-_QUOTED = '"(?:[^"]++|"")*+"'
+# Any one field. Group 1 is the inside of a field wrapped in quotes, group 2 any other field.
+_ANY_FIELD = r'(?>"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line. Double quotes around a field protect its commas and are removed.
 
-    Lines without a quote, which are nearly all, take a plain split.
+    Lines without a quote, which are nearly all, take a plain split. In the others the separators
+    are first turned into line breaks, which no line can hold.
     """
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(matches(field, _QUOTED), inner).otherwise(field)
+    marked = F.regexp_replace(F.concat(F.lit(","), line), f",{_ANY_FIELD}", "\n$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def typed_field(field: Column, type_name: str) -> Column:
-    """``field`` converted to ``type_name``, or null if its text is no value of that type."""
-    if type_name == "string":
-        return field
-    if type_name not in TYPE_PATTERNS:
-        raise ValueError(f"CSV columns can be string or {', '.join(TYPE_PATTERNS)}: {type_name}")
+    """``field`` converted to one of the ``TYPE_PATTERNS``, or null if it is no such value."""
     return F.when(matches(field, TYPE_PATTERNS[type_name]), field.try_cast(type_name))
+
+
+def line_pattern(type_names: Sequence[str], missing: Sequence[str] = MISSING_TOKENS) -> str:
+    """A regular expression for a line with one field of each type, quoted or not, or missing."""
+
+    def field(type_name: str) -> str:
+        if type_name == "string":
+            return _ANY_FIELD
+        if type_name not in TYPE_PATTERNS:
+            raise ValueError(f"CSV columns are string, {', '.join(TYPE_PATTERNS)}: {type_name}")
+        text = "|".join([TYPE_PATTERNS[type_name], *map(re.escape, missing)])
+        return f'(?:{text}|"(?:{text})")'
+
+    return ",".join(map(field, type_names))

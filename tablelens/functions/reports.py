@@ -20,14 +20,26 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def parse_report(text: Column) -> Column:
-    """``text`` as a ``REPORT_SCHEMA`` struct, or null unless it is exactly one JSON object.
+    """The fields of a report as a flat struct, or null unless ``text`` is exactly one JSON object.
 
-    ``from_json`` stops after the first value and ignores what follows. Parsing the text as the
-    first of two array elements makes it read to the end.
+    A field of another JSON type than it should have is null.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    items = F.from_json(enclosed, f"items array<{REPORT_SCHEMA}>", _STANDARD_JSON)["items"]
-    return F.transform(F.array(items), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    # from_json stops after the first value. As an array element, the text is read to its end.
+    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    pair = F.from_json(enclosed, f"array<{REPORT_SCHEMA}>", _STANDARD_JSON)
+    return F.transform(F.array(pair), _typed_fields)[0]
+
+
+def _typed_fields(pair: Column) -> Column:
+    def typed(value: Column, type_name: str) -> Column:
+        return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))
+
+    state_fields = ("life_cycle_state", "result_state", "state_message")
+    fields = F.struct(
+        *(typed(pair[0]["state"][name], "STRING").alias(name) for name in state_fields),
+        typed(pair[0]["execution_duration"], "BIGINT").alias("execution_duration"),
+    )
+    return F.when((F.size(pair) == 2) & pair[1].isNull(), fields)
 
 
 def report_outcome(report: Column) -> dict[str, Column]:
@@ -37,20 +49,13 @@ def report_outcome(report: Column) -> dict[str, Column]:
     with a successful result, so a run in progress reads as failed; ``is_terminated`` tells the two
     apart. All columns but ``is_usable`` are null for an unusable report.
     """
-    state = report["state"]
-    life_cycle = _json_value(state["life_cycle_state"], "STRING")
-    usable, terminated = life_cycle.isNotNull(), life_cycle == TERMINATED
-    succeeded = terminated & (_json_value(state["result_state"], "STRING") == SUCCESS)
-    duration = F.coalesce(_json_value(report["execution_duration"], "BIGINT"), F.lit(0))
-    message = F.coalesce(_json_value(state["state_message"], "STRING"), F.lit(""))
+    usable = report["life_cycle_state"].isNotNull()
+    terminated = report["life_cycle_state"] == TERMINATED
+    succeeded = terminated & (report["result_state"] == SUCCESS)
     return {
         "is_usable": usable,
         "is_terminated": terminated,
         "status": F.when(succeeded, SUCCESS).when(usable, FAILED),
-        "execution_duration": F.when(usable, duration),
-        "error_message": F.when(usable, message),
+        "execution_duration": F.when(usable, F.coalesce(report["execution_duration"], F.lit(0))),
+        "error_message": F.when(usable, F.coalesce(report["state_message"], F.lit(""))),
     }
-
-
-def _json_value(variant: Column, type_name: str) -> Column:
-    return F.when(F.schema_of_variant(variant) == type_name, variant.try_cast(type_name))

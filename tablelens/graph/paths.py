@@ -141,8 +141,8 @@ def ancestors(edges: DataFrame) -> DataFrame:
     that distance followed by a known one. Extending only those keeps a long chain from deriving
     each of its pairs once per node in between.
     """
-    direct = edges.filter("node <> parent").selectExpr("node", "parent AS ancestor", "1 AS distance")
-    newest = stage(direct.distinct(), farthest=F.max("distance"))
+    direct = edges.selectExpr("node", "parent AS ancestor", "1 AS distance")
+    newest = stage(direct.filter("node <> ancestor").distinct(), farthest=F.max("distance"))
     known, reach = newest.rows, 1
     while newest.metrics["farthest"] == reach:
         rim = newest.rows.filter(f"distance = {reach}").toDF("node", "middle", "so_far")

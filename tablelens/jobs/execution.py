@@ -24,7 +24,7 @@ from tablelens.operators.runs import status_rebuild
 from tablelens.operators.scripts import as_parents, pending_scripts, successes
 from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.staging import materialize
+from tablelens.plans.staging import compute, materialize
 from tablelens.sources.catalog import ScriptTables, append_rows, replace_rows, table_scan
 from tablelens.sources.tables import SCHEMAS
 
@@ -105,7 +105,7 @@ def _attempt(spark: SparkSession, script: Row) -> dict[str, object]:
         error = f"No SQL text was found for the path {script.script_path}"
     else:
         try:
-            spark.sql(script.sql_text).write.format("noop").mode("append").save()
+            compute(spark.sql(script.sql_text))
         except (PySparkException, Py4JJavaError) as failure:
             error = str(failure) or type(failure).__name__
     return {

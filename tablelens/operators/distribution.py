@@ -16,23 +16,29 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.values import WHIS, fences, finite
 from tablelens.operators.ordering import running_totals
-from tablelens.plans.joins import with_group_figures
+from tablelens.plans.joins import join_lookup, with_group_figures
 from tablelens.plans.staging import Staged, stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
+# A bucket holds the values that agree in this many leading binary digits.
+_BUCKET_BITS = 12
 
-def quantile(fraction: float, upto: str = "rank_upto", size: str = "rank_total") -> Column:
-    """Aggregate over ranked value counts: the value at position ``fraction * (size - 1)``.
+
+def quantile(fraction: float) -> Column:
+    """Aggregate over ranked value counts: the value at position ``fraction * (n_values - 1)``.
 
     Positions count from 0, and one that falls between two values is interpolated linearly.
     """
+    below = f"min(value) FILTER (WHERE rank_upto > {_position(fraction)})"
+    above = f"min(value) FILTER (WHERE rank_upto - 1 >= {_position(fraction)})"
+    return F.expr(f"{below} + ({above} - {below}) * ({_position(fraction, 'max(rank_total)')} % 1)")
+
+
+def _position(fraction: float, size: str = "rank_total") -> str:
     if not 0 <= fraction <= 1:
         raise ValueError(f"A quantile needs a fraction from 0 to 1: {fraction}")
-    position = f"{float(fraction)!r}D * ({size} - 1)"
-    below = f"min(value) FILTER (WHERE {upto} > floor({position}))"
-    above = f"min(value) FILTER (WHERE {upto} > ceil({position}))"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} % 1)")
+    return f"{float(fraction)!r}D * ({size} - 1)"
 
 
 @dataclass(frozen=True)
@@ -77,8 +83,8 @@ class Distribution:
         return self._per_group(
             QUARTILES,
             "coalesce(sum(n), 0) AS n_rows",
-            "try_divide(max(sum_total), sum(n)) AS naive_mean",
-            "try_divide(max(sum_total), max(rank_total)) AS mean",
+            "try_divide(coalesce(sum(value * n), 0), sum(n)) AS naive_mean",
+            "try_divide(sum(value * n), max(rank_total)) AS mean",
             f"sqrt(try_divide(sum(n * pow({deviation}, 2)), max(rank_total) - 1)) AS std",
             "min(value) AS min",
             "max(value) AS max",
@@ -103,3 +109,59 @@ class Distribution:
                 *map(F.expr, aggregates),
             )
         )
+
+
+def bucketed_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``n_values``, ``mean``, ``std``, ``min``, exact quartiles and ``max`` of a few large groups.
+
+    This is for columns like ids, whose value counts would be as large as the table. A first scan
+    counts coarse buckets of values, and a second counts single values only in the buckets that
+    hold a quartile. Neither shuffles more than a sliver of the data. Groups without a value, or
+    with a null key, give no row.
+    """
+    keys = [*by, "bucket"]
+    values = df.select(*by, finite(value).alias("value")).dropna().withColumn("bucket", _bucket())
+    counted = values.groupBy(*keys).agg(
+        F.expr("count(*) AS n"),
+        F.expr("min(value) AS value"),
+        F.expr("max(value) AS highest"),
+        F.expr("avg(value) AS mean"),
+        F.expr("var_pop(value) AS variance"),
+    )
+    holds_quartile = " OR ".join(
+        f"rank_upto > {position} AND rank_upto - n - 1 < {position}"
+        for position in map(_position, QUARTILES.values())
+    )
+    ranked = running_totals(stage(counted), by, "value", rank=F.col("n"), sum=F.expr("n * mean"))
+    buckets = stage(
+        ranked.withColumn("is_open", F.expr(f"value < highest AND ({holds_quartile})")),
+        n_open=F.count_if("is_open"),
+    )
+
+    # A bucket that is not opened stands in for all its values as that many copies of its lowest.
+    ranked_values = buckets.rows
+    if buckets.metrics["n_open"]:
+        opened = join_lookup(values, buckets.rows.filter("is_open").select(*keys), keys)
+        closed = buckets.rows.filter("NOT is_open").select(*by, "value", "n")
+        counts = closed.union(opened.groupBy(*by, "value").count())
+        ranked_values = Distribution(stage(counts), tuple(by)).ranked()
+    quartiles = ranked_values.groupBy(*by).agg(
+        *(quantile(fraction).alias(name) for name, fraction in QUARTILES.items())
+    )
+
+    scatter = "sum(n * (variance + pow(mean - sum_total / rank_total, 2)))"
+    moments = buckets.rows.groupBy(*by).agg(
+        F.expr("sum(n) AS n_values"),
+        F.expr("sum(n * mean) / sum(n) AS mean"),
+        F.expr(f"sqrt(try_divide({scatter}, sum(n) - 1)) AS std"),
+        F.expr("min(value) AS min"),
+        F.expr("max(highest) AS max"),
+    )
+    return moments.join(quartiles, list(by))
+
+
+def _bucket() -> Column:
+    """``value`` cut to ``_BUCKET_BITS`` digits by Veltkamp's splitting, which keeps the order."""
+    value = F.expr("greatest(-1e290D, least(value, 1e290D))")
+    scaled = value * float(2 ** (53 - _BUCKET_BITS) + 1)
+    return scaled - (scaled - value)

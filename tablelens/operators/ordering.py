@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.plans.limits import groups_fit_tasks
+from tablelens.plans.limits import groups_fit_tasks, task_rows
 from tablelens.plans.staging import Staged, materialize
 
 
@@ -84,14 +84,14 @@ def running_totals(table: Staged, by: Sequence[str], order: str, **amounts: Colu
 
     They sum the group's rows up to and including this one, and all its rows. Keys must not be
     null, and ``order`` must be unique within a group. If some group is too large for one task, the
-    table is cut into even ranges that are summed separately and then offset by the earlier ones.
+    table is cut into task-sized ranges that are summed separately and offset by the earlier ones.
     """
     if groups_fit_tasks(table, by):
         return table.rows.withColumns(_window_sums(by, order, amounts))
 
-    ranges = materialize(
-        table.rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
-    )
+    range_no = f"monotonically_increasing_id() div {task_rows(table.rows.sparkSession)}"
+    in_order = table.rows.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
+    ranges = materialize(in_order.withColumn("_range", F.expr(range_no)))
     piece = [*by, "_range"]
     offsets = (
         ranges.groupBy(*piece)
@@ -105,7 +105,8 @@ def running_totals(table: Staged, by: Sequence[str], order: str, **amounts: Colu
     )
     inside = _window_sums(piece, order, amounts)
     upto = {f"{name}_upto": F.col(f"_{name}_earlier") + inside[f"{name}_upto"] for name in amounts}
-    return ranges.join(offsets, piece).withColumns(upto).select(*table.rows.columns, *inside)
+    offset = ranges.join(offsets.hint("shuffle_hash"), piece)
+    return offset.withColumns(upto).select(*table.rows.columns, *inside)
 
 
 def _window_sums(by: Sequence[str], order: str, amounts: dict[str, Column]) -> dict[str, Column]:

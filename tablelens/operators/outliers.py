@@ -61,15 +61,14 @@ def outlier_rows(
 ) -> DataFrame:
     """The rows outside, or inside, the fences of their own group.
 
-    They gain the two fences and a ``side``: 'low', 'high', or null for inliers. The fences are
-    staged so that their size is known and ``df`` need not be shuffled while they are small.
+    They gain the two fences and a ``side``: 'low', 'high', or null for inliers.
     """
     if keep not in ("outliers", "inliers"):
         raise ValueError(f"keep must be 'outliers' or 'inliers': {keep!r}")
     amount = finite(value)
     side = F.when(amount < F.col("lower_fence"), "low").when(amount > F.col("upper_fence"), "high")
     return (
-        with_group_figures(df, materialize(group_fences(df, value, by, whis)), by)
+        with_group_figures(df, group_fences(df, value, by, whis), by)
         .filter(within_fences(amount) == (keep == "inliers"))
         .select(*df.columns, "lower_fence", "upper_fence", side.alias("side"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablelens.operators.distribution import Distribution
+from tablelens.operators.distribution import bucketed_summary
 from tablelens.operators.relational import nan_to_null, project, with_empty_groups
 
 
@@ -42,13 +42,14 @@ def count_distinct(df: DataFrame, *columns: str) -> DataFrame:
 def describe_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
 
-    One row per column, or per group of ``by`` and column. Each column skips its own missing values.
+    One row per column, or per group of ``by`` and column that has a value there. Each column skips
+    its own missing values.
     """
     names = numeric_columns(df, but=by)
     numbers = df.select(*by, *(F.col(name).cast("double") for name in names))
     values = numbers.unpivot(list(by), names, "column_name", "value")
     described = project(
-        Distribution.of(values, "value", [*by, "column_name"]).summary(),
+        bucketed_summary(values, "value", [*by, "column_name"]),
         *by,
         "column_name",
         "n_values",

@@ -214,9 +214,10 @@ def readiness_changes(metadata: DataFrame, history: DataFrame, listings: DataFra
     times = sort_rows(listings.select("listed_at").distinct(), "listed_at")
     times = times.withColumnRenamed("row_no", "listing_no")
     # A sighting adds the file at its listing and takes it away at the next, so runs cancel out.
+    steps = "stack(2, listing_no, 1, listing_no + 1, -1) AS (listing_no, step)"
     events = materialize(
         join_lookup(listings.select("file_name", "listed_at"), times, "listed_at")
-        .selectExpr("file_name", "stack(2, listing_no, 1, listing_no + 1, -1) AS (listing_no, step)")
+        .selectExpr("file_name", steps)
         .groupBy("file_name", "listing_no")
         .agg(F.expr("sum(step) AS step"))
         .filter("step <> 0")

@@ -20,15 +20,15 @@ STATUS_COLUMNS = ("execution_status", "last_execution_time", "execution_duration
 def run_status(reports: DataFrame) -> DataFrame:
     """One row per distinct report with its outcome; see ``report_outcome`` for the columns.
 
-    ``report`` keeps the raw text of unusable reports only, so the rest is never shuffled.
+    Copies are dropped before parsing, which is the costly step. ``report`` keeps the raw text of
+    unusable reports only.
     """
+    distinct = reports.select("run_id", "reported_at", "script_id", "report").distinct()
     return (
-        with_computed(reports, "_parsed", parse_report(F.col("report")))
-        .select("run_id", "reported_at", "script_id", "report", "_parsed")
+        with_computed(distinct, "_parsed", parse_report(F.col("report")))
         .withColumns(report_outcome(F.col("_parsed")))
         .withColumn("report", F.expr("if(is_usable, NULL, report)"))
         .drop("_parsed")
-        .distinct()
     )
 
 
@@ -121,7 +121,7 @@ def run_statistics(history: DataFrame) -> DataFrame:
     Of equally common error messages the lowest is reported.
     """
     failed = f"status <> '{SUCCESS}'"
-    in_streak = f"{failed} AND coalesce(execution_time > last_execution, execution_time IS NOT NULL)"
+    since_success = "coalesce(execution_time > last_execution, execution_time IS NOT NULL)"
     attempts = (
         history.select("script_id", "status", "execution_time")
         .transform(join_lookup, last_success(history), "script_id", "left")
@@ -129,7 +129,7 @@ def run_statistics(history: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_attempts"),
             F.expr(f"count_if({failed}) AS n_failed"),
-            F.expr(f"count_if({in_streak}) AS failures_since_success"),
+            F.expr(f"count_if({failed} AND {since_success}) AS failures_since_success"),
         )
     )
     durations = Distribution.of(measured_runs(history), "execution_duration", ["script_id"])

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.values import WHIS, finite, within_fences
-from tablelens.operators.distribution import Distribution
+from tablelens.functions.values import WHIS, fences, finite, within_fences
+from tablelens.operators.distribution import Distribution, quantile
 from tablelens.plans.in_task import trim_histograms
-from tablelens.plans.joins import join_lookup
+from tablelens.plans.joins import join_lookup, with_group_figures
 from tablelens.plans.limits import groups_fit_tasks, oversized_groups
-from tablelens.plans.staging import discard, materialize, stage
+from tablelens.plans.staging import materialize, stage
 
 _FIGURES = (
     "n_amounts bigint, n_kept bigint, n_rounds int, "
@@ -36,42 +36,47 @@ def iterative_outlier_trim(df: DataFrame, key: str, value: str, whis: float = WH
     large = materialize(oversized_groups(counts.rows, [key]))
     small_groups = _trim_within_tasks(join_lookup(counts.rows, large, key, "left_anti"), key, whis)
     large_groups = _trim_across_tasks(join_lookup(counts.rows, large, key, "left_semi"), key, whis)
-    return small_groups.unionByName(large_groups)
+    return small_groups.union(large_groups.select(*small_groups.columns))
 
 
 def _trim_across_tasks(counts: DataFrame, key: str, whis: float) -> DataFrame:
-    passes = []
-    remaining = stage(counts)
-    while remaining.n_rows:
-        distribution = Distribution(remaining, (key,))
-        fenced = distribution.with_figures(materialize(distribution.fences(whis)))
-        passes.append(
-            materialize(
-                fenced.groupBy(key).agg(
-                    F.expr("sum(n) AS size"),
-                    F.expr("sum(value * n) / sum(n) AS mean"),
-                    F.expr("min(value) AS lowest"),
-                    F.expr("max(value) AS highest"),
-                    F.every(within_fences("value")).alias("settled"),
-                )
+    """Rank the values once. A group keeps one stretch of them, and a step only moves its ends."""
+    ranked = Distribution(stage(counts), (key,)).ranked()
+    ranked = materialize(ranked.selectExpr(key, "value", "n", "rank_upto AS overall_upto"))
+
+    def stretch_of(kept: DataFrame) -> DataFrame:
+        return kept.groupBy(key).agg(
+            F.expr("sum(n) AS n_kept"),
+            F.expr("sum(value * n) / sum(n) AS mean_kept"),
+            F.expr("min(value) AS min_kept"),
+            F.expr("max(value) AS max_kept"),
+            F.expr("min(overall_upto - n) AS n_cut_below"),
+        )
+
+    stretches = materialize(
+        stretch_of(ranked).selectExpr("*", "n_kept AS n_amounts", "0 AS n_rounds")
+    )
+    while True:
+        kept = join_lookup(ranked, stretches, key).filter("value BETWEEN min_kept AND max_kept")
+        limits = (
+            kept.selectExpr(
+                key, "value", "overall_upto - n_cut_below AS rank_upto", "n_kept AS rank_total"
             )
+            .groupBy(key)
+            .agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+            .withColumns(fences("q1", "q3", whis))
         )
-        unsettled = passes[-1].filter("NOT settled").select(key)
-        inliers = fenced.filter(within_fences("value")).select(key, "value", "n")
-        remaining = stage(join_lookup(inliers, unsettled, key, "left_semi"))
-        discard(distribution.counts)
-    return (
-        reduce(DataFrame.unionByName, passes)
-        .groupBy(key)
-        .agg(
-            F.expr("max(size) AS n_amounts"),
-            F.expr("min(size) AS n_kept"),
-            F.expr("int(count_if(NOT settled)) AS n_rounds"),
-            F.expr("min_by(mean, size) AS mean_kept"),
-            F.expr("max(lowest) AS min_kept"),
-            F.expr("min(highest) AS max_kept"),
+        inliers = with_group_figures(kept, limits, [key]).filter(within_fences("value"))
+        earlier = stretches.selectExpr(key, "n_amounts", "n_rounds", "n_kept AS n_before")
+        trimmed = stage(
+            stretch_of(inliers)
+            .join(earlier, key)
+            .withColumn("n_rounds", F.expr("n_rounds + int(n_kept < n_before)")),
+            n_trimmed=F.expr("count_if(n_kept < n_before)"),
         )
-    )
+        stretches = trimmed.rows
+        if not trimmed.metrics["n_trimmed"]:
+            return stretches
 
 
 def _trim_within_tasks(counts: DataFrame, key: str, whis: float) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.plans.limits import fits_broadcast, task_rows
+from tablelens.plans.staging import materialize
 
 # Any further key holds under 1/64 of the rows and is left to adaptive skew handling.
 SALTED_KEYS = 64
@@ -62,9 +63,11 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the ``figures`` of its group, dropping rows whose group has none.
 
-    Without keys the whole table is one group and ``figures`` has a single row.
+    Spark takes an aggregate to be as large as its input, so figures that seem too large to
+    broadcast are staged to learn their real size. Without keys the whole table is one group and
+    ``figures`` has a single row.
     """
     if by:
-        return join_lookup(rows, figures, by)
-    shared = figures.select(F.struct(*figures.columns)).scalar()
-    return rows.withColumn("_figures", shared).select(*rows.columns, "_figures.*")
+        return join_lookup(rows, figures if fits_broadcast(figures) else materialize(figures), by)
+    shared = rows.withColumn("_figures", figures.select(F.struct(*figures.columns)).scalar())
+    return shared.filter("_figures IS NOT NULL").select(*rows.columns, "_figures.*")

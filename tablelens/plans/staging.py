@@ -85,3 +85,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a path that must not exist yet, and return the stored rows."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def compute(df: DataFrame) -> None:
+    """Evaluate every row of ``df`` on the executors and keep none of them."""
+    df.write.format("noop").mode("append").save()

@@ -8,7 +8,7 @@ from tablelens.jobs.orders import AMOUNT, analyse_order_value, load_orders
 from tablelens.operators import csv_quality
 from tablelens.plans.staging import scratch_path
 from tablelens.queries.defaults import KNOWN_CULPRITS, SUSPECT_SHOPS
-from tablelens.sources.csv_files import land_csv_files
+from tablelens.sources.landing import land_csv_files
 from tablelens.sources.tables import SCHEMAS, load_table
 
 _ORDER = SCHEMAS["shop_orders"]
@@ -16,7 +16,7 @@ _ORDER = SCHEMAS["shop_orders"]
 
 def _landed_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "landing")
-    land_csv_files(load_table(spark, data_dir, "order_csv_lines"), folder, _ORDER)
+    land_csv_files(load_table(spark, data_dir, "order_csv_lines"), folder, _ORDER.names)
     return folder
 
 

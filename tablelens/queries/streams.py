@@ -33,7 +33,8 @@ def file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readiness_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readiness of the pending scripts after all listings have streamed in."""
-    job = ReadinessOnArrival(*catalog_and_history(spark, data_dir), scratch_path(spark, "readiness"))
+    metadata, history = catalog_and_history(spark, data_dir)
+    job = ReadinessOnArrival(metadata, history, scratch_path(spark, "readiness"))
     return _fed_table(job, data_dir, "folder_listings")
 
 

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablelens.functions.csv_fields import MISSING_TOKENS, split_fields, typed_field
+from tablelens.functions.csv_fields import MISSING_TOKENS, line_pattern, split_fields
+from tablelens.functions.values import matches
 from tablelens.plans.projection import with_computed
 from tablelens.plans.staging import materialize
+from tablelens.sources.landing import GLOB_MARKS, delivered_name
 
 # No line holds a line break, so with these marks Spark's CSV source deals with the header and
 # hands over every other line whole. That keeps the raw text of the lines that get rejected.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\r", "escape": "\r", "comment": "\n"}
-_READ_OPTIONS = {**_WHOLE_LINES, "schema": "line_text string", "pathGlobFilter": "*.[cC][sS][vV]"}
+_READ_OPTIONS = {
+    "header": True,
+    "schema": "line_text string",
+    "sep": "\n",
+    "quote": "\r",
+    "escape": "\r",
+    "pathGlobFilter": "*.[cC][sS][vV]",
+}
 
 
 def csv_scan(
@@ -28,9 +38,8 @@ def csv_scan(
 ) -> DataFrame:
     """Parse the CSV files in ``folder`` against ``schema``; see ``parse_lines`` for the result.
 
-    Each file's header and its blank lines are skipped, and large files are split across tasks. The
-    folder holds either plain files or the split files that ``land_csv_files`` writes. As with any
-    Spark source, plain files whose names start with ``_`` or ``.`` are not read.
+    Each file's header and its blank lines are skipped, and large files are split across tasks. As
+    with any Spark source, files whose names start with ``_`` or ``.`` are not read.
     """
     return parse_lines(_with_file_name(spark.read.csv(folder, **_READ_OPTIONS)), schema, missing)
 
@@ -42,17 +51,24 @@ def csv_stream(
     missing: Sequence[str] = MISSING_TOKENS,
     files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """``csv_scan`` as a stream that picks up each file once."""
+    """``csv_scan`` as a stream that picks up each file once.
+
+    Given a file whose name looks like a pattern, Spark's file stream reads the other files of the
+    batch twice. The stream fails on such a name rather than repeat rows.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return parse_lines(_with_file_name(reader.csv(folder, **_READ_OPTIONS)), schema, missing)
+    name = F.col("_metadata.file_name")
+    marks = "|".join(re.escape(quote(mark, safe="*")) for mark in GLOB_MARKS)
+    complaint = F.concat(F.lit(f"A streamed file's name may hold none of {GLOB_MARKS}: "), name)
+    lines = reader.csv(folder, **_READ_OPTIONS).filter(
+        F.assert_true(~name.rlike(marks), complaint).isNull()
+    )
+    return parse_lines(_with_file_name(lines), schema, missing)
 
 
 def _with_file_name(lines: DataFrame) -> DataFrame:
-    if "file_name" in lines.columns:
-        return lines.select("file_name", "line_text")
-    # The name comes percent-encoded, where a plus sign stands for itself and not for a space.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(encoded).alias("file_name"), "line_text")
+    name = delivered_name(F.col("_metadata.file_name"))
+    return lines.select(name.alias("file_name"), "line_text")
 
 
 def parse_lines(
@@ -63,17 +79,20 @@ def parse_lines(
     A line is valid if it has one field per column and each is either a value of the column's type
     or one of the ``missing`` tokens. The values of other lines mean nothing.
     """
-    split = with_computed(lines, "_fields", split_fields(F.col("line_text")))
-    texts = {column.name: F.get("_fields", place) for place, column in enumerate(schema)}
-    absent = {name: text.isin(*missing) for name, text in texts.items()}
-    values = [
-        F.when(~absent[name], typed_field(text, schema[name].dataType.simpleString())).alias(name)
-        for name, text in texts.items()
-    ]
-    understood = [absent[name] | F.col("_values")[name].isNotNull() for name in texts]
-    is_valid = reduce(and_, understood, F.size("_fields") == len(schema))
-    typed = with_computed(split, "_values", F.struct(*values))
-    return typed.select(*lines.columns, "_values.*", is_valid.alias("is_valid"))
+    line = F.col("line_text")
+    well_formed = matches(line, line_pattern([f.dataType.simpleString() for f in schema], missing))
+    values, in_range = [], []
+    for place, column in enumerate(schema):
+        text = F.get("_fields", place)
+        is_missing = text.isin(*missing)
+        values.append(F.when(~is_missing, text.try_cast(column.dataType)).alias(column.name))
+        in_range.append(F.isnotnull(column.name) | is_missing)
+    return (
+        with_computed(lines, "_fields", F.when(well_formed, split_fields(line)))
+        .select(*lines.columns, "_fields", *values)
+        .withColumn("is_valid", reduce(and_, in_range, F.isnotnull("_fields")))
+        .drop("_fields")
+    )
 
 
 def parse_once(parsed: DataFrame) -> DataFrame:
@@ -89,20 +108,3 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The file name and raw text of the lines that are not valid."""
     return parsed.filter("NOT is_valid").select("file_name", "line_text")
-
-
-def land_csv_files(lines: DataFrame, folder: str, schema: StructType) -> None:
-    """Restore archived ``(file_name, line_no, line_text)`` rows as CSV files in ``folder``.
-
-    A file becomes ``file_name=<name>/part-*.csv``, each part with the header of ``schema``. So any
-    name is safe, and an outsized file is written by many tasks.
-    """
-    (
-        lines.filter("line_no <> 1")
-        .hint("rebalance", "file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.col("line_text").alias(",".join(schema.names)))
-        .write.partitionBy("file_name")
-        .options(**_WHOLE_LINES, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(folder, mode="append", emptyValue="")
-    )

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens import filesystem
+from tablelens.filesystem import arrow_filesystem
 from tablelens.plans.staging import materialize
 
 _ENTRY_COLUMNS = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
@@ -19,16 +19,6 @@ _ENTRY_SCHEMA = pa.schema(
 )
 _BATCH_ROWS = 10_000
 
-# Hadoop's URI schemes that Arrow knows by another name.
-_ARROW_SCHEMES = {"s3a": "s3"}
-
-
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """A Spark path as the URI under which Arrow's file systems find it."""
-    storage, target = filesystem.resolve(spark, path)
-    scheme, _, rest = storage.makeQualified(target).toUri().toASCIIString().partition(":")
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
-
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     """List the top level of ``folder`` now, in the shape of the ``folder_listings`` table.
@@ -38,11 +28,10 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     file is opened. Subfolders have no size, and times are in UTC. The listing is staged, so that
     every reader of the result sees the folder at the same moment.
     """
-    uri = arrow_uri(spark, folder)
+    storage, path = arrow_filesystem(spark, folder)
 
     def list_entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = arrow_fs.FileSystem.from_uri(uri)
-        entries = files.get_file_info(arrow_fs.FileSelector(path))
+        entries = storage.get_file_info(FileSelector(path))
         for start in range(0, len(entries), _BATCH_ROWS):
             batch = entries[start : start + _BATCH_ROWS]
             columns = zip(*((entry.base_name, entry.size, entry.mtime) for entry in batch))

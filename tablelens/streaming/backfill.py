@@ -6,23 +6,34 @@ when it has caught up, resuming from its saved progress the next time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablelens.sources.csv_files import csv_stream, land_csv_files
+from tablelens.sources.csv_files import csv_stream
+from tablelens.sources.landing import land_csv_files
 from tablelens.streaming.base import StreamJob, parquet_stream
 
 
-def instalments(table: DataFrame, n_instalments: int) -> list[DataFrame]:
-    """``table`` cut into parts of similar size that together hold every row once."""
-    part = F.pmod(F.xxhash64(*table.columns), n_instalments)
-    return [table.filter(part == number) for number in range(n_instalments)]
+def instalments(table: DataFrame, together: Sequence[str], n_instalments: int) -> list[DataFrame]:
+    """``table`` cut into parts that hold every row once, by the hash of the ``together`` columns.
+
+    The parts divide the hashes that occur, so even two files are not left to a single part.
+    """
+    position = F.xxhash64(*together)
+    lowest, highest = table.agg(F.min(position), F.max(position)).first()
+    if lowest is None:
+        return [table]
+    cuts = [lowest + (highest - lowest + 1) * n // n_instalments for n in range(n_instalments + 1)]
+    return [table.filter(position.between(start, end - 1)) for start, end in pairwise(cuts)]
 
 
 def backfill(job: StreamJob, table: DataFrame, inbox: str, n_instalments: int = 2) -> DataFrame:
     """Deliver ``table`` to ``job`` as Parquet files and return the job's result."""
-    for instalment in instalments(table, n_instalments):
+    for instalment in instalments(table, table.columns, n_instalments):
         instalment.write.parquet(inbox, mode="append")
         job.start(parquet_stream(job.spark, inbox, table.schema)).awaitTermination()
     return job.read()
@@ -32,7 +43,7 @@ def backfill_csv(
     job: StreamJob, lines: DataFrame, schema: StructType, inbox: str, n_instalments: int = 2
 ) -> DataFrame:
     """Deliver archived ``lines`` to ``job`` as CSV files and return the job's result."""
-    for instalment in instalments(lines, n_instalments):
-        land_csv_files(instalment, inbox, schema)
+    for instalment in instalments(lines, ["file_name"], n_instalments):
+        land_csv_files(instalment, inbox, schema.names)
         job.start(csv_stream(job.spark, inbox, schema)).awaitTermination()
     return job.read()

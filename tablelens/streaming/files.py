@@ -20,14 +20,19 @@ from tablelens.streaming.base import StreamJob
 class FileArrivals(StreamJob):
     """Reports each file name in a stream of listings once, however often it is listed."""
 
+    @property
+    def arrivals_path(self) -> str:
+        """Where the arrivals are appended."""
+        return f"{self.state_folder}/arrivals"
+
     def read(self) -> DataFrame:
         """Every ``file_name`` so far, with the ``listed_at`` of the row that brought it."""
         reader = self.spark.read.schema("file_name string, listed_at timestamp_ntz")
-        return reader.parquet(f"{self.state_folder}/arrivals")
+        return reader.parquet(self.arrivals_path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         arrivals = stream.select("file_name", "listed_at").dropDuplicates(["file_name"])
-        return arrivals.writeStream.format("parquet").option("path", f"{self.state_folder}/arrivals")
+        return arrivals.writeStream.format("parquet").option("path", self.arrivals_path)
 
 
 class ReadinessOnArrival(StreamJob):
@@ -72,9 +77,10 @@ class ReadinessOnArrival(StreamJob):
 
         def counted_off() -> DataFrame:
             arrived = self.ledger.read().filter(F.col("batch_id") == batch_id)
-            gains = join_lookup(needs, arrived, "file_name", "left_semi").groupBy("script_id").count()
+            met = join_lookup(needs, arrived, "file_name", "left_semi")
+            gains = met.groupBy("script_id").agg(F.expr("count(*) AS n_arrived"))
             touched = self.readiness.read(only=gains).join(gains, "script_id")
-            return _with_flags(touched.withColumn("n_missing", F.expr("n_missing - count")))
+            return _with_flags(touched.withColumn("n_missing", F.expr("n_missing - n_arrived")))
 
         self.readiness.upsert(batch_id, counted_off)
 

@@ -14,6 +14,7 @@ from tablelens.operators.outliers import group_fences
 from tablelens.operators.relational import Exclusions, flag_excluded
 from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
+from tablelens.plans.staging import compute
 from tablelens.sources.csv_files import parse_once, rejected_lines, valid_rows
 from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
 from tablelens.sources.tables import SCHEMAS
@@ -110,7 +111,7 @@ class ShopOrderValue(StreamJob):
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         if not self.figures.upsert(batch_id, lambda: changed):
             # Spark saves the stream's state only as a batch is computed, a replayed one included.
-            changed.write.format("noop").mode("append").save()
+            compute(changed)
 
 
 class OutlierAlerts(StreamJob):

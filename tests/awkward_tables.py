@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every row, and every corrupted text, is made up for the tests."""
+"""Small tables full of edge cases. All rows and corrupted texts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from datetime import datetime, timedelta
 from math import inf, nan
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablelens.sources.tables import SCHEMAS, table_path
+from tests.support import arrow_table
 
 HEADER = "order_id,shop_id,user_id,order_amount,created_at"
 LARGEST_ID = 2**63 - 1
@@ -47,20 +46,17 @@ def script(
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all twelve tables to ``folder``; those not given are empty."""
     for name, schema in SCHEMAS.items():
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-        pq.write_table(table, table_path(str(folder), name))
+        pq.write_table(arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
     return str(folder)
 
 
 def _shop_orders() -> list[tuple]:
     dice = random.Random(1)
     start = datetime(2024, 1, 1)
-    ordinary = [
-        (dice.choice([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 42, None]), dice.choice([*range(9), None]))
-        for _ in range(300)
+    shops, users = [1, 1, *range(1, 11), 42, None], [*range(9), None]
+    purchases = [
+        (dice.choice(shops), dice.choice(users), dice.randrange(4, 1600) / 4) for _ in range(300)
     ]
-    purchases = [(shop, user, dice.randrange(4, 1600) / 4) for shop, user in ordinary]
     purchases += [(1, 2, amount) for amount in (nan, inf, -inf, None, 0.0, -0.0, -900.0, 800.0)]
     purchases += [(42, 607, 700_000.0)] * 3 + [(2, 607, 10.0), (None, 607, 5.0)]
     purchases += [(78, user, 25_000.0 * (1 + (user or 0) % 3)) for user in (None, *range(25))]
@@ -84,12 +80,13 @@ def _order_csv_lines() -> list[tuple]:
     odd_lines = [
         *(f"1,1,2,{amount},{time}" for amount in ("10.5", "+10.50", '"10.5"', "-0", "0", "99999")),
         *(f"2,1,2,{amount},{time}" for amount in ("1e3", "5.", ".5", "$5", " 5", "5 ", "Infinity")),
-        *(f"3,{token},{token},{token},{token}" for token in ("", "NA", "N/A", "NaN", "null", "NULL")),
+        *(f"3,{gap},{gap},{gap},{gap}" for gap in ("", "NA", "N/A", "NaN", "null", "NULL")),
         *(f"{order},78,607,1,{time}" for order in (LARGEST_ID, LARGEST_ID + 1, "007", "7.0", "٧")),
-        *(f"4,1,2,3,2024-{rest}" for rest in ("02-29 00:00:00", "02-30 00:00:00", "01-01 24:00:00")),
+        *(f"4,1,2,3,2024-{rest}" for rest in ("02-29 00:00:00", "02-30 00:00:00")),
         *(f"4,1,2,3,2024-{rest}" for rest in ("01-01", "1-1 1:1:1", "01-01T00:00:00")),
         "4,1,2,3,2024-03-10 02:30:00",
         "4,1,2,3,2024-01-01 23:59:60",
+        "4,1,2,3,2024-01-01 24:00:00",
         f'5,1,2,"1,204.50",{time}',
         '5,1,"2,3",4',
         f'5,1,2,3,"{time}',
@@ -122,7 +119,8 @@ def _sales() -> dict[str, list[tuple]]:
         return dice.choice([None, 99, 1, 1, *range(1, limit + 1)])
 
     lines = [(dice.choice([1, *range(70)]), some_id(7), dice.randrange(-2, 9)) for _ in range(200)]
-    lines += [(100, 1, None), (101, 1, 4), (101, 3, 4), (101, 5, 4), (1, 8, None)] + [(1, 1, 1)] * 90
+    lines += [(100, 1, None), (101, 1, 4), (101, 3, 4), (101, 5, 4), (1, 8, None)]
+    lines += [(1, 1, 1)] * 90
     return {
         "sales_orders": [(n, some_id(6), some_id(6), some_id(4)) for n in range(2, 60)]
         + [(1, 1, 1, 1), (100, 7, 1, 1), (101, 8, 2, 2), (102, 1, 1, 1)],
@@ -211,7 +209,8 @@ def _scripts() -> dict[str, list[tuple]]:
 def _run_reports() -> list[tuple]:
     good = report(execution_duration=12)
     unusable = [None, "", " ", "null", "5", "<h1>Down</h1>", good[:-1], good + "}", good + " x"]
-    unusable += [f"[{good}]", f"{good},{good}", good.replace('"', "'"), '{"state": "TERMINATED"}']
+    unusable += [f"[{good}]", f"{good}]", f"{good},{good}", good.replace('"', "'")]
+    unusable += ['{"state": "TERMINATED"}', '{"error": "too many requests"}']
     unusable += [report(5), report(None), report({"a": 1}), good.replace("state", "STATE")]
     usable = [report(execution_duration=value) for value in ("5", 5.0, -7, 2**70, None, [1], True)]
     usable += [report(message=value) for value in (None, 5, {"a": 1}, ' "ü😀"\n\\ ', "x" * 30_000)]

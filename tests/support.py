@@ -1,43 +1,63 @@
-"""Comparing results as bags of rows."""
+"""Building small inputs, and comparing results as bags of rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablelens.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def _sort_key(row: Sequence[object]) -> tuple:
-    exact_first = sorted(row, key=lambda value: value is None or isinstance(value, float))
-    return tuple(f"{v + 0.0:.9e}" if isinstance(v, float) else repr(v) for v in exact_first), tuple(
-        value is None for value in row
-    )
+class Stop(Exception):
+    """Raised by a test to stop a job at a chosen point."""
 
 
-def rows(df: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of ``df`` as tuples in ascending order, with nulls last."""
-    fetched = (df.select(*columns) if columns else df).collect()
-    return sorted(map(tuple, fetched), key=lambda row: [(value is None, value) for value in row])
+def stop(*_args: object, **_kwargs: object) -> None:
+    """A stand-in for the step at which a job is to stop."""
+    raise Stop
+
+
+def arrow_table(schema: StructType, records: Iterable[Sequence]) -> pa.Table:
+    """``records`` as an Arrow table with a Spark schema."""
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, columns: str, records: Iterable[Sequence] = ()) -> DataFrame:
+    """A DataFrame whose ``columns`` are given in DDL or by the name of a known table."""
+    schema = SCHEMAS[columns] if columns in SCHEMAS else StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(schema, records), schema)
+
+
+def column(df: DataFrame, name: str) -> list:
+    """The values of one column in ascending order."""
+    return sorted(row[name] for row in df.select(name).collect())
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Both hold the same rows equally often, allowing floats a relative error of 1e-9."""
+    """Both hold the same rows equally often, allowing floats an error of 1e-9."""
     found = sorted(actual.collect() if isinstance(actual, DataFrame) else actual, key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:20]}"
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_alike, one, other)), f"{one} is not {other}"
 
 
+def _sort_key(row: Sequence[object]) -> tuple[list[str], list[float]]:
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [value for value in row if isinstance(value, float)]
+
+
 def _alike(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, (int, float)):
+    if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other
 
@@ -59,17 +79,7 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
         assert_rows(df, expected.fetchall())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that ``df`` ends up running with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
