@@ -18,9 +18,10 @@ from tablelens.queries.index import REPORTS
 from tablelens.session import build_session
 from tablelens.sources.catalog import ScriptTables, table_scan
 from tablelens.sources.csv_files import csv_stream
-from tablelens.sources.listing import file_listing
+from tablelens.sources.file_streams import parquet_stream
+from tablelens.sources.listing import file_listing, folder_stream
 from tablelens.sources.tables import SCHEMAS, check_columns
-from tablelens.streaming.base import StreamJob, parquet_stream
+from tablelens.streaming.base import StreamJob
 from tablelens.streaming.files import FileArrivals, ReadinessOnArrival
 from tablelens.streaming.orders import OrderIngest, OutlierAlerts, ShopOrderValue
 from tablelens.streaming.runs import RunRecorder, ScriptRelease
@@ -32,6 +33,7 @@ _OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder that holds <table>.parquet for each table"},
     "--input": {"required": True, "help": "folder of incoming files"},
+    "--watch": {"action": "store_true", "help": "--input holds the files, not listings of them"},
     "--orders": {"required": True, "help": "Parquet table of loaded orders"},
     "--reports": {"required": True, "help": "Parquet table of raw run reports"},
     "--scripts": {"required": True, "help": "folder that the scripts' paths start from"},
@@ -100,8 +102,18 @@ def _listings(spark: SparkSession, args: Namespace) -> DataFrame:
     return _read(spark, args.listings, "folder_listings")
 
 
-def _follow(job: StreamJob, args: Namespace, table: str, source=parquet_stream) -> DataFrame:
-    job.start(source(job.spark, args.input, SCHEMAS[table]), args.every).awaitTermination()
+def _incoming(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    if table == "folder_listings" and args.watch:
+        return folder_stream(spark, args.input)
+    return parquet_stream(spark, args.input, SCHEMAS[table])
+
+
+def _incoming_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    return csv_stream(spark, args.input, SCHEMAS["shop_orders"])
+
+
+def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame:
+    job.start(stream, args.every).awaitTermination()
     return job.read()
 
 
@@ -194,41 +206,42 @@ def _refresh_cycle(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("stream-orders", "--input", "--state", "--every")
 def _stream_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load order CSV files as they land, keeping each order row once."""
-    return _follow(OrderIngest(spark, args.state), args, "shop_orders", csv_stream)
+    return _follow(OrderIngest(spark, args.state), _incoming_csv(spark, args), args)
 
 
 @_command("stream-alerts", "--input", "--orders", "--state", "--every")
 def _stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flag orders in landing CSV files that are out of line for their shop."""
     job = OutlierAlerts(_read(spark, args.orders, "shop_orders"), args.state)
-    return _follow(job, args, "shop_orders", csv_stream)
+    return _follow(job, _incoming_csv(spark, args), args)
 
 
 @_command("stream-order-value", "--input", "--state", *_EXCLUSIONS, "--origin", "--every")
 def _stream_order_value(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep each shop's order value per 30-day period current."""
     job = ShopOrderValue(spark, args.state, _exclusions(args), args.origin)
-    return _follow(job, args, "shop_orders")
+    return _follow(job, _incoming(spark, args, "shop_orders"), args)
 
 
-@_command("stream-arrivals", "--input", "--state", "--every")
+@_command("stream-arrivals", "--input", "--watch", "--state", "--every")
 def _stream_arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report each file in a stream of listings once."""
-    return _follow(FileArrivals(spark, args.state), args, "folder_listings")
+    job = FileArrivals(spark, args.state)
+    return _follow(job, _incoming(spark, args, "folder_listings"), args)
 
 
-@_command("stream-readiness", "--input", "--state", *_SCRIPT_TABLES, "--every")
+@_command("stream-readiness", "--input", "--watch", "--state", *_SCRIPT_TABLES, "--every")
 def _stream_readiness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the readiness of pending scripts current as files arrive."""
     job = ReadinessOnArrival(*_tables(args).read(spark), args.state)
-    return _follow(job, args, "folder_listings")
+    return _follow(job, _incoming(spark, args, "folder_listings"), args)
 
 
 @_command("stream-results", "--input", "--state", "--metadata-table", "--every")
 def _stream_results(spark: SparkSession, args: Namespace) -> DataFrame:
     """Log run reports as they come and keep every script's latest status."""
     job = RunRecorder(table_scan(spark, args.metadata_table), args.state)
-    return _follow(job, args, "run_reports")
+    return _follow(job, _incoming(spark, args, "run_reports"), args)
 
 
 @_command("stream-releases", "--input", *_LISTINGS, "--state", *_SCRIPT_TABLES, "--every")
@@ -236,4 +249,4 @@ def _stream_releases(spark: SparkSession, args: Namespace) -> DataFrame:
     """Release each waiting script when its last parent reports success."""
     files = newest_listing(_listings(spark, args))
     job = ScriptRelease(*_tables(args).read(spark), files, args.state)
-    return _follow(job, args, "run_reports")
+    return _follow(job, _incoming(spark, args, "run_reports"), args)

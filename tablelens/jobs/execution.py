@@ -105,7 +105,10 @@ def _attempt(spark: SparkSession, script: Row) -> dict[str, object]:
         error = f"No SQL text was found for the path {script.script_path}"
     else:
         try:
-            compute(spark.sql(script.sql_text))
+            result = spark.sql(script.sql_text)
+            if not result.isLocal():
+                # A command has run by now, but a query only runs when its rows are asked for.
+                compute(result)
         except (PySparkException, Py4JJavaError) as failure:
             error = str(failure) or type(failure).__name__
     return {

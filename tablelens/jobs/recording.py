@@ -33,8 +33,8 @@ def history_append(results: DataFrame, table: str) -> None:
     history = table_scan(results.sparkSession, table)
     attempts = results.withColumnRenamed("reported_at", "execution_time")
     if "run_id" in history.columns:
-        keys = ["run_id", "execution_time"]
-        attempts = rows_not_stored(attempts, history, keys, time_key="execution_time")
+        reported, keys = history.filter("run_id IS NOT NULL"), ["run_id", "execution_time"]
+        attempts = rows_not_stored(attempts, reported, keys, time_key="execution_time")
     add_run_id_column(results.sparkSession, table)
     append_rows(attempts, table)
 

@@ -22,7 +22,7 @@ from tablelens.plans.staging import Staged, stage
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 # A bucket holds the values that agree in this many leading binary digits.
-_BUCKET_BITS = 12
+_BUCKET_BITS = 9
 
 
 def quantile(fraction: float) -> Column:

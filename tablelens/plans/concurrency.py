@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int =
 
     If one fails, the others still finish before its error is raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]

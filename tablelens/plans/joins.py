@@ -48,7 +48,7 @@ def join_lookup(
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would overload a task to the number of tasks it needs."""
-    if fits_broadcast(rows):
+    if rows.isStreaming or fits_broadcast(rows):
         return {}
     spark = rows.sparkSession
     n_rows, commonest = (

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +23,7 @@ from tablelens import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +64,7 @@ class Staged:
 
 def stage(df: DataFrame, **metrics: Column) -> Staged:
     """Compute ``df`` now and store it, evaluating the aggregates ``metrics`` in the same pass."""
-    path = scratch_path(df.sparkSession, "stage")
+    path = _staging_path(df.sparkSession)
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
     rows = write_table(df.observe(observation, F.expr("count(*) AS n_rows"), *aggregates), path)
@@ -72,13 +75,25 @@ def stage(df: DataFrame, **metrics: Column) -> Staged:
 def discard(*tables: Staged) -> None:
     """Free the files of staged tables early. Nothing may read their rows afterwards."""
     for table in tables:
-        storage, target = filesystem.resolve(table.rows.sparkSession, table._path)
-        storage.delete(target, True)
+        _remove(table.rows.sparkSession, table._path)
+
+
+@contextmanager
+def discarding_staged(spark: SparkSession) -> Iterator[None]:
+    """Free everything that is staged inside the block at its end, as a long-lived process must."""
+    paths: list[str] = []
+    token = _short_lived.set(paths)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in paths:
+            _remove(spark, path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return the stored rows."""
-    return write_table(df, scratch_path(df.sparkSession, "stage"))
+    return write_table(df, _staging_path(df.sparkSession))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -90,3 +105,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def compute(df: DataFrame) -> None:
     """Evaluate every row of ``df`` on the executors and keep none of them."""
     df.write.format("noop").mode("append").save()
+
+
+def _staging_path(spark: SparkSession) -> str:
+    path = scratch_path(spark, "stage")
+    if (paths := _short_lived.get()) is not None:
+        paths.append(path)
+    return path
+
+
+def _remove(spark: SparkSession, staging_path: str) -> None:
+    storage, target = filesystem.resolve(spark, staging_path)
+    storage.delete(target, True)

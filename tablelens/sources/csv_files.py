@@ -16,6 +16,7 @@ from tablelens.functions.csv_fields import MISSING_TOKENS, line_pattern, split_f
 from tablelens.functions.values import matches
 from tablelens.plans.projection import with_computed
 from tablelens.plans.staging import materialize
+from tablelens.sources.file_streams import FILES_PER_BATCH, file_stream_reader
 from tablelens.sources.landing import GLOB_MARKS, delivered_name
 
 # No line holds a line break, so with these marks Spark's CSV source deals with the header and
@@ -49,14 +50,14 @@ def csv_stream(
     folder: str,
     schema: StructType,
     missing: Sequence[str] = MISSING_TOKENS,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """``csv_scan`` as a stream that picks up each file once.
 
     Given a file whose name looks like a pattern, Spark's file stream reads the other files of the
     batch twice. The stream fails on such a name rather than repeat rows.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch)
     name = F.col("_metadata.file_name")
     marks = "|".join(re.escape(quote(mark, safe="*")) for mark in GLOB_MARKS)
     complaint = F.concat(F.lit(f"A streamed file's name may hold none of {GLOB_MARKS}: "), name)

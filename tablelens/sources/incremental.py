@@ -102,7 +102,8 @@ class UpsertTable:
         """The current row of every key, or ``only`` of the keys in that table."""
         layers = self._layers()
         if only is not None:
-            layers = [layer.join(only, list(self.keys), "left_semi") for layer in layers]
+            wanted = only.select(*self.keys).distinct()
+            layers = [layer.join(wanted, list(self.keys), "left_semi") for layer in layers]
         return self._newest_rows(layers)
 
     def initialize(self, rows: Callable[[], DataFrame]) -> None:

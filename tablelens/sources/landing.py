@@ -25,6 +25,8 @@ LINES_PER_PART = 250_000
 GLOB_MARKS = "{}[]*?\\"
 
 _PART_PREFIX = r"\Apart-[0-9]+~"
+# File systems allow 255 bytes, so a longer name leaves no room for the prefix and is not cut up.
+_LONGEST_PREFIXED_NAME = 230
 
 
 def land_csv_files(
@@ -41,7 +43,8 @@ def land_csv_files(
     for mark in f"%:{GLOB_MARKS}":
         escaped = F.replace(escaped, F.lit(mark), F.lit(f"%{ord(mark):02X}"))
     is_readable = ~name.rlike(rf"\A[_.]|[:{re.escape(GLOB_MARKS)}]|{_PART_PREFIX}")
-    landed_name = F.when((part == 0) & is_readable, name).otherwise(
+    stays_whole = (part == 0) | (F.octet_length(escaped) > _LONGEST_PREFIXED_NAME)
+    landed_name = F.when(is_readable & stays_whole, name).otherwise(
         F.concat(F.lit("part-"), part, F.lit("~"), escaped)
     )
     renamed = lines.filter("line_no <> 1").withColumn("file_name", landed_name)

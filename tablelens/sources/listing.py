@@ -1,4 +1,4 @@
-"""The entries of a landing folder as a table."""
+"""The entries of a landing folder as a table, or as a stream."""
 
 from __future__ import annotations
 
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tablelens.filesystem import arrow_filesystem
 from tablelens.plans.staging import materialize
+from tablelens.sources.file_streams import FILES_PER_BATCH, file_stream_reader
 
 _ENTRY_COLUMNS = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
 _ENTRY_SCHEMA = pa.schema(
     {"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
 _BATCH_ROWS = 10_000
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +43,23 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     listed_at = F.lit(now.isoformat()).cast("timestamp_ntz").alias("listed_at")
     entries = spark.range(1, numPartitions=1).mapInArrow(list_entries, _ENTRY_COLUMNS)
     return materialize(entries.select("file_name", listed_at, "size_bytes", "modified_at"))
+
+
+def folder_stream(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Watch ``folder`` itself, as a stream of listing rows for the files that land in it.
+
+    No file is opened. This is a Spark file source, so it misses the entries that those hide; where
+    they matter, stream stored results of ``file_listing``. Times are in the session's zone.
+    """
+    return (
+        file_stream_reader(spark, files_per_batch)
+        .load(folder, "binaryFile", _BINARY_FILE_COLUMNS)
+        .selectExpr(
+            "substring_index(path, '/', -1) AS file_name",
+            "CAST(current_timestamp() AS timestamp_ntz) AS listed_at",
+            "length AS size_bytes",
+            "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        )
+    )

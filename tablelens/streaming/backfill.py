@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelens.sources.csv_files import csv_stream
+from tablelens.sources.file_streams import parquet_stream
 from tablelens.sources.landing import land_csv_files
-from tablelens.streaming.base import StreamJob, parquet_stream
+from tablelens.streaming.base import StreamJob
 
 
 def instalments(table: DataFrame, together: Sequence[str], n_instalments: int) -> list[DataFrame]:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
+from tablelens.plans.staging import discarding_staged
 
-def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The Parquet files that land in ``folder``, each picked up once."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A ``foreachBatch`` writer that frees the intermediate tables of each batch after it."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with discarding_staged(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_tidy)
 
 
 class StreamJob(ABC):

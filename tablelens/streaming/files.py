@@ -14,7 +14,7 @@ from tablelens.operators.scripts import needed_files, pending_scripts
 from tablelens.plans.joins import join_lookup
 from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
 from tablelens.sources.versions import VersionedFolder
-from tablelens.streaming.base import StreamJob
+from tablelens.streaming.base import StreamJob, for_each_batch
 
 
 class FileArrivals(StreamJob):
@@ -65,7 +65,7 @@ class ReadinessOnArrival(StreamJob):
         baseline = VersionedFolder(self.spark, f"{self.state_folder}/baseline")
         needs = baseline.publish_once("needed_files", lambda: needed_files(self.pending))
         self.readiness.initialize(self._before_any_file)
-        return stream.select("file_name").writeStream.foreachBatch(partial(self._refresh, needs))
+        return for_each_batch(stream.select("file_name"), partial(self._refresh, needs))
 
     def _before_any_file(self) -> DataFrame:
         n_files = F.size(F.array_distinct(split_names("dependencies"))).alias("n_missing")

@@ -19,7 +19,7 @@ from tablelens.sources.csv_files import parse_once, rejected_lines, valid_rows
 from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
 from tablelens.sources.tables import SCHEMAS
 from tablelens.sources.versions import VersionedFolder
-from tablelens.streaming.base import StreamJob
+from tablelens.streaming.base import StreamJob, for_each_batch
 
 _ORDER = SCHEMAS["shop_orders"]
 
@@ -49,7 +49,7 @@ class OrderIngest(StreamJob):
         return self.orders.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._load)
+        return for_each_batch(stream, self._load)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_once(batch)
@@ -106,7 +106,7 @@ class ShopOrderValue(StreamJob):
                 F.avg(F.when(~F.col("is_excluded"), finite("order_amount"))).alias("cleaned_mean"),
             )
         )
-        return figures.writeStream.outputMode("update").foreachBatch(self._store)
+        return for_each_batch(figures, self._store).outputMode("update")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         if not self.figures.upsert(batch_id, lambda: changed):

@@ -24,7 +24,7 @@ from tablelens.plans.joins import join_lookup
 from tablelens.plans.staging import materialize
 from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
 from tablelens.sources.versions import VersionedFolder
-from tablelens.streaming.base import StreamJob
+from tablelens.streaming.base import StreamJob, for_each_batch
 
 
 class RunRecorder(StreamJob):
@@ -58,7 +58,7 @@ class RunRecorder(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         self.catalog.initialize(lambda: self.unreported)
-        return stream.writeStream.foreachBatch(self._record)
+        return for_each_batch(stream, self._record)
 
     def _record(self, reports: DataFrame, batch_id: int) -> None:
         statuses = materialize(run_status(reports))
@@ -126,7 +126,7 @@ class ScriptRelease(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         baseline = VersionedFolder(self.spark, f"{self.state_folder}/baseline")
         awaited = baseline.publish_once("awaited_parents", self.awaited_parents)
-        return stream.writeStream.foreachBatch(partial(self._release, awaited))
+        return for_each_batch(stream, partial(self._release, awaited))
 
     def _release(self, awaited: DataFrame, reports: DataFrame, batch_id: int) -> None:
         reported = materialize(first_successes(run_status(reports)))

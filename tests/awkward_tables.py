@@ -139,7 +139,7 @@ def _scripts() -> dict[str, list[tuple]]:
     catalog = [
         script(1, files="a.csv", status="SUCCESS", ran_at=day(1), duration=5),
         script(2, "1", "a.csv", duration=7),
-        script(3, "", " a.csv\t,,　 b c.csv\r\n,a.csv", None, duration=7),
+        script(3, "", "\u00a0a.csv\t,,\u3000 b c.csv\r\n,a.csv", None, duration=7),
         script(4, "2, +3,003", "", "FAILED", day(2), -4),
         script(5, "2,4,4", duration=2**40),
         script(6, files="gone.csv,A.CSV, padded.csv"),
@@ -163,7 +163,7 @@ def _scripts() -> dict[str, list[tuple]]:
         script(-3, f"{LARGEST_ID}"),
         script(LARGEST_ID, "3"),
         (23, None, None, None, None, None, None, None),
-        (24, "", "  ", " , ", ",", "RUNNING", None, 0),
+        (24, "", " \u2003", " , ", ",", "RUNNING", None, 0),
     ]
     catalog += [script(n, f"{n + 1 if n < 130 else 2}", duration=n) for n in range(100, 131)]
     catalog += [
@@ -195,7 +195,7 @@ def _scripts() -> dict[str, list[tuple]]:
     ]
     held = {
         10: ["a.csv", "back.csv", "gone.csv"],
-        11: ["a.csv", "gone.csv", "b c.csv", "é.csv"],
+        11: ["a.csv", "gone.csv", "b c.csv", "e\u0301.csv"],
         12: ["a.csv", "back.csv", "b c.csv", "new.csv", " padded.csv", '"q\\.csv', "é.csv", ".hid"],
     }
     listings = [

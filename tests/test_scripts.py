@@ -35,12 +35,12 @@ def inputs(spark):
 
 
 def test_lists_are_trimmed_of_unicode_white_space_only_at_the_ends(spark):
-    texts = [None, "", " ,\t,", " a b　,\r\nc ,c", "​x", "007, +7,-7,7.0,٧"]
+    texts = [None, "", " ,\t,", "\u00a0a b\u3000,\r\nc\u2028,c", "\u200bx", "007, +7,-7,7.0,٧"]
     lists = frame(spark, "text string", zip(texts)).select(split_names("text"), split_ids("text"))
     assert [tuple(row) for row in lists.collect()] == [
         *[([], [])] * 3,
         (["a b", "c", "c"], []),
-        (["​x"], []),
+        (["\u200bx"], []),
         (["007", "+7", "-7", "7.0", "٧"], [7, 7, -7]),
     ]
 

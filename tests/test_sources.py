@@ -46,9 +46,10 @@ def test_text_columns_and_own_missing_tokens(spark):
 
 def test_landing_splits_large_files_and_reading_gives_every_name_back(spark, tmp_path):
     names = ["plain.csv", "_a.csv", ".b.csv", "c:%3A.csv", "d[*].csv", "part-1~e.csv"]
+    names += [" f#g=1.csv", "h;i,'j\"\t.csv", "日本\u3000%.Csv", "k?{l}\\.csv", "m" * 251 + ".csv"]
     lines = [(name, n, f"{n},,,,") for name in names for n in range(1, 26)]
     land_csv_files(frame(spark, "order_csv_lines", lines), str(tmp_path), ORDER.names, 10)
-    assert len(os.listdir(tmp_path)) == 3 * len(names)
+    assert len(os.listdir(tmp_path)) == 3 * len(names[:-1]) + 1
     assert (tmp_path / "plain.csv").read_text().splitlines()[:3] == [HEADER, "2,,,,", "3,,,,"]
     loaded = csv_files.csv_scan(spark, str(tmp_path), ORDER).select("file_name", "order_id")
     assert_rows(loaded, [(name, n) for name, n, _ in lines if n > 1])

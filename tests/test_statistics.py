@@ -72,13 +72,14 @@ def test_describe_matches_pandas_on_awkwardly_spread_columns(spark, size):
         }
     )
     expected = [
-        (name, int(figures["count"]), *(None if np.isnan(x) else x for x in figures.iloc[1:]))
+        (name, int(figures["count"]), *figures.iloc[1:])
         for name, figures in table.describe().items()
     ]
     described = profile.describe_table(spark.createDataFrame(pa.Table.from_pandas(table)))
     for found, wanted in zip(sorted(described.collect()), sorted(expected), strict=True):
         assert found[:2] == wanted[:2]
-        assert found[2:4] == pytest.approx(wanted[2:4], rel=1e-6)
+        assert (found.std_value is None) == (size == 1)
+        np.testing.assert_allclose(np.array(found[2:4], dtype=float), wanted[2:4], rtol=1e-6)
         assert found[4:] == pytest.approx(wanted[4:], rel=1e-15, abs=0)
 
 

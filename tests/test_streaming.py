@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablelens.filesystem import child_names
+from tablelens.plans.staging import scratch_path
 from tablelens.queries import streams
 from tablelens.queries.defaults import PERIOD_ORIGIN
 from tablelens.sources.csv_files import csv_stream
+from tablelens.sources.file_streams import parquet_stream
 from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
+from tablelens.sources.listing import folder_stream
 from tablelens.sources.tables import SCHEMAS, load_table
 from tablelens.streaming.backfill import instalments
-from tablelens.streaming.base import parquet_stream
-from tablelens.streaming.files import ReadinessOnArrival
+from tablelens.streaming.files import FileArrivals, ReadinessOnArrival
 from tablelens.streaming.orders import OrderIngest, OutlierAlerts, ShopOrderValue
 from tablelens.streaming.runs import RunRecorder, ScriptRelease
 from tests.awkward_tables import HEADER, day, report, script
@@ -81,6 +85,38 @@ def test_each_file_is_reported_once_with_the_time_of_one_of_its_listings(spark,
     assert set(arrivals.collect()) <= set(listed.collect())
 
 
+def test_watching_a_folder_reports_an_old_file_but_not_a_rewritten_one(spark, tmp_path, state):
+    folder, job = tmp_path / "landing", FileArrivals(spark, state)
+    folder.mkdir()
+    for names in (["a.csv", "b c+%20.csv"], ["a.csv", "moved.csv"]):
+        for name in names:
+            (folder / name).write_text("x")
+            if name == "moved.csv":
+                os.utime(folder / name, (10**9, 10**9))
+        job.start(folder_stream(spark, str(folder))).awaitTermination()
+    assert column(job.read(), "file_name") == ["a.csv", "b c+%20.csv", "moved.csv"]
+
+
+def test_a_batch_leaves_no_intermediate_table_behind(spark, tmp_path, state):
+    scratch = os.path.dirname(scratch_path(spark, "probe"))
+    before = set(child_names(spark, scratch))
+    inbox = Inbox(tmp_path, "shop_orders", as_csv=True)
+    for _ in range(2):
+        inbox.deliver(["1,1,1,1,"])
+        assert inbox.feed(OrderIngest(spark, state)).count() == 1
+    assert set(child_names(spark, scratch)) == before
+
+
+def test_a_file_with_an_old_modification_time_is_still_loaded(spark, tmp_path, state):
+    inbox, job = Inbox(tmp_path, "shop_orders", as_csv=True), OrderIngest(spark, state)
+    inbox.deliver(["1,1,1,1,"])
+    inbox.feed(job)
+    moved = inbox.folder / "moved.csv"
+    moved.write_text(f"{HEADER}\n2,1,1,1,")
+    os.utime(moved, (10**9, 10**9))
+    assert column(inbox.feed(job), "order_id") == [1, 2]
+
+
 def test_ingest_keeps_each_order_and_each_rejected_line_once(
     spark, tmp_path, state, feed_with_stops
 ):
