@@ -22,7 +22,7 @@ from tablelens.operators.files import newest_listing
 from tablelens.operators.readiness import unmet_parents, with_all_files
 from tablelens.operators.runs import status_rebuild
 from tablelens.operators.scripts import as_parents, pending_scripts, successes
-from tablelens.plans.concurrency import concurrently
+from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.staging import compute, materialize
 from tablelens.sources.catalog import ScriptTables, append_rows, replace_rows, table_scan
@@ -88,10 +88,9 @@ def execute_scripts(
 def _run_wave(due: DataFrame, history_table: str, run_id: int, at_once: int) -> int:
     """Run and log the ``due`` scripts, fetching them a partition at a time; return how many ran."""
     spark = due.sparkSession
-    n_run = 0
+    attempt, n_run = partial(_attempt, spark), 0
     for scripts in batched(due.toLocalIterator(), _SCRIPTS_PER_COMMIT):
-        attempts = (partial(_attempt, spark, script) for script in scripts)
-        outcomes = pa.Table.from_pylist(concurrently(spark, *attempts, at_once=at_once))
+        outcomes = pa.Table.from_pylist(map_concurrently(spark, attempt, scripts, at_once))
         logged = spark.createDataFrame(outcomes, SCHEMAS["execution_history"])
         append_rows(logged.withColumn("run_id", F.lit(run_id)).coalesce(1), history_table)
         n_run += len(scripts)

@@ -116,10 +116,10 @@ def outlier_attribution(
     others, each member whose own mean there is above the threshold is blamed. ``causes`` names the
     two findings, and ``n_amounts`` and ``mean_amount`` cover the blamed values.
     """
-    inflated = materialize(outlier_groups(df, key, value, factor).select(key, "threshold"))
+    inflated = outlier_groups(df, key, value, factor).select(key, "threshold")
     priced = df.select(key, member, finite(value).alias("_amount")).filter("_amount IS NOT NULL")
     members = materialize(
-        join_lookup(priced, inflated, key)
+        with_group_figures(priced, inflated, [key])
         .groupBy(key, member, "threshold")
         .agg(
             F.expr("count(*) AS n_amounts"),

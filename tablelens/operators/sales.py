@@ -7,12 +7,13 @@ Facts are summed by id before a name is looked up, which keeps a popular id from
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators.ordering import sort_rows, top_group
+from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.joins import join_lookup
 from tablelens.sources.tables import load_checked, load_table
 
@@ -40,8 +41,10 @@ class Sales:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, checked: bool = False) -> Sales:
         """Read the tables from a data folder, first checking their columns if ``checked``."""
-        load = load_checked if checked else load_table
-        return cls(*(load(spark, folder, table.name) for table in fields(cls)))
+        names = [table.name for table in fields(cls)]
+        if checked:
+            return cls(*map_concurrently(spark, partial(load_checked, spark, folder), names))
+        return cls(*(load_table(spark, folder, name) for name in names))
 
 
 def _orders_per(sales: Sales, key: str) -> DataFrame:

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
-    """Run ``actions`` in threads that inherit the caller's job group; return results in order.
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item], at_once: int = 8
+) -> list[Result]:
+    """Apply ``action`` in threads that inherit the caller's job group; return results in order.
 
-    If one fails, the others still finish before its error is raised.
+    If it fails on one item, the others still finish before the error is raised.
     """
-    inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+    # Spark changes these properties while an action runs, so every thread needs its own copy.
+    inheritances = [inheritable_thread_target(spark)(lambda: None) for _ in items[:at_once]]
+    with ThreadPoolExecutor(at_once, initializer=lambda: inheritances.pop()()) as pool:
+        futures = [pool.submit(copy_context().run, action, item) for item in items]
     return [future.result() for future in futures]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``map_concurrently`` for a few different actions."""
+    return map_concurrently(spark, call, actions)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.plans.limits import fits_broadcast, task_rows
+from tablelens.plans.limits import fits_broadcast, shuffle_partitions, task_rows
 from tablelens.plans.staging import materialize
 
 # Any further key holds under 1/64 of the rows and is left to adaptive skew handling.
@@ -56,7 +56,7 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .selectExpr("count(*)", f"approx_top_k(key_hash, {SALTED_KEYS}, {SALTED_KEYS * 16})")
         .first()
     )
-    fair_share = max(task_rows(spark), n_rows / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fair_share = max(task_rows(spark), n_rows / shuffle_partitions(spark))
     return {key: math.ceil(size / fair_share) for key, size in commonest if size > fair_share}
 
 

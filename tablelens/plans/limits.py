@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelens.plans.staging import Staged
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.tablelens.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 
@@ -21,14 +22,23 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle spreads its rows before adaptive execution merges any."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size of ``df`` as Spark derives it from the files that it reads.
 
-    Spark derives the size from the files that ``df`` reads and cannot foresee growth through
-    ``explode``, so stage exploded rows before asking.
+    Spark cannot foresee growth through ``explode``, so stage exploded rows before asking.
     """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def oversized_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:

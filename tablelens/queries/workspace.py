@@ -5,13 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.filesystem import qualified
 from tablelens.operators.files import newest_listing
-from tablelens.plans.concurrency import concurrently
+from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.staging import scratch_path
 from tablelens.sources.catalog import ScriptTables, create_table
 from tablelens.sources.tables import load_table
@@ -53,7 +52,7 @@ def registered(
             rows.createTempView(names[table])
 
     try:
-        concurrently(spark, *(partial(register, table) for table in names))
+        map_concurrently(spark, register, list(names))
         yield ScriptTables(names[METADATA], names[HISTORY])
     finally:
         for table, name in names.items():

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.session import overridden
 from tablelens.sources.incremental import ATTEMPT_SETTING, fresh_attempt_id
 from tablelens.sources.tables import check_columns
 
@@ -49,11 +50,8 @@ def append_rows(rows: DataFrame, name: str) -> None:
         F.col(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType)
         for field in spark.table(name).schema
     ]
-    spark.conf.set(ATTEMPT_SETTING, fresh_attempt_id())
-    try:
+    with overridden(spark, ATTEMPT_SETTING, fresh_attempt_id()):
         rows.select(*columns).write.insertInto(name)
-    finally:
-        spark.conf.unset(ATTEMPT_SETTING)
 
 
 def replace_rows(rows: DataFrame, name: str) -> None:

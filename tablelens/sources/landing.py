@@ -67,24 +67,37 @@ def _percent_decoded(text: Column) -> Column:
 def write_text_files(lines: DataFrame, folder: str, header: str = "") -> None:
     """Write one UTF-8 file per ``file_name``: ``header``, then its lines by ``line_no``.
 
-    A file is streamed to a hidden draft and then renamed, so readers never see half of one, and a
-    retried task just writes the same content again.
+    A file is streamed to a hidden draft and then renamed, so readers never see half of one. No file
+    is replaced: one of the right size is taken for the work of a retried task, and any other is an
+    error.
     """
     storage, target = arrow_filesystem(lines.sparkSession, folder)
-    storage.create_dir(target)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    drafts = f"{target}/.drafts-{uuid.uuid4().hex}"
+
+    def write_file(name: str, texts: Iterator[str]) -> None:
+        if "/" in name:
+            raise ValueError(f"Not a plain file name: {name}")
+        draft = f"{drafts}/{uuid.uuid4().hex}"
+        with storage.open_output_stream(draft) as stream:
+            stream.write(header.encode())
+            for some_texts in batched(texts, 10_000):
+                stream.write("\n".join([*some_texts, ""]).encode())
+        written, present = storage.get_file_info([draft, f"{target}/{name}"])
+        if not present.is_file:
+            storage.move(draft, present.path)
+        elif present.size != written.size:
+            raise FileExistsError(present.path)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*map(np.asarray, batch.columns)) for batch in batches)
         for name, file_rows in groupby(rows, key=itemgetter(0)):
-            if "/" in name:
-                raise ValueError(f"Not a plain file name: {name}")
-            draft = f"{target}/.draft-{uuid.uuid4().hex}"
-            with storage.open_output_stream(draft) as stream:
-                stream.write(header.encode())
-                for texts in batched(map(itemgetter(1), file_rows), 10_000):
-                    stream.write("\n".join([*texts, ""]).encode())
-            storage.move(draft, f"{target}/{name}")
+            write_file(name, map(itemgetter(1), file_rows))
             yield pa.record_batch({"file_name": [name]})
 
     in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    compute(in_order.select("file_name", "line_text").mapInArrow(write, "file_name string"))
+    writing = in_order.select("file_name", "line_text").mapInArrow(write_files, "file_name string")
+    storage.create_dir(drafts)
+    try:
+        compute(writing)
+    finally:
+        storage.delete_dir(drafts)

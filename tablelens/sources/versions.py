@@ -7,12 +7,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens import filesystem
-from tablelens.plans.concurrency import concurrently
+from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.staging import write_table
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -41,8 +40,7 @@ class Version:
             table = tables[name]
             return write_table(table() if callable(table) else table, f"{self.path}/{name}")
 
-        stored = concurrently(self.spark, *(partial(store, name) for name in tables))
-        return dict(zip(tables, stored))
+        return dict(zip(tables, map_concurrently(self.spark, store, list(tables))))
 
 
 class VersionedFolder:

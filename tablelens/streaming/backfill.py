@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelens.plans.limits import SHUFFLE_PARTITIONS_SETTING, estimated_bytes, shuffle_partitions
+from tablelens.session import overridden
 from tablelens.sources.csv_files import csv_stream
 from tablelens.sources.file_streams import parquet_stream
 from tablelens.sources.landing import land_csv_files
 from tablelens.streaming.base import StreamJob
 
+_BYTES_PER_PARTITION = 16 * 2**20
+
 
 def instalments(table: DataFrame, together: Sequence[str], n_instalments: int) -> list[DataFrame]:
     """``table`` cut into parts that hold every row once, by the hash of the ``together`` columns.
@@ -36,7 +40,7 @@ def backfill(job: StreamJob, table: DataFrame, inbox: str, n_instalments: int =
     """Deliver ``table`` to ``job`` as Parquet files and return the job's result."""
     for instalment in instalments(table, table.columns, n_instalments):
         instalment.write.parquet(inbox, mode="append")
-        job.start(parquet_stream(job.spark, inbox, table.schema)).awaitTermination()
+        _catch_up(job, parquet_stream(job.spark, inbox, table.schema), table)
     return job.read()
 
 
@@ -46,5 +50,16 @@ def backfill_csv(
     """Deliver archived ``lines`` to ``job`` as CSV files and return the job's result."""
     for instalment in instalments(lines, ["file_name"], n_instalments):
         land_csv_files(instalment, inbox, schema.names)
-        job.start(csv_stream(job.spark, inbox, schema)).awaitTermination()
+        _catch_up(job, csv_stream(job.spark, inbox, schema), lines)
     return job.read()
+
+
+def _catch_up(job: StreamJob, stream: DataFrame, archive: DataFrame) -> None:
+    # Adaptive execution cannot merge the partitions of a stream's state, so fit them to the data.
+    spark = job.spark
+    n_cores = spark.sparkContext.defaultParallelism
+    n_needed = max(n_cores, estimated_bytes(archive) // _BYTES_PER_PARTITION)
+    n_partitions = min(n_needed, shuffle_partitions(spark))
+    with overridden(spark, SHUFFLE_PARTITIONS_SETTING, str(n_partitions)):
+        query = job.start(stream)
+    query.awaitTermination()

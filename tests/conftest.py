@@ -20,6 +20,9 @@ from tests.support import frame
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone with clock changes, which no result may depend on."""
+    # On tiny tables the JVM's optimizing compiler burns more time than it saves.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     session = build_session(
         "tablelens-tests",
         {

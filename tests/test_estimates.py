@@ -156,6 +156,12 @@ def test_no_orders_give_no_rows(spark, empty_dir, name):
     assert getattr(order_reports, name)(spark, empty_dir).isEmpty()
 
 
+def test_estimates_over_no_orders_are_zero(spark, empty_dir):
+    assert_rows(order_reports.approx_distinct_buyers(spark, empty_dir), [(None, 0, 0)])
+    profile = order_reports.approx_describe(spark, empty_dir).drop("column_name")
+    assert_rows(profile, [(0, *[None] * 6)] * 4)
+
+
 def attempts_with(predictions, sample_dir):
     history = pd.read_parquet(table_path(sample_dir, "execution_history"))
     timed = history.dropna(subset="execution_time").merge(predictions, on="script_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.ordering import running_totals
 from tablelens.plans import staging
+from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.limits import TASK_ROWS_SETTING
 from tablelens.queries.index import REPORTS
@@ -90,6 +92,18 @@ def test_staged_tables_live_in_the_shared_folder_until_discarded(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_concurrent_actions_inherit_the_job_group_without_sharing_properties(spark):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=60)
+
+    def mark_and_read(name):
+        context.setLocalProperty("worker", name)
+        both_running.wait()
+        return context.getLocalProperty("team"), context.getLocalProperty("worker")
+
+    context.setLocalProperty("team", "orders")
+    assert map_concurrently(spark, mark_and_read, "ab") == [("orders", "a"), ("orders", "b")]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

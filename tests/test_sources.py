@@ -62,6 +62,14 @@ def test_a_file_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
     assert os.listdir(tmp_path) == ["landing"]
 
 
+def test_landing_can_be_repeated_but_replaces_no_file(spark, tmp_path):
+    for _ in range(2):
+        write_text_files(frame(spark, "order_csv_lines", [("a.csv", 1, "x")]), str(tmp_path))
+    with pytest.raises(PySparkException, match="FileExistsError"):
+        write_text_files(frame(spark, "order_csv_lines", [("a.csv", 1, "other")]), str(tmp_path))
+    assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("a.csv", "x\n")]
+
+
 def test_a_stream_refuses_a_name_that_would_make_it_repeat_rows(spark, tmp_path):
     for name in ("a.csv", "b[1].csv"):
         (tmp_path / name).write_text(f"{HEADER}\n1,1,1,1,\n")
