@@ -26,7 +26,7 @@ from tablelens.streaming.files import FileArrivals, ReadinessOnArrival
 from tablelens.streaming.orders import OrderIngest, OutlierAlerts, ShopOrderValue
 from tablelens.streaming.runs import RunRecorder, ScriptRelease
 
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _IDS = {"type": int, "nargs": "*", "default": [], "metavar": "ID"}
 _OPTIONS = {
@@ -71,9 +71,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
-    result = args.command(spark or build_session(), args)
-    if result is not None:
-        result.show(truncate=40)
+    args.command(spark or build_session(), args).show(truncate=40)
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
@@ -190,10 +188,11 @@ def _execute_scripts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command("record-results", "--reports", "--state", *_SCRIPT_TABLES)
-def _record_results(spark: SparkSession, args: Namespace) -> None:
-    """Record run reports in the history and the script catalog."""
+def _record_results(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Record run reports in the history and the script catalog, and count scripts by status."""
     reports = _read(spark, args.reports, "run_reports")
     recording.record_run_results(reports, _tables(args), f"{args.state}/unusable_reports")
+    return table_scan(spark, args.metadata_table).groupBy("execution_status").count()
 
 
 @_command("refresh-cycle", "--reports", *_LISTINGS, "--output", *_SCRIPT_TABLES)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
+from tablelens.plans.limits import task_rows
 from tablelens.plans.staging import discard, stage
 
 # Jumping multiplies links, so it is done only between nodes with at most this many each, or over a
@@ -91,9 +92,8 @@ def finish_times(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             )
         )
 
-    # A pass that settles no further node leaves only nodes on or below a cycle.
     n_final = 0
-    while True:
+    while links.n_rows:
         superseded = times, links
         times, links = concurrently(
             spark,
@@ -101,9 +101,11 @@ def finish_times(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             lambda: stage(_jump(links.rows, "max")),
         )
         discard(*superseded)
-        if times.metrics["n_final"] == n_final or not links.n_rows:
+        if times.metrics["n_final"] == n_final:
+            # No further node was settled, so all that are left lie on or below a cycle.
             return times.rows.filter("is_final").select("node", "finish")
         n_final = times.metrics["n_final"]
+    return times.rows.filter("finish IS NOT NULL").select("node", "finish")
 
 
 def _jump(links: DataFrame, best: Literal["min", "max"]) -> DataFrame:
@@ -138,21 +140,28 @@ def ancestors(edges: DataFrame) -> DataFrame:
     """Every ``(node, ancestor)`` pair of different nodes, with their least ``distance``.
 
     Once all pairs up to some distance are known, any pair up to twice as far is a pair at exactly
-    that distance followed by a known one. Extending only those keeps a long chain from deriving
-    each of its pairs once per node in between.
+    that distance, the rim, followed by a known one. Extending only the rim keeps a long chain from
+    deriving each of its pairs once per node in between.
     """
     direct = edges.selectExpr("node", "parent AS ancestor", "1 AS distance")
-    newest = stage(direct.filter("node <> ancestor").distinct(), farthest=F.max("distance"))
+    newest = stage(direct.filter("node <> ancestor").distinct(), n_rim=F.count("*"))
     known, reach = newest.rows, 1
-    while newest.metrics["farthest"] == reach:
+    while newest.metrics["n_rim"]:
         rim = newest.rows.filter(f"distance = {reach}").toDF("node", "middle", "so_far")
-        extended = (
-            join_lookup(rim, known.withColumnRenamed("node", "middle"), "middle")
-            .filter("node <> ancestor")
-            .selectExpr("node", "ancestor", "so_far + distance")
+        onward, rivals = known.withColumnRenamed("node", "middle"), known
+        if newest.metrics["n_rim"] <= task_rows(edges.sparkSession):
+            # Only a few deep families are left, so the known pairs are scanned but not shuffled.
+            paths = onward.join(F.broadcast(rim), "middle")
+            rivals = known.join(F.broadcast(rim), "node", "left_semi")
+        else:
+            paths = join_lookup(rim, onward, "middle")
+        beyond = (
+            rivals.union(paths.selectExpr("node", "ancestor", "so_far + distance"))
+            .groupBy("node", "ancestor")
+            .agg(F.expr("min(distance) AS distance"))
+            .filter(f"distance > {reach} AND node <> ancestor")
         )
-        nearest = known.union(extended).groupBy("node", "ancestor")
-        beyond = nearest.agg(F.expr("min(distance) AS distance")).filter(f"distance > {reach}")
-        newest = stage(beyond, farthest=F.max("distance"))
-        known, reach = known.union(newest.rows), 2 * reach
+        reach *= 2
+        newest = stage(beyond, n_rim=F.expr(f"count_if(distance = {reach})"))
+        known = known.union(newest.rows)
     return known

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tablelens.plans.staging import Staged
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 TASK_ROWS_SETTING = "spark.tablelens.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 
+BROADCAST_BYTES_SETTING = "spark.tablelens.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
+
 
 def task_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be given before the key is split."""
@@ -36,9 +40,9 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    """Whether ``df`` is small enough to be sent to every executor."""
+    limit = df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return estimated_bytes(df) <= int(limit)
 
 
 def oversized_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:

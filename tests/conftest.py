@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tablelens.plans.limits import TASK_ROWS_SETTING
+from tablelens.plans.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tablelens.session import build_session
 from tablelens.sources.catalog import ScriptTables, create_table
 from tests.awkward_tables import awkward_tables, write_tables
@@ -44,6 +44,7 @@ def crowded(spark: SparkSession) -> SparkSession:
     """A session that takes tiny tables for huge ones, so that the plans for large data run."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set(TASK_ROWS_SETTING, "20")
     return session
 

@@ -113,6 +113,13 @@ def test_components_match_reachability_in_both_directions(either, tangle):
     )
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 4, 8])
+def test_every_node_of_a_graph_without_cycles_finishes(spark, length):
+    nodes = frame(spark, "node bigint, cost int", [(n, 2) for n in range(length)])
+    chain = frame(spark, EDGES, [(n, n - 1) for n in range(1, length)])
+    assert_rows(paths.finish_times(nodes, chain), [(n, 2 * n + 2) for n in range(length)])
+
+
 def test_a_chain_of_two_thousand_takes_about_a_dozen_passes(spark, monkeypatch):
     monkeypatch.setattr(paths, "stage", Mock(wraps=paths.stage))
     chain = spark.range(1, 2_000, numPartitions=1).selectExpr("id AS node", "id - 1 AS parent")

@@ -14,7 +14,7 @@ from tablelens.operators.ordering import running_totals
 from tablelens.plans import staging
 from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.limits import TASK_ROWS_SETTING
+from tablelens.plans.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tablelens.queries.index import REPORTS
 from tests.support import assert_rows, column, final_plan
 
@@ -26,6 +26,7 @@ def unaided(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set(TASK_ROWS_SETTING, "100")
     return session
 
