@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.limits import task_rows
 from tablelens.plans.staging import discard, stage
 
 # Jumping multiplies links, so it is done only between nodes with at most this many each, or over a
@@ -148,15 +147,9 @@ def ancestors(edges: DataFrame) -> DataFrame:
     known, reach = newest.rows, 1
     while newest.metrics["n_rim"]:
         rim = newest.rows.filter(f"distance = {reach}").toDF("node", "middle", "so_far")
-        onward, rivals = known.withColumnRenamed("node", "middle"), known
-        if newest.metrics["n_rim"] <= task_rows(edges.sparkSession):
-            # Only a few deep families are left, so the known pairs are scanned but not shuffled.
-            paths = onward.join(F.broadcast(rim), "middle")
-            rivals = known.join(F.broadcast(rim), "node", "left_semi")
-        else:
-            paths = join_lookup(rim, onward, "middle")
+        paths = join_lookup(rim, known.withColumnRenamed("node", "middle"), "middle")
         beyond = (
-            rivals.union(paths.selectExpr("node", "ancestor", "so_far + distance"))
+            known.union(paths.selectExpr("node", "ancestor", "so_far + distance"))
             .groupBy("node", "ancestor")
             .agg(F.expr("min(distance) AS distance"))
             .filter(f"distance > {reach} AND node <> ancestor")

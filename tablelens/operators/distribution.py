@@ -161,7 +161,10 @@ def bucketed_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def _bucket() -> Column:
-    """``value`` cut to ``_BUCKET_BITS`` digits by Veltkamp's splitting, which keeps the order."""
+    """An id for the interval around ``value``, which Veltkamp's splitting cuts to its first digits.
+
+    The one-to-one hash matters for speed: keys that end in zeros collide in Spark's hash tables.
+    """
     value = F.expr("greatest(-1e290D, least(value, 1e290D))")
     scaled = value * float(2 ** (53 - _BUCKET_BITS) + 1)
-    return scaled - (scaled - value)
+    return F.xxhash64(scaled - (scaled - value))

@@ -196,7 +196,7 @@ def newly_ready(
 
     Only a success releases a child, and release goes one step.
     """
-    succeeded = first_successes(results)
+    succeeded = materialize(first_successes(results))
     released = releases(awaited_parents(metadata, history, files), succeeded)
     return (
         released.join(succeeded, "script_id", "left_anti")

@@ -8,11 +8,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,24 +74,30 @@ def write_text_files(lines: DataFrame, folder: str, header: str = "") -> None:
     storage, target = arrow_filesystem(lines.sparkSession, folder)
     drafts = f"{target}/.drafts-{uuid.uuid4().hex}"
 
-    def write_file(name: str, texts: Iterator[str]) -> None:
+    def write_file(name: str, passages: Iterator[pa.StringScalar]) -> None:
         if "/" in name:
             raise ValueError(f"Not a plain file name: {name}")
         draft = f"{drafts}/{uuid.uuid4().hex}"
         with storage.open_output_stream(draft) as stream:
             stream.write(header.encode())
-            for some_texts in batched(texts, 10_000):
-                stream.write("\n".join([*some_texts, ""]).encode())
+            for passage in passages:
+                stream.writelines([passage.as_buffer(), b"\n"])
         written, present = storage.get_file_info([draft, f"{target}/{name}"])
         if not present.is_file:
             storage.move(draft, present.path)
         elif present.size != written.size:
             raise FileExistsError(present.path)
 
+    def named_passages(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.StringScalar]]:
+        files = pc.run_end_encode(batch["file_name"])
+        texts = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["line_text"])
+        line_break = pa.scalar("\n", texts.type.value_type)
+        return zip(files.values.to_pylist(), pc.binary_join(texts, line_break))
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*map(np.asarray, batch.columns)) for batch in batches)
-        for name, file_rows in groupby(rows, key=itemgetter(0)):
-            write_file(name, map(itemgetter(1), file_rows))
+        passages = chain.from_iterable(map(named_passages, batches))
+        for name, of_file in groupby(passages, key=itemgetter(0)):
+            write_file(name, map(itemgetter(1), of_file))
             yield pa.record_batch({"file_name": [name]})
 
     in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
