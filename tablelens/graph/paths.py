@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.staging import discard, stage
+from tablelens.plans.staging import Staged, discard, stage
 
-# Jumping multiplies links, so it is done only between nodes with at most this many each, or over a
-# parent with a single link. All other links stay as they are and simply take more passes.
+# Jumping multiplies links, so only parents with at most this many are jumped over. Links to wider
+# ones stay as they are and simply take more passes.
 _NARROW = 8
 
 # Lags keep doubling on a cycle. Sums stop growing here, where adding two cannot overflow.
@@ -53,12 +53,13 @@ def least_values(
             )
         )
 
+    n_edges = links.n_rows
     while values.n_rows and links.n_rows:
         superseded = values, links
         values, links = concurrently(
             spark,
             lambda: stage(relaxed(), n_changed=F.expr("count_if(changed)")),
-            lambda: stage(_jump(links.rows, "min").filter("node <> parent")),
+            lambda: stage(_jump(links, n_edges, "min").filter("node <> parent")),
         )
         discard(*superseded)
         if not values.metrics["n_changed"]:
@@ -91,13 +92,13 @@ def finish_times(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             )
         )
 
-    n_final = 0
+    n_edges, n_final = links.n_rows, 0
     while links.n_rows:
         superseded = times, links
         times, links = concurrently(
             spark,
             lambda: stage(relaxed(), n_final=F.expr("count_if(is_final)")),
-            lambda: stage(_jump(links.rows, "max")),
+            lambda: stage(_jump(links, n_edges, "max")),
         )
         discard(*superseded)
         if times.metrics["n_final"] == n_final:
@@ -107,24 +108,24 @@ def finish_times(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return times.rows.filter("finish IS NOT NULL").select("node", "finish")
 
 
-def _jump(links: DataFrame, best: Literal["min", "max"]) -> DataFrame:
+def _jump(links: Staged, n_edges: int, best: Literal["min", "max"]) -> DataFrame:
     """The links for the next pass, given that the present ones are being applied.
 
-    A link to a parent without links is spent. Others are replaced by the parent's own links where
-    that cannot give the node more than ``_NARROW ** 2`` of them, or more than it has.
+    A link to a parent without links is spent, and one to a narrow parent is replaced by that
+    parent's own. While there are over twice the ``n_edges`` that the links began as, only parents
+    with a single link count as narrow. So their number stays proportional to the graph's size.
     """
+    narrow = _NARROW if links.n_rows <= 2 * n_edges else 1
     # One link beyond the limit is enough to tell a wide node, so hubs are never gathered whole.
     fans = (
-        links.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY parent) AS place")
-        .filter(f"place <= {_NARROW + 1}")
+        links.rows.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY parent) AS place")
+        .filter(f"place <= {narrow + 1}")
         .groupBy("node")
-        .agg(F.expr("collect_list(struct(parent, lag)) AS fan"))
+        .agg(F.expr("collect_list(struct(parent, lag))"))
     )
-    may_jump = f"size(onward) = 1 OR greatest(size(fan), size(onward)) <= {_NARROW}"
-    hops = f"if({may_jump}, onward, array(struct(parent, 0L AS lag)))"
+    hops = f"if(size(onward) <= {narrow}, onward, array(struct(parent, 0L AS lag)))"
     return (
-        join_lookup(links, fans.toDF("parent", "onward"), "parent")
-        .transform(join_lookup, fans, "node", typical_rows=links)
+        join_lookup(links.rows, fans.toDF("parent", "onward"), "parent")
         .selectExpr("node", "lag", f"inline({hops}) AS (parent, further)")
         .groupBy("node", "parent")
         .agg(F.expr(f"{best}({_saturated('lag + further')}) AS lag"))

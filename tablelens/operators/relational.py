@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tablelens.functions.values import as_column
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.limits import task_rows
+from tablelens.plans.limits import shuffle_partitions, task_rows
 
 # Per column, the ids to leave out: a short list, or a table of any size that has that column.
 Exclusions = Mapping[str, Collection[object] | DataFrame]
@@ -91,7 +91,8 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) - 1 AS _surplus"))
         .filter("_surplus > 0")
         .withColumn("_done", F.expr(f"explode(sequence(0, _surplus - 1, {step}))"))
-        .repartition(*df.columns, "_done")
+        # The slices are tiny until they are expanded; a fixed count keeps them from being merged.
+        .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_done")
         .withColumn("_copy", F.expr(f"explode(sequence(1, least({step}, _surplus - _done)))"))
         .select(*df.columns)
     )

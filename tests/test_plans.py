@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators.ordering import running_totals
+from tablelens.operators.relational import duplicate_rows
 from tablelens.plans import staging
 from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.joins import join_lookup
@@ -55,6 +56,12 @@ def test_running_totals_of_one_large_group_are_spread_over_tasks(unaided):
     assert largest_share(totals) < 0.2
 
 
+def test_the_copies_of_one_row_are_written_out_by_many_tasks(crowded):
+    surplus = duplicate_rows(crowded.range(4_001).selectExpr("id div 10000 AS id"))
+    assert surplus.count() == 4_000
+    assert largest_share(surplus) < 0.25
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
