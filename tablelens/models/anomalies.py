@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.values import finite
-from tablelens.operators.distribution import QUARTILES, Distribution
+from tablelens.operators.distribution import NORMAL_IQR, QUARTILES, Distribution
 from tablelens.operators.relational import nan_to_null
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.staging import materialize
@@ -14,8 +14,6 @@ from tablelens.plans.staging import materialize
 # Scores are robust standard deviations. From this one up, an order is a suspect.
 SUSPECT_SCORE = 4.0
 
-# The interquartile range of a normal distribution, in standard deviations.
-_IQR_WIDTH = 1.349
 # On the log scale: even a shop with a single price may sell two pairs without raising an alarm.
 _LEAST_SPREAD = 0.3
 # What is usual across all shops, or buyers, weighs as much as this many of their own orders.
@@ -39,7 +37,7 @@ def order_anomaly_scores(orders: DataFrame, threshold: float = SUSPECT_SCORE) ->
     shops = materialize(
         Distribution.of(logged, "log_amount", ["shop_id"])
         .quantiles(**QUARTILES)
-        .selectExpr("shop_id", "n_values", "q2 AS centre", f"(q3 - q1) / {_IQR_WIDTH} AS spread")
+        .selectExpr("shop_id", "n_values", "q2 AS centre", f"(q3 - q1) / {NORMAL_IQR} AS spread")
     )
     market_centre, market_spread, usual_spread = _market(shops)
     trust = F.col("n_values") / (F.col("n_values") + _SHOP_PRIOR_ORDERS)
@@ -86,5 +84,5 @@ def _market(shops: DataFrame) -> tuple[float, float, float]:
     of = {row["figure"]: row for row in quartiles.collect()}
     if not of:
         return 0.0, _LEAST_SPREAD, _LEAST_SPREAD
-    between_shops = (of["centre"]["q3"] - of["centre"]["q1"]) / _IQR_WIDTH
+    between_shops = (of["centre"]["q3"] - of["centre"]["q1"]) / NORMAL_IQR
     return of["centre"]["q2"], max(between_shops, _LEAST_SPREAD), of["spread"]["q2"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.reports import SUCCESS
 from tablelens.models.shrinkage import nested_means
+from tablelens.operators.distribution import NORMAL_IQR, QUARTILES, Distribution
 from tablelens.operators.runs import measured_runs
 
 # What is predicted when there is no training attempt at all.
@@ -28,7 +29,16 @@ _DIGITS = 8
 def failure_model(metadata: DataFrame, history: DataFrame, cutoff: datetime) -> DataFrame:
     """Per script, ``p_fail`` and its ``n_train``, ``n_test`` and ``n_test_failed`` attempts."""
     attempts = _split(history, f"double(status <> '{SUCCESS}')", cutoff)
-    return _fit(metadata, attempts, _DEFAULT_FAILURE_SHARE).selectExpr(
+    samples = (
+        attempts.filter("trains")
+        .groupBy("script_id")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(outcome) AS mean"),
+            F.expr("var_samp(outcome) AS variance"),
+        )
+    )
+    return _fit(metadata, attempts, samples, _DEFAULT_FAILURE_SHARE).selectExpr(
         "script_id",
         "n_train",
         "n_test",
@@ -40,10 +50,18 @@ def failure_model(metadata: DataFrame, history: DataFrame, cutoff: datetime) ->
 def duration_model(metadata: DataFrame, history: DataFrame, cutoff: datetime) -> DataFrame:
     """Per script, the ``predicted_duration`` of a success and its ``n_train`` and ``n_test`` runs.
 
-    The model works on logarithms, so that one run that hung for days does not set the forecast.
+    Log durations are summed up by their quartiles, so a run that hung for days changes little.
     """
     attempts = _split(measured_runs(history), "ln(execution_duration)", cutoff)
-    return _fit(metadata, attempts, math.log(_DEFAULT_DURATION_MS)).selectExpr(
+    durations = Distribution.of(attempts.filter("trains"), "outcome", ["script_id"])
+    # A median varies from sample to sample like the mean of values with pi / 2 times the variance.
+    samples = durations.quantiles(**QUARTILES).selectExpr(
+        "script_id",
+        "n_values AS n",
+        "q2 AS mean",
+        f"pi() / 2 * pow((q3 - q1) / {NORMAL_IQR}, 2) AS variance",
+    )
+    return _fit(metadata, attempts, samples, math.log(_DEFAULT_DURATION_MS)).selectExpr(
         "script_id", "n_train", "n_test", "exp(estimate) AS predicted_duration"
     )
 
@@ -54,7 +72,7 @@ def _split(history: DataFrame, outcome: str, cutoff: datetime) -> DataFrame:
     return timed.select("script_id", F.expr(outcome).alias("outcome"), trains.alias("trains"))
 
 
-def _fit(metadata: DataFrame, attempts: DataFrame, default: float) -> DataFrame:
+def _fit(metadata: DataFrame, attempts: DataFrame, samples: DataFrame, default: float) -> DataFrame:
     scripts = metadata.selectExpr(
         "script_id",
         "regexp_extract(coalesce(script_path, ''), '(?s)^(.*)/') AS folder",
@@ -67,7 +85,7 @@ def _fit(metadata: DataFrame, attempts: DataFrame, default: float) -> DataFrame:
         F.expr("sum(outcome) FILTER (WHERE NOT trains) AS test_outcomes"),
     )
     return (
-        nested_means(attempts.filter("trains"), scripts, levels, default)
+        nested_means(samples, scripts, levels, default)
         .withColumn("estimate", F.round("estimate", _DIGITS))
         .join(counts, "script_id", "left")
         .fillna(0, ["n_train", "n_test", "test_outcomes"])

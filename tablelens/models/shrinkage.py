@@ -13,24 +13,28 @@ from tablelens.plans.staging import stage
 # Keeps weights finite where the data shows no variation at all.
 _LEAST_VARIANCE = 1e-9
 
+# In the estimate of the usual noise no member weighs more than this many observations. Otherwise
+# one busy and erratic member would make the averages of all others look unreliable.
+_MOST_WEIGHT = 20
+
 
 def nested_means(
-    observations: DataFrame, members: DataFrame, levels: Sequence[str], default: float
+    samples: DataFrame, members: DataFrame, levels: Sequence[str], default: float
 ) -> DataFrame:
-    """Add to ``members`` an ``estimate`` of the mean ``outcome`` of their observations.
+    """Add to ``members`` an ``estimate`` of their true mean.
+
+    ``levels`` names non-null columns of ``members`` from the widest group down to the member's own
+    id. ``samples`` has that id and the ``n``, ``mean`` and ``variance`` of what was observed.
 
-    ``levels`` names non-null columns of ``members`` from the widest group down to the member's
-    own id, which ``observations`` have too. This is a nested random-effects model: each group's
-    average is pulled towards the estimate for the group above it, the harder the noisier it is.
-    How much the groups of a level really differ is learned from the data by the method of moments.
-    A member without observations takes its group's estimate, and ``default`` if nobody has any.
+    This is a nested random-effects model: each group's average is pulled towards the estimate for
+    the group above it, the harder the noisier it is. How much the groups of a level really differ
+    is learned from the data by the method of moments. A member without a sample takes its group's
+    estimate, and ``default`` if nobody has one.
     """
-    averages = observations.groupBy(levels[-1]).agg(
-        F.expr("count(*) AS n"), F.expr("avg(outcome) AS mean"), F.expr("var_samp(outcome) AS var")
-    )
+    weight = f"least(n - 1, {_MOST_WEIGHT})"
     observed = stage(
-        averages.join(members.select(*levels), levels[-1]),
-        noise=F.expr("try_divide(sum((n - 1) * var), sum(n - 1))"),
+        samples.join(members.select(*levels), levels[-1]),
+        noise=F.expr(f"try_divide(sum({weight} * variance), sum({weight}))"),
     )
     if not observed.n_rows:
         return members.withColumn("estimate", F.lit(float(default)))

@@ -21,6 +21,9 @@ from tablelens.plans.staging import Staged, stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
+# The interquartile range of a normal distribution, in standard deviations.
+NORMAL_IQR = 1.349
+
 # A bucket holds the values that agree in this many leading binary digits.
 _BUCKET_BITS = 9
 

@@ -17,7 +17,7 @@ from tablelens.queries import orders as order_reports
 from tablelens.queries import runs as run_reports
 from tablelens.queries.defaults import TRAINING_CUTOFF
 from tablelens.sources.tables import table_path
-from tests.awkward_tables import day
+from tests.awkward_tables import day, script
 from tests.support import assert_rows, column, frame
 
 ODD_ORDERS = [(-1, None, 1, 5.0, None), (-2, 900, None, nan, None), (-3, 900, None, inf, None)]
@@ -212,3 +212,13 @@ def test_a_new_script_takes_after_its_folder_and_nothing_leaks_from_later_attemp
     assert 100 < dict(plain)[8] < 9_000
     untrained = failure_model(metadata, frame(spark, "execution_history"), day(9))
     assert column(untrained, "p_fail") == [0.5] * 9
+
+
+def test_one_busy_and_erratic_script_does_not_blur_the_forecasts_of_the_others(spark):
+    usual = {n: 10 * 2 ** (n % 12) for n in range(2, 302)}
+    history = [(n, "SUCCESS", usual[n], "", day(k)) for n in usual for k in range(5)]
+    history += [(1, "SUCCESS", 10 * 2 ** (k % 12), "", day(1)) for k in range(3_000)]
+    metadata = frame(spark, "sql_metadata", [script(n) for n in (1, *usual)])
+    model = duration_model(metadata, frame(spark, "execution_history", history), day(9))
+    predicted = dict(model.filter("script_id > 1")["script_id", "predicted_duration"].collect())
+    assert predicted == pytest.approx(usual, rel=0.1)
