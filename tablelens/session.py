@@ -16,7 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep oversized shuffle blocks visible to adaptive execution beyond 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording a Python call site for every column expression slows plan building severalfold.
+    # Jobs and graph passes reuse more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -23,7 +23,6 @@ from tablelens.sources.landing import GLOB_MARKS, delivered_name
 # hands over every other line whole. That keeps the raw text of the lines that get rejected.
 _READ_OPTIONS = {
     "header": True,
-    "schema": "line_text string",
     "sep": "\n",
     "quote": "\r",
     "escape": "\r",
@@ -39,10 +38,12 @@ def csv_scan(
 ) -> DataFrame:
     """Parse the CSV files in ``folder`` against ``schema``; see ``parse_lines`` for the result.
 
-    Each file's header and its blank lines are skipped, and large files are split across tasks. As
-    with any Spark source, files whose names start with ``_`` or ``.`` are not read.
+    Fields are taken by position. Each file's header is skipped, with a warning in the log if it is
+    not that of ``schema``, and so are blank lines. Large files are split across tasks. As with any
+    Spark source, files whose names start with ``_`` or ``.`` are not read.
     """
-    return parse_lines(_with_file_name(spark.read.csv(folder, **_READ_OPTIONS)), schema, missing)
+    lines = spark.read.csv(folder, _whole_line(schema), **_READ_OPTIONS)
+    return parse_lines(_with_file_name(lines), schema, missing)
 
 
 def csv_stream(
@@ -61,15 +62,20 @@ def csv_stream(
     name = F.col("_metadata.file_name")
     marks = "|".join(re.escape(quote(mark, safe="*")) for mark in GLOB_MARKS)
     complaint = F.concat(F.lit(f"A streamed file's name may hold none of {GLOB_MARKS}: "), name)
-    lines = reader.csv(folder, **_READ_OPTIONS).filter(
+    lines = reader.csv(folder, _whole_line(schema), **_READ_OPTIONS).filter(
         F.assert_true(~name.rlike(marks), complaint).isNull()
     )
     return parse_lines(_with_file_name(lines), schema, missing)
 
 
+def _whole_line(schema: StructType) -> StructType:
+    """One text column that is named like the expected header, for Spark to check files against."""
+    return StructType().add(",".join(schema.names), "string")
+
+
 def _with_file_name(lines: DataFrame) -> DataFrame:
     name = delivered_name(F.col("_metadata.file_name"))
-    return lines.select(name.alias("file_name"), "line_text")
+    return lines.select(name, "*").toDF("file_name", "line_text")
 
 
 def parse_lines(
