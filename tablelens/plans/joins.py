@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DatetimeType, IntegralType, NumericType, StringType
 
+from tablelens.functions.names import named, unused_name
 from tablelens.plans.limits import fits_broadcast, shuffle_partitions, task_rows
 from tablelens.plans.staging import materialize
 
-# Any further key holds under 1/64 of the rows and is left to adaptive skew handling.
-SALTED_KEYS = 64
+# The most values that Spark's frequent-items sketch can track.
+_SKETCH_SIZE = 1_000_000
+
+_HASHABLE = (NumericType, StringType, BinaryType, DatetimeType)
 
 
 def join_lookup(
@@ -34,26 +38,52 @@ def join_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = _salts_of_hot_keys(rows if typical_rows is None else typical_rows, keys)
+    key_hash = _common_hash(rows, lookup, keys)
+    if key_hash is None:
+        return rows.join(lookup, keys, how)
+    salts = _salts_of_hot_keys(rows if typical_rows is None else typical_rows, key_hash)
     if not salts:
         return rows.join(lookup, keys, how)
 
     salts_by_hash = F.create_map(*(F.lit(n).cast("long") for pair in salts.items() for n in pair))
-    n_salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*keys)), F.lit(1))
-    # A retried task sees the same partition id, so its rows get the same salts again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    n_salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash), F.lit(1))
+    # The values spread a key that sits in one partition, and the partition spreads equal rows.
+    # Neither depends on the order of rows, so a retried task gives them the same salts again.
+    values = [named(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    salt = unused_name("_salt", rows, lookup)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
+
 
+def _common_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A hash that is equal on both sides whenever the keys join, or None if there is no such hash."""
+    comparable = []
+    for key in keys:
+        one, other = (side.select(named(key)).schema[0].dataType for side in (rows, lookup))
+        if one == other and "collate" not in one.simpleString():
+            comparable.append(named(key))
+        elif isinstance(one, IntegralType) and isinstance(other, IntegralType):
+            comparable.append(named(key).cast("long"))
+        elif isinstance(one, NumericType) and isinstance(other, NumericType):
+            comparable.append(named(key).cast("double").cast("float"))
+        else:
+            return None
+    return F.xxhash64(*comparable)
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would overload a task to the number of tasks it needs."""
+
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Map the hash of each key that would overload a task to the number of tasks it needs.
+
+    Such a key holds more than one partition's share, so there are fewer of them than partitions.
+    """
     if rows.isStreaming or fits_broadcast(rows):
         return {}
     spark = rows.sparkSession
+    n_keys = min(shuffle_partitions(spark), _SKETCH_SIZE // 16)
     n_rows, commonest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .selectExpr("count(*)", f"approx_top_k(key_hash, {SALTED_KEYS}, {SALTED_KEYS * 16})")
+        rows.select(key_hash.alias("key_hash"))
+        .selectExpr("count(*)", f"approx_top_k(key_hash, {n_keys}, {max(n_keys * 16, 1024)})")
         .first()
     )
     fair_share = max(task_rows(spark), n_rows / shuffle_partitions(spark))
