@@ -123,7 +123,9 @@ class LineRuns:
                 f"CREATE TABLE {table} ({_ENTRIES}) USING parquet CLUSTERED BY (line_hash) "
                 f"SORTED BY (line_hash) INTO {run.n_buckets} BUCKETS LOCATION '{location}'"
             )
-            return self._spark.table(table)
+            # Every entry passes the filter. Without it, Spark 4.1 unites the scans as column
+            # batches, loses their buckets unawares, and leaves equal hashes unmerged.
+            return self._spark.table(table).filter("n_docs > 0")
 
     @contextmanager
     def _passing_table(self) -> Iterator[str]:
