@@ -19,6 +19,9 @@ Pattern = tuple[int, ...]
 # Step size and number of phases of each run. Coarse runs only find the prices for the last one.
 _SCHEDULE = ((0.1, 40), (0.03, 40), (0.01, 40), (0.003, 120))
 
+# A length that falls to this share of the going rate per token fits into gaps, and needs no pattern.
+_NEGLIGIBLE = 1e-3
+
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How many sequences of each pattern hold exactly the pieces that ``histogram`` counts."""
@@ -46,11 +49,13 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Patter
             enough = (1 - step) * worth[capacity]
             for length in lengths:
                 pattern = (length, *fillings[capacity - length])
-                while sum(map(prices.__getitem__, pattern)) > enough:
+                while all(own := [prices[part] for part in pattern]) and sum(own) > enough:
                     amount = min(histogram[part] / pattern.count(part) for part in set(pattern))
                     uses[tuple(sorted(pattern, reverse=True))] += amount
                     for part in pattern:
                         prices[part] *= math.exp(-step * amount / histogram[part])
+                        if prices[part] < _NEGLIGIBLE * enough * part / capacity:
+                            prices[part] = 0.0
     covered = sum(amount * sum(prices[part] for part in used) for used, amount in uses.items())
     n_covers = covered / sum(prices[length] * histogram[length] for length in lengths)
     return {pattern: amount / n_covers for pattern, amount in uses.items()}
