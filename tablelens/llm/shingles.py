@@ -65,7 +65,7 @@ def jaccard_matcher(
         has_edit = np.zeros(len(counts), bool)
         has_edit[edits[owners == one]] = True
         n_alike = np.bincount(owners[has_edit[edits]], minlength=len(sets))[others]
-        n_different = n_edits[one] + n_edits[others] - 2 * n_alike
+        n_different = (n_edits[one] + n_edits[others] - 2 * n_alike) * (others != one)
         n_union = (sizes[one] + sizes[others] + n_different) // 2
         return threshold.denominator * (n_union - n_different) >= threshold.numerator * n_union
 
