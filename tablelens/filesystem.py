@@ -41,9 +41,16 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(target)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a small bookkeeping folder; none if it does not exist."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they are there already."""
+    filesystem, target = resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
+def child_names(spark: SparkSession, folder: str, matching: str = "*") -> list[str]:
+    """The few names directly inside a folder that fit a pattern; none if it does not exist."""
     filesystem, target = resolve(spark, folder)
     if not filesystem.exists(target):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(target)]
+    pattern = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(matching)
+    return [status.getPath().getName() for status in filesystem.listStatus(target, pattern)]

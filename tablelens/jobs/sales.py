@@ -11,9 +11,11 @@ from tablelens.operators.sales import (
     orders_of_shipper,
     products_by_country,
 )
+from tablelens.plans.staging import discarding_staged
 from tablelens.sources.versions import VersionedFolder
 
 
+@discarding_staged()
 def answer_sales_questions(
     spark: SparkSession, data_folder: str, output_folder: str, shipper: str, country: str
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,7 +25,7 @@ from tablelens import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
-_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+_short_lived: ContextVar[dict[str, SparkSession] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablelens-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tablelens-")).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -79,15 +85,15 @@ def discard(*tables: Staged) -> None:
 
 
 @contextmanager
-def discarding_staged(spark: SparkSession) -> Iterator[None]:
-    """Free everything that is staged inside the block at its end, as a long-lived process must."""
-    paths: list[str] = []
+def discarding_staged() -> Iterator[None]:
+    """Free all that a block, or a decorated job, stages. What it returns must be stored elsewhere."""
+    paths: dict[str, SparkSession] = {}
     token = _short_lived.set(paths)
     try:
         yield
     finally:
         _short_lived.reset(token)
-        for path in paths:
+        for path, spark in paths.items():
             _remove(spark, path)
 
 
@@ -110,7 +116,7 @@ def compute(df: DataFrame) -> None:
 def _staging_path(spark: SparkSession) -> str:
     path = scratch_path(spark, "stage")
     if (paths := _short_lived.get()) is not None:
-        paths.append(path)
+        paths[path] = spark
     return path
 
 

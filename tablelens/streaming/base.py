@@ -15,7 +15,7 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     """A ``foreachBatch`` writer that frees the intermediate tables of each batch after it."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with discarding_staged(batch.sparkSession):
+        with discarding_staged():
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_and_tidy)
@@ -34,6 +34,18 @@ class StreamJob(ABC):
         writer = self._writer(stream).option("checkpointLocation", f"{self.state_folder}/progress")
         return writer.trigger(**trigger).start()
 
+    def follow(self, stream: DataFrame, every: str | None, chore: Callable[[], None]) -> None:
+        """``start`` the job and wait for its end, doing ``chore`` at the same interval."""
+        length = "SELECT unix_millis(timestamp_millis(0) + CAST(:every AS INTERVAL)) / 1000"
+        seconds = self.spark.sql(length, {"every": every}).first()[0] if every else None
+        query = self.start(stream, every)
+        try:
+            while seconds is not None and not query.awaitTermination(max(round(seconds), 1)):
+                chore()
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as stored after the last finished batch."""
