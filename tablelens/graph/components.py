@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelens.graph.paths import least_values
 from tablelens.plans.concurrency import concurrently
-from tablelens.plans.in_task import label_circles, least_linked
+from tablelens.plans.in_task import least_linked
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.limits import task_rows
 from tablelens.plans.staging import Staged, discard, materialize, stage
@@ -66,18 +66,18 @@ def cycles(edges: DataFrame) -> DataFrame:
     A circle is a strongly connected component. Peeling strips most of the graph first. Then, all
     nodes of a circle have the same least ancestor and the same least descendant, so an edge between
     nodes that differ in either is on no cycle, and linked nodes for which the two coincide form a
-    whole circle. These steps repeat until what is left is small enough for one task to search.
+    whole circle. These steps repeat until no edge is left.
     """
     spark = edges.sparkSession
     whole = stage(edges.select("node", "parent"))
     found = whole.rows.filter("node = parent").selectExpr("node", "bigint(NULL) AS label")
     core = _peel(whole)
-    while core.n_rows > task_rows(spark):
+    while core.n_rows:
         seeds = core.rows.selectExpr("node", "xxhash64(node) AS value")
         above, below = concurrently(
             spark,
-            partial(least_values, seeds, core.rows, step=0),
-            partial(least_values, seeds, core.rows.toDF("parent", "node"), step=0),
+            partial(least_values, seeds, core.rows),
+            partial(least_values, seeds, core.rows.toDF("parent", "node")),
         )
         bounds = above.toDF("node", "above").join(below.toDF("node", "below"), "node")
         labels = materialize(bounds.selectExpr("node", "struct(above, below) AS label"))
@@ -85,12 +85,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         found = found.union(alike.filter("label.above = label.below").select("node", "label.above"))
         core = _peel(stage(alike.filter("label.above <> label.below").select("node", "parent")))
 
-    searched = core.rows.coalesce(1).mapInArrow(label_circles, _LABELS)
-    members = (
-        found.union(searched.selectExpr("node", "xxhash64(label)"))
-        .groupBy("node")
-        .agg(F.expr("coalesce(max(label), xxhash64(node)) AS label"))
-    )
+    members = found.groupBy("node").agg(F.expr("coalesce(max(label), xxhash64(node)) AS label"))
     return _name_groups(materialize(members))
 
 

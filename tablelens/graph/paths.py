@@ -8,45 +8,42 @@ parents. Chains and sparse families of depth d so take about log2(d) passes inst
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.staging import Staged, discard, stage
+from tablelens.plans.limits import task_rows
+from tablelens.plans.staging import Staged, discard, materialize, stage
 
 # Jumping multiplies links, so only parents with at most this many are jumped over. Links to wider
 # ones stay as they are and simply take more passes.
 _NARROW = 8
 
-# Lags keep doubling on a cycle. Sums stop growing here, where adding two cannot overflow.
-_LONGEST = 2**62 - 1
+# Lags keep doubling on a cycle, so sums stop growing at the largest bigint.
+_TOO_LONG = 2**63 - 1
 
 
-def least_values(
-    seeds: DataFrame, edges: DataFrame, step: int = 1, by: Sequence[str] = ()
-) -> DataFrame:
-    """Spread the ``value`` of seed nodes from parents to children, adding ``step`` per edge.
+def least_values(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Spread the ``value`` of seed nodes from parents to children.
 
-    Returns every node reached with the least value that reaches it, separately for each group of
-    ``by``. With seeds of 0 and a step of 1, that is the distance from the nearest seed.
+    Returns every node reached with the least value that reaches it.
     """
     spark = seeds.sparkSession
     values, links = concurrently(
         spark,
-        lambda: stage(seeds.groupBy(*by, "node").agg(F.expr("bigint(min(value)) AS value"))),
-        lambda: stage(edges.selectExpr("node", "parent", f"{int(step)}L AS lag")),
+        lambda: stage(seeds.groupBy("node").agg(F.expr("bigint(min(value)) AS value"))),
+        lambda: stage(edges.selectExpr("node", "parent", "0L AS lag")),
     )
 
     def relaxed() -> DataFrame:
-        upstream = values.rows.withColumnRenamed("node", "parent")
-        offers = join_lookup(links.rows, upstream, "parent")
+        offers = join_lookup(links.rows, values.rows.withColumnRenamed("node", "parent"), "parent")
         return (
-            values.rows.selectExpr(*by, "node", "value", "value AS previous")
-            .union(offers.selectExpr(*by, "node", "value + lag", "NULL"))
-            .groupBy(*by, "node")
+            values.rows.selectExpr("node", "value", "value AS previous")
+            .union(offers.selectExpr("node", "value", "NULL"))
+            .groupBy("node")
             .agg(
                 F.expr("min(value) AS value"),
                 F.expr("min(value) IS DISTINCT FROM min(previous) AS changed"),
@@ -59,56 +56,69 @@ def least_values(
         values, links = concurrently(
             spark,
             lambda: stage(relaxed(), n_changed=F.expr("count_if(changed)")),
-            lambda: stage(_jump(links, n_edges, "min").filter("node <> parent")),
+            lambda: stage(_jump(links, n_edges).filter("node <> parent")),
         )
         discard(*superseded)
         if not values.metrics["n_changed"]:
             break
-    return values.rows.select(*by, "node", "value")
+    return values.rows.select("node", "value")
 
 
 def finish_times(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The earliest ``finish`` of each node that takes ``cost`` and starts after all its parents.
 
-    ``nodes`` holds the child end of every edge. A node never finishes, and gets no row, if its
-    cost is null, if it is on a cycle, or if a parent is null, unknown or never finishes.
+    ``nodes`` holds the child end of every edge, and no cost is negative. A node never finishes, and
+    gets no row, if its cost is null, if it is on a cycle, or if a parent is null, unknown or never
+    finishes. Every finish is exact; one that does not stay below the largest bigint raises.
+
+    A pass carries on only the open nodes and the settled ones that links still point to. The others
+    stay in the table of the pass that settled them.
     """
     spark = nodes.sparkSession
-    times = stage(
-        nodes.selectExpr("node", f"{_saturated('bigint(cost)')} AS finish", "false AS is_final")
-    )
-    links = stage(edges.join(times.rows, "node").selectExpr("node", "parent", "finish AS lag"))
-
-    def relaxed() -> DataFrame:
-        upstream = times.rows.withColumnRenamed("node", "parent")
-        offers = join_lookup(links.rows, upstream, "parent", "left")
-        return (
-            times.rows.selectExpr("node", "finish", "true AS is_final")
-            .union(offers.selectExpr("node", _saturated("finish + lag"), "is_final"))
+    costs = nodes.filter("cost IS NOT NULL").selectExpr("node", "bigint(cost) AS finish")
+    carried = materialize(costs).withColumn("is_final", F.lit(False))
+    links = stage(edges.join(carried, "node").selectExpr("node", "parent", "finish AS lag"))
+
+    def relaxed() -> Staged:
+        offers = join_lookup(links.rows, carried.withColumnRenamed("node", "parent"), "parent", "left")
+        at_both_ends = f"""stack(2, node, {_saturated_sum("finish", "lag")}, is_final, NULL, false,
+            parent, 0L, true, NULL, true)"""
+        times = (
+            carried.selectExpr("node", "finish", "true AS is_sure", "is_final", "false AS is_needed")
+            .union(offers.selectExpr(at_both_ends))
             .groupBy("node")
             .agg(
                 F.expr("if(count(finish) = count(*), max(finish), NULL) AS finish"),
-                F.expr("count(finish) = count(*) AND every(is_final) AS is_final"),
+                F.expr("every(is_sure) AS is_final"),
+                F.expr("any(is_final) AS was_final"),
+                F.expr("any(is_needed) AS is_needed"),
             )
         )
+        return stage(
+            times.filter("finish IS NOT NULL AND (NOT was_final OR was_final AND is_needed)"),
+            n_settled=F.expr("count_if(is_final AND NOT was_final)"),
+            n_open=F.expr("count_if(NOT is_final)"),
+        )
 
-    n_edges, n_final = links.n_rows, 0
+    n_edges, settled = links.n_rows, []
     while links.n_rows:
-        superseded = times, links
-        times, links = concurrently(
-            spark,
-            lambda: stage(relaxed(), n_final=F.expr("count_if(is_final)")),
-            lambda: stage(_jump(links, n_edges, "max")),
-        )
-        discard(*superseded)
-        if times.metrics["n_final"] == n_final:
-            # No further node was settled, so all that are left lie on or below a cycle.
-            return times.rows.filter("is_final").select("node", "finish")
-        n_final = times.metrics["n_final"]
-    return times.rows.filter("finish IS NOT NULL").select("node", "finish")
+        applied = links
+        times, links = concurrently(spark, relaxed, lambda: stage(_jump(links, n_edges)))
+        discard(applied)
+        settled.append(times.rows.filter("is_final AND NOT was_final").select("node", "finish"))
+        carried = times.rows.filter("is_needed OR NOT is_final").select(*carried.columns)
+        if not (times.metrics["n_settled"] and times.metrics["n_open"]):
+            # If no further node was settled, all that are left lie on or below a cycle.
+            break
+    else:
+        settled.append(carried.filter("NOT is_final").select("node", "finish"))
+    too_long = "raise_error('The finish of ' || node || ' does not fit a bigint')"
+    return reduce(DataFrame.union, settled).selectExpr(
+        "node", f"if(finish = {_TOO_LONG}, {too_long}, finish) AS finish"
+    )
 
 
-def _jump(links: Staged, n_edges: int, best: Literal["min", "max"]) -> DataFrame:
+def _jump(links: Staged, n_edges: int) -> DataFrame:
     """The links for the next pass, given that the present ones are being applied.
 
     A link to a parent without links is spent, and one to a narrow parent is replaced by that
@@ -128,12 +138,52 @@ def _jump(links: Staged, n_edges: int, best: Literal["min", "max"]) -> DataFrame
         join_lookup(links.rows, fans.toDF("parent", "onward"), "parent")
         .selectExpr("node", "lag", f"inline({hops}) AS (parent, further)")
         .groupBy("node", "parent")
-        .agg(F.expr(f"{best}({_saturated('lag + further')}) AS lag"))
+        .agg(F.expr(f"max({_saturated_sum('lag', 'further')}) AS lag"))
+    )
+
+
+def _saturated_sum(one: str, other: str) -> str:
+    return f"if({one} > {_TOO_LONG} - {other}, {_TOO_LONG}, {one} + {other})"
+
+
+def distances(seeds: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every ``node`` at or below a seed with its least ``distance``, for each group of ``by``.
+
+    A search by frontier: each pass extends only the rows that the last one found furthest out, and
+    stores only new ones. Its stride doubles for as long as the table of all pairs of nodes within
+    one stride stays within a fixed multiple of the number of edges.
+    """
+    spark, keys = seeds.sparkSession, [*by, "node"]
+    newest, steps = concurrently(
+        spark,
+        lambda: stage(seeds.selectExpr(*keys, "0 AS distance").distinct(), n_rim=F.count("*")),
+        lambda: stage(_single_steps(edges)),
     )
+    affordable = max(_NARROW * steps.n_rows, task_rows(spark))
+    known, reach, stride, may_lengthen = newest.rows, 0, 1, True
+
+    def extended() -> Staged:
+        rim = newest.rows.filter(f"distance = {reach}").selectExpr(*by, "node AS ancestor")
+        found = (
+            join_lookup(steps.rows, rim, "ancestor")
+            .groupBy(*keys)
+            .agg(F.expr(f"{reach} + min(distance) AS distance"))
+            .join(known, keys, "left_anti")
+        )
+        return stage(found, n_rim=F.expr(f"count_if(distance = {reach + stride})"))
 
+    def lengthened() -> Staged | None:
+        if not may_lengthen or not 0 < _n_extensions(steps.rows, stride) <= affordable:
+            return None
+        return stage(_within_twice(steps.rows, steps.rows, stride))
 
-def _saturated(number: str) -> str:
-    return f"if({number} > {_LONGEST}, {_LONGEST}, {number})"
+    while newest.metrics["n_rim"]:
+        newest, longer = concurrently(spark, extended, lengthened)
+        known, reach, may_lengthen = known.union(newest.rows), reach + stride, bool(longer)
+        if longer:
+            discard(steps)
+            steps, stride = longer, 2 * stride
+    return known
 
 
 def ancestors(edges: DataFrame) -> DataFrame:
@@ -143,19 +193,36 @@ def ancestors(edges: DataFrame) -> DataFrame:
     that distance, the rim, followed by a known one. Extending only the rim keeps a long chain from
     deriving each of its pairs once per node in between.
     """
-    direct = edges.selectExpr("node", "parent AS ancestor", "1 AS distance")
-    newest = stage(direct.filter("node <> ancestor").distinct(), n_rim=F.count("*"))
+    newest = stage(_single_steps(edges), n_rim=F.count("*"))
     known, reach = newest.rows, 1
     while newest.metrics["n_rim"]:
-        rim = newest.rows.filter(f"distance = {reach}").toDF("node", "middle", "so_far")
-        paths = join_lookup(rim, known.withColumnRenamed("node", "middle"), "middle")
-        beyond = (
-            known.union(paths.selectExpr("node", "ancestor", "so_far + distance"))
-            .groupBy("node", "ancestor")
-            .agg(F.expr("min(distance) AS distance"))
-            .filter(f"distance > {reach} AND node <> ancestor")
-        )
+        beyond = _within_twice(known, newest.rows, reach).filter(f"distance > {reach}")
         reach *= 2
         newest = stage(beyond, n_rim=F.expr(f"count_if(distance = {reach})"))
         known = known.union(newest.rows)
     return known
+
+
+def _single_steps(edges: DataFrame) -> DataFrame:
+    direct = edges.selectExpr("node", "parent AS ancestor", "1 AS distance")
+    return direct.filter("node <> ancestor").distinct()
+
+
+def _within_twice(known: DataFrame, newest: DataFrame, reach: int) -> DataFrame:
+    """The pairs within twice ``reach``, given all ``known`` within it; ``newest`` has their rim."""
+    rim = newest.filter(f"distance = {reach}").toDF("node", "middle", "so_far")
+    paths = join_lookup(rim, known.withColumnRenamed("node", "middle"), "middle")
+    return (
+        known.union(paths.selectExpr("node", "ancestor", "so_far + distance"))
+        .groupBy("node", "ancestor")
+        .agg(F.expr("min(distance) AS distance"))
+        .filter("node <> ancestor")
+    )
+
+
+def _n_extensions(known: DataFrame, reach: int) -> float:
+    """How many paths ``_within_twice`` would join, counted without joining them."""
+    ends = f"stack(2, ancestor, int(distance = {reach}), 0, node, 0, 1) AS (middle, n_in, n_out)"
+    meetings = known.selectExpr(ends).groupBy("middle")
+    products = meetings.agg(F.expr("double(sum(n_in)) * sum(n_out) AS n"))
+    return products.selectExpr("coalesce(sum(n), 0)").first()[0]

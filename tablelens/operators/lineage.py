@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.reports import FAILED
 from tablelens.graph.components import connected_components, cycles
-from tablelens.graph.paths import ancestors, finish_times, least_values
+from tablelens.graph.paths import ancestors, distances, finish_times
 from tablelens.operators.ordering import running_totals
 from tablelens.operators.readiness import missing_files, unmet_parents
 from tablelens.operators.scripts import (
@@ -124,26 +124,26 @@ def independent_groups(metadata: DataFrame, history: DataFrame) -> DataFrame:
 def missing_file_impact(metadata: DataFrame, history: DataFrame, files: DataFrame) -> DataFrame:
     """Per missing file, the pending scripts that name it and all that are blocked through them."""
     seeds = missing_files(pending_scripts(metadata), files).selectExpr(
-        "file_name", "script_id AS node", "0 AS value"
+        "file_name", "script_id AS node"
     )
     return (
-        least_values(seeds, _waits(metadata, history), by=["file_name"])
+        distances(seeds, _waits(metadata, history), by=["file_name"])
         .groupBy("file_name")
-        .agg(F.expr("count_if(value = 0) AS n_direct"), F.expr("count(*) AS n_blocked"))
+        .agg(F.expr("count_if(distance = 0) AS n_direct"), F.expr("count(*) AS n_blocked"))
     )
 
 
 def failure_impact(metadata: DataFrame, history: DataFrame) -> DataFrame:
     """Per failed script that never succeeded, how many others wait on it and from how far."""
     failed = _uncompleted(metadata, history).filter(F.col("execution_status") == FAILED)
-    seeds = failed.selectExpr("script_id", "script_id AS node", "0 AS value")
+    seeds = failed.selectExpr("script_id", "script_id AS node")
     return (
-        least_values(seeds, _waits(metadata, history), by=["script_id"])
+        distances(seeds, _waits(metadata, history), by=["script_id"])
         .groupBy("script_id")
         .agg(
-            F.expr("count_if(value = 1) AS n_direct"),
-            F.expr("count_if(value > 0) AS n_blocked"),
-            F.expr("int(max(value)) AS max_distance"),
+            F.expr("count_if(distance = 1) AS n_direct"),
+            F.expr("count_if(distance > 0) AS n_blocked"),
+            F.expr("max(distance) AS max_distance"),
         )
     )
 
@@ -159,7 +159,7 @@ def rerun_set(metadata: DataFrame, files: DataFrame) -> DataFrame:
         needed_files(finished, "last_execution_time")
         .transform(join_lookup, files.select("file_name", "modified_at"), "file_name")
         .filter("modified_at > last_execution_time")
-        .selectExpr("script_id AS node", "0 AS value")
+        .selectExpr("script_id AS node")
     )
-    stale = least_values(seeds, _graph(edges_between(finished, finished)))
-    return stale.selectExpr("node AS script_id", "int(value) AS distance")
+    stale = distances(seeds, _graph(edges_between(finished, finished)))
+    return stale.selectExpr("node AS script_id", "distance")

@@ -1,13 +1,12 @@
-"""The three loops that run inside tasks, on pieces whose size Spark has already bounded.
+"""The few NumPy steps that run inside tasks, on pieces whose size Spark has already bounded.
 
-Each would otherwise cost a cluster-wide pass per step on data that one task handles in a moment.
+Each would otherwise cost cluster-wide passes over data that a task handles in a moment.
 The module is sent along with the tasks, so executors do not need the library installed.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -80,35 +79,10 @@ def _runs(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def label_circles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``label`` each node that is on a cycle with one node of its strongly connected component.
-
-    This is Gabow's path-based search, without recursion. The edges must hold no self-loops.
-    """
-    parents = defaultdict(list)
+def starts_of_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each number of a task differs from the one before it and from 0."""
+    previous = np.zeros(1, np.int64)
     for batch in batches:
-        for node, parent in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
-            parents[node].append(parent)
-    labels, place, unassigned, circle_starts = {}, {}, [], []
-    path = [(None, iter(list(parents)))]
-    while path:
-        node, unvisited = path[-1]
-        parent = next(unvisited, None)
-        if parent is None:
-            path.pop()
-            if path and place[node] == circle_starts[-1]:
-                circle = unassigned[circle_starts.pop() :]
-                del unassigned[-len(circle) :]
-                place.update(dict.fromkeys(circle))
-                if len(circle) > 1:
-                    labels.update(dict.fromkeys(circle, node))
-        elif parent not in place:
-            place[parent] = len(unassigned)
-            circle_starts.append(len(unassigned))
-            unassigned.append(parent)
-            path.append((parent, iter(parents[parent])))
-        elif place[parent] is not None:
-            while circle_starts[-1] > place[parent]:
-                circle_starts.pop()
-    columns = [pa.array(list(ids), pa.int64()) for ids in (labels.keys(), labels.values())]
-    yield pa.record_batch(columns, names=["node", "label"])
+        numbers = np.append(previous, batch.to_numpy())
+        previous = numbers[-1:]
+        yield pa.array((numbers[1:] != numbers[:-1]) & (numbers[1:] != 0))

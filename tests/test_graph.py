@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tablelens.graph import components, paths
-from tablelens.plans.in_task import label_circles, least_linked
+from tablelens.plans.in_task import least_linked
 from tests.support import assert_rows, frame
 
 EDGES = "node bigint, parent bigint"
@@ -62,19 +63,41 @@ def tangle():
     return sorted(edges | {(301, 301)})
 
 
+@pytest.fixture
+def staged_tables(monkeypatch):
+    """Every table that the path algorithms stage during a test."""
+    tables, stage = [], paths.stage
+
+    def noted(*arguments, **metrics):
+        tables.append(table := stage(*arguments, **metrics))
+        return table
+
+    monkeypatch.setattr(paths, "stage", noted)
+    return tables
+
+
 def test_ancestors_match_breadth_first_search(either, tangle):
     reach = distances(tangle)
     expected = [(node, *pair) for node in reach for pair in reach[node].items() if pair[1]]
     assert_rows(paths.ancestors(frame(either, EDGES, tangle)), expected)
 
 
-def test_least_values_are_distances_from_each_group_of_seeds(either, tangle):
+def test_least_values_are_the_least_of_all_ancestors(either, tangle):
+    seeds = {0: 5, 40: 3, 203: 9, 300: 7, 312: 1}
+    reached = {node: reach.keys() & seeds.keys() for node, reach in distances(tangle).items()}
+    assert_rows(
+        paths.least_values(
+            frame(either, "node bigint, value int", seeds.items()), frame(either, EDGES, tangle)
+        ),
+        [(node, min(map(seeds.get, found))) for node, found in reached.items() if found],
+    )
+
+
+def test_distances_from_each_group_of_seeds_match_breadth_first_search(either, tangle):
     seeds = {"a": [0], "b": [40, 203], "c": [300], "d": [350]}
-    seed_rows = [(name, node, 0) for name, nodes in seeds.items() for node in nodes]
-    found = paths.least_values(
-        frame(either, "name string, node bigint, value int", seed_rows),
-        frame(either, EDGES, tangle),
-        by=["name"],
+    seed_rows = [(name, node) for name, nodes in seeds.items() for node in nodes]
+    found = paths.distances(
+        frame(either, "name string, node bigint", seed_rows), frame(either, EDGES, tangle), ["name"]
     )
     expected = [
         (name, node, min(reach[seed] for seed in nodes if seed in reach))
@@ -131,13 +154,35 @@ def test_a_chain_of_two_thousand_takes_about_a_dozen_passes(spark, monkeypatch):
     assert paths.stage.call_count <= 15 * tables_per_pass
 
 
-@given(small_graphs)
-def test_the_search_within_a_task_finds_exactly_the_circles(edges):
-    (batch,) = label_circles(as_batches(edges))
-    labels = dict(zip(*batch.to_pydict().values()))
-    groups = {node: {n for n in labels if labels[n] == labels[node]} for node in labels}
-    assert groups == circles(edges)
-    assert all(labels[node] in groups[node] for node in labels)
+def test_a_search_down_a_long_chain_lengthens_its_stride(spark, staged_tables):
+    chain = spark.range(1, 300, numPartitions=1).selectExpr("id AS node", "id - 1 AS parent")
+    found = paths.distances(frame(spark, "node bigint", [(0,)]), chain)
+    assert_rows(found, [(node, node) for node in range(300)])
+    assert len(staged_tables) <= 22
+
+
+def test_a_dense_graph_thirty_levels_deep_stores_no_settled_row_again_and_again(
+    spark, staged_tables
+):
+    layers = [(n, n // 10 * 10 - 10 + k) for n in range(10, 300) for k in range(10)]
+    edges, nodes = frame(spark, EDGES, layers), spark.range(300).selectExpr("id AS node", "1 AS cost")
+    assert_rows(paths.finish_times(nodes, edges), [(n, n // 10 + 1) for n in range(300)])
+    passes = [table for table in staged_tables if "n_open" in table.metrics]
+    assert sum(table.n_rows - table.metrics["n_open"] for table in passes) <= 3 * 300
+
+    staged_tables.clear()
+    assert paths.distances(nodes.filter("node < 10"), edges).count() == 300
+    assert sum(table.n_rows for table in staged_tables if "n_rim" in table.metrics) == 300
+
+
+def test_a_huge_finish_is_exact_and_one_beyond_64_bits_raises(spark):
+    def finishes(*costs):
+        nodes = frame(spark, "node bigint, cost bigint", enumerate(costs))
+        return paths.finish_times(nodes, frame(spark, EDGES, [(1, 0)])).collect()
+
+    assert_rows(finishes(2**62 + 5, 7), [(0, 2**62 + 5), (1, 2**62 + 12)])
+    with pytest.raises(PySparkException, match="does not fit a bigint"):
+        finishes(2**62, 2**62)
 
 
 @given(small_graphs, st.integers(1, 40))
