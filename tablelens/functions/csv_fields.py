@@ -17,11 +17,25 @@ from tablelens.functions.values import INTEGER_PATTERN, matches
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
+_DECIMAL = rf"{INTEGER_PATTERN}(?:\.[0-9]+)?"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 # The accepted text of each type, narrowest type first. Ranges are checked by the conversion.
 TYPE_PATTERNS = {
     "bigint": INTEGER_PATTERN,
-    "double": rf"{INTEGER_PATTERN}(?:\.[0-9]+)?",
-    "timestamp_ntz": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "double": _DECIMAL,
+    "timestamp_ntz": _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
+}
+
+# Without a schema nothing is known to be money, so a number may also have an exponent.
+INFERRED_PATTERNS = TYPE_PATTERNS | {"double": f"{_DECIMAL}(?:[eE]{INTEGER_PATTERN})?"}
+
+# A schema may also ask for these types, and for decimals.
+_DECLARED_PATTERNS = TYPE_PATTERNS | {
+    **dict.fromkeys(("tinyint", "smallint", "int"), INTEGER_PATTERN),
+    "float": _DECIMAL,
+    "date": _DATE,
+    "boolean": "(?i:true|false)",
 }
 
 # Any one field. Group 1 is the inside of a field wrapped in quotes, group 2 any other field.
@@ -50,9 +64,17 @@ def line_pattern(type_names: Sequence[str], missing: Sequence[str] = MISSING_TOK
     def field(type_name: str) -> str:
         if type_name == "string":
             return _ANY_FIELD
-        if type_name not in TYPE_PATTERNS:
-            raise ValueError(f"CSV columns are string, {', '.join(TYPE_PATTERNS)}: {type_name}")
-        text = "|".join([TYPE_PATTERNS[type_name], *map(re.escape, missing)])
+        text = "|".join([_value_pattern(type_name), *map(re.escape, missing)])
         return f'(?:{text}|"(?:{text})")'
 
     return ",".join(map(field, type_names))
+
+
+def _value_pattern(type_name: str) -> str:
+    if decimal := re.fullmatch(r"decimal\([0-9]+,([0-9]+)\)", type_name):
+        # Further digits must be zeros, or the conversion would round them away.
+        return rf"{INTEGER_PATTERN}(?:\.(?=[0-9])[0-9]{{0,{decimal[1]}}}+0*+)?"
+    if type_name not in _DECLARED_PATTERNS:
+        known = ", ".join(["string", "decimal", *_DECLARED_PATTERNS])
+        raise ValueError(f"CSV columns are {known}: {type_name}")
+    return _DECLARED_PATTERNS[type_name]

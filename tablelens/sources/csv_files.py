@@ -2,48 +2,41 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelens.functions.csv_fields import MISSING_TOKENS, line_pattern, split_fields
+from tablelens.functions.names import named
 from tablelens.functions.values import matches
 from tablelens.plans.projection import with_computed
 from tablelens.plans.staging import materialize
-from tablelens.sources.file_streams import FILES_PER_BATCH, file_stream_reader
-from tablelens.sources.landing import GLOB_MARKS, delivered_name
-
-# No line holds a line break, so with these marks Spark's CSV source deals with the header and
-# hands over every other line whole. That keeps the raw text of the lines that get rejected.
-_READ_OPTIONS = {
-    "header": True,
-    "sep": "\n",
-    "quote": "\r",
-    "escape": "\r",
-    "pathGlobFilter": "*.[cC][sS][vV]",
-}
+from tablelens.sources.csv_headers import parse_by_header
+from tablelens.sources.csv_lines import read_lines, stream_lines
+from tablelens.sources.file_streams import FILES_PER_BATCH
 
 
 def csv_scan(
     spark: SparkSession,
     folder: str,
-    schema: StructType,
+    schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Parse the CSV files in ``folder`` against ``schema``; see ``parse_lines`` for the result.
+    """Parse the CSV files in ``folder``; ``valid_rows`` and ``rejected_lines`` part the result.
 
-    Fields are taken by position. Each file's header is skipped, with a warning in the log if it is
-    not that of ``schema``, and so are blank lines. Large files are split across tasks. As with any
-    Spark source, files whose names start with ``_`` or ``.`` are not read.
+    Every line gives a row, but for each file's line 1 and lines without any character. With a
+    ``schema``, fields are taken by position as in ``parse_lines``, and a header with its names in
+    another order fails the job. Without one, see ``parse_by_header``. Large files are split across
+    tasks. A file that Spark would skip for its name raises ``UnreadableFiles``.
     """
-    lines = spark.read.csv(folder, _whole_line(schema), **_READ_OPTIONS)
-    return parse_lines(_with_file_name(lines), schema, missing)
+    lines = read_lines(spark, folder)
+    if schema is None:
+        return parse_by_header(lines, missing)
+    return parse_lines(_records(lines, schema), schema, missing)
 
 
 def csv_stream(
@@ -55,27 +48,20 @@ def csv_stream(
 ) -> DataFrame:
     """``csv_scan`` as a stream that picks up each file once.
 
-    Given a file whose name looks like a pattern, Spark's file stream reads the other files of the
-    batch twice. The stream fails on such a name rather than repeat rows.
+    It looks for unreadable files now; beside a stream that keeps running, repeat ``check_readable``.
     """
-    reader = file_stream_reader(spark, files_per_batch)
-    name = F.col("_metadata.file_name")
-    marks = "|".join(re.escape(quote(mark, safe="*")) for mark in GLOB_MARKS)
-    complaint = F.concat(F.lit(f"A streamed file's name may hold none of {GLOB_MARKS}: "), name)
-    lines = reader.csv(folder, _whole_line(schema), **_READ_OPTIONS).filter(
-        F.assert_true(~name.rlike(marks), complaint).isNull()
-    )
-    return parse_lines(_with_file_name(lines), schema, missing)
+    lines = stream_lines(spark, folder, files_per_batch)
+    return parse_lines(_records(lines, schema), schema, missing)
 
 
-def _whole_line(schema: StructType) -> StructType:
-    """One text column that is named like the expected header, for Spark to check files against."""
-    return StructType().add(",".join(schema.names), "string")
-
-
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    name = delivered_name(F.col("_metadata.file_name"))
-    return lines.select(name, "*").toDF("file_name", "line_text")
+def _records(lines: DataFrame, schema: StructType) -> DataFrame:
+    names, expected = split_fields(F.col("line_text")), F.lit(schema.names)
+    reordered = (names != expected) & (F.sort_array(names) == F.sort_array(expected))
+    complaint = F.concat(F.lit("The columns are in another order in "), "file_name")
+    is_record = F.when(F.col("is_header"), F.assert_true(~reordered, complaint).isNotNull())
+    return lines.filter(is_record.otherwise(F.col("line_text") != "")).select(
+        "file_name", "line_text"
+    )
 
 
 def parse_lines(
@@ -93,7 +79,7 @@ def parse_lines(
         text = F.get("_fields", place)
         is_missing = text.isin(*missing)
         values.append(F.when(~is_missing, text.try_cast(column.dataType)).alias(column.name))
-        in_range.append(F.isnotnull(column.name) | is_missing)
+        in_range.append(named(column.name).isNotNull() | is_missing)
     return (
         with_computed(lines, "_fields", F.when(well_formed, split_fields(line)))
         .select(*lines.columns, "_fields", *values)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tablelens.sources.landing import GLOB_MARKS
+
 FILES_PER_BATCH = 10_000
 
 
@@ -17,8 +23,20 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamR
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def refusing_patterns(stream: DataFrame) -> DataFrame:
+    """A file stream that fails on a file whose name looks like a pattern.
+
+    Given such a name, Spark reads the other files of the batch twice.
+    """
+    name = F.col("_metadata.file_name")
+    marks = "|".join(re.escape(quote(mark, safe="*")) for mark in GLOB_MARKS)
+    complaint = F.concat(F.lit(f"A streamed file's name may hold none of {GLOB_MARKS}: "), name)
+    return stream.filter(F.assert_true(~name.rlike(marks), complaint).isNull())
+
+
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``."""
-    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(folder)
+    reader = file_stream_reader(spark, files_per_batch).schema(schema)
+    return refusing_patterns(reader.parquet(folder))

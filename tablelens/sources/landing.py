@@ -13,10 +13,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.filesystem import arrow_filesystem
+from tablelens.filesystem import arrow_filesystem, exists
 from tablelens.plans.staging import compute
 
 LINES_PER_PART = 250_000
@@ -24,6 +24,8 @@ LINES_PER_PART = 250_000
 # The characters that make Spark take a path for a pattern.
 GLOB_MARKS = "{}[]*?\\"
 
+# Marks a folder as one in which a part prefix is not part of a file's name.
+_LANDED_MARKER = "_LANDED"
 _PART_PREFIX = r"\Apart-[0-9]+~"
 # File systems allow 255 bytes, so a longer name leaves no room for the prefix and is not cut up.
 _LONGEST_PREFIXED_NAME = 230
@@ -48,14 +50,22 @@ def land_csv_files(
         F.concat(F.lit("part-"), part, F.lit("~"), escaped)
     )
     renamed = lines.filter("line_no <> 1").withColumn("file_name", landed_name)
+    storage, target = arrow_filesystem(lines.sparkSession, folder)
+    storage.create_dir(target)
+    storage.open_output_stream(f"{target}/{_LANDED_MARKER}").close()
     write_text_files(renamed, folder, header=",".join(columns) + "\n")
 
 
-def delivered_name(uri_name: Column) -> Column:
+def is_landed(spark: SparkSession, folder: str) -> bool:
+    """Whether ``land_csv_files`` has written to ``folder``."""
+    return exists(spark, f"{folder}/{_LANDED_MARKER}")
+
+
+def delivered_name(uri_name: Column, landed: bool) -> Column:
     """The name that a file was delivered under, given the ``_metadata.file_name`` of a scan."""
     name = _percent_decoded(uri_name)
     original = _percent_decoded(F.regexp_replace(name, _PART_PREFIX, ""))
-    return F.when(uri_name.rlike(_PART_PREFIX), original).otherwise(name)
+    return F.when(uri_name.rlike(_PART_PREFIX), original).otherwise(name) if landed else name
 
 
 def _percent_decoded(text: Column) -> Column:
