@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablelens.operators.order_value import aov_by_group, robust_aov_report, spend_by_member
 from tablelens.operators.ordering import top_orders
 from tablelens.operators.outliers import INFLATION_FACTOR, box_stats, outlier_attribution
-from tablelens.operators.profile import table_info
+from tablelens.operators.profile import describe_populations, table_info
 from tablelens.operators.relational import (
     ALL,
     CLEANED,
@@ -22,6 +22,7 @@ from tablelens.operators.relational import (
     nan_to_null,
     with_populations,
 )
+from tablelens.plans.staging import discarding_staged
 from tablelens.sources.csv_files import csv_scan, parse_once, rejected_lines, valid_rows
 from tablelens.sources.tables import SCHEMAS
 from tablelens.sources.versions import VersionedFolder
@@ -29,6 +30,7 @@ from tablelens.sources.versions import VersionedFolder
 AMOUNT = "order_amount"
 
 
+@discarding_staged()
 def load_orders(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Load order CSV files into ``orders``, set ``rejected_lines`` aside, and return the orders."""
     parsed = parse_once(csv_scan(spark, input_folder, SCHEMAS["shop_orders"]))
@@ -45,6 +47,7 @@ def clean_orders(orders: DataFrame, output_folder: str, exclusions: Exclusions)
     return output.publish(cleaned_orders=cleaned)["cleaned_orders"]
 
 
+@discarding_staged()
 def analyse_order_value(
     spark: SparkSession,
     input_folder: str,
@@ -55,14 +58,16 @@ def analyse_order_value(
     """Find out from order CSV files what inflates the average order value, and report a fair one.
 
     Stores ``rejected_lines``, ``column_profile``, ``duplicate_rows``, ``shop_means``, the
-    ``box_figures`` before and after cleaning, ``shop_box_figures``, the ``largest_orders`` and
-    ``buyer_spend`` of the suspect shops, ``cleaned_orders`` and the ``report``, which it returns.
+    ``numeric_profile`` and ``box_figures`` before and after cleaning, ``shop_box_figures``, the
+    ``largest_orders`` and ``buyer_spend`` of the suspect shops, ``cleaned_orders`` and the
+    ``report``, which it returns.
     """
     parsed = parse_once(csv_scan(spark, input_folder, SCHEMAS["shop_orders"]))
     orders = valid_rows(parsed).drop("file_name")
     in_suspect_shop = F.col("shop_id").isin(*suspect_shops)
     stored = VersionedFolder(spark, output_folder).publish(
         report=lambda: _order_value_report(orders, exclusions),
+        numeric_profile=lambda: describe_populations(orders, exclusions).coalesce(1),
         box_figures=lambda: box_stats(with_populations(orders, exclusions), AMOUNT, ["population"]),
         shop_box_figures=lambda: box_stats(orders, AMOUNT, ["shop_id"]),
         rejected_lines=rejected_lines(parsed),
@@ -92,6 +97,7 @@ def _order_value_report(orders: DataFrame, exclusions: Exclusions) -> DataFrame:
     )
 
 
+@discarding_staged()
 def auto_clean_orders(
     orders: DataFrame, output_folder: str, factor: float = INFLATION_FACTOR
 ) -> DataFrame:

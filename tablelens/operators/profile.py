@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablelens.operators.distribution import bucketed_summary
-from tablelens.operators.relational import nan_to_null, project, with_empty_groups
+from tablelens.functions.names import named
+from tablelens.operators.relational import ALL, CLEANED, Exclusions, flag_excluded, nan_to_null
+from tablelens.operators.summaries import summarize
+
+_DESCRIPTION = {
+    "population": pa.string(),
+    "column_name": pa.string(),
+    "n_values": pa.int64(),
+    **{f"{name}_value": pa.float64() for name in "mean std min q1 median q3 max".split()},
+}
 
 
 def numeric_columns(df: DataFrame, but: Sequence[str] = ()) -> list[str]:
@@ -25,7 +35,7 @@ def table_info(df: DataFrame) -> DataFrame:
             F.lit(place).alias("column_no"),
             F.lit(data_type).alias("data_type"),
             F.expr("count(*) AS n_rows"),
-            F.count(name).alias("n_present"),
+            F.count(named(name)).alias("n_present"),
         )
         for place, (name, data_type) in enumerate(df.dtypes, start=1)
     ]
@@ -35,35 +45,31 @@ def table_info(df: DataFrame) -> DataFrame:
 def count_distinct(df: DataFrame, *columns: str) -> DataFrame:
     """The exact number of different values in the given columns, or in all; missing ones aside."""
     names = list(columns or df.columns)
-    counts = nan_to_null(df).agg(*(F.count_distinct(name).alias(name) for name in names))
-    return counts.unpivot([], names, "column_name", "n_distinct")
+    counts = nan_to_null(df).agg(*(F.count_distinct(named(name)).alias(name) for name in names))
+    return counts.unpivot([], list(map(named, names)), "column_name", "n_distinct")
 
 
-def describe_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def describe_table(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
 
-    One row per column, or per group of ``by`` and column that has a value there. Each column skips
-    its own missing values.
+    One row per column. Each column skips its own missing values.
     """
-    names = numeric_columns(df, but=by)
-    numbers = df.select(*by, *(F.col(name).cast("double") for name in names))
-    values = numbers.unpivot(list(by), names, "column_name", "value")
-    described = project(
-        bucketed_summary(values, "value", [*by, "column_name"]),
-        *by,
-        "column_name",
-        "n_values",
-        mean_value="mean",
-        std_value="std",
-        min_value="min",
-        q1_value="q1",
-        median_value="q2",
-        q3_value="q3",
-        max_value="max",
-    )
-    return described if by else with_empty_groups(described, ["n_values"], column_name=names)
+    return _described(df, {ALL: F.lit(True)}).drop("population")
+
+
+def describe_populations(df: DataFrame, exclusions: Exclusions) -> DataFrame:
+    """``describe_table`` for each ``population``: all rows, and those cleaned of ``exclusions``."""
+    populations = {ALL: F.lit(True), CLEANED: ~F.col("is_excluded")}
+    return _described(flag_excluded(df, exclusions), populations)
 
 
 def describe_column(df: DataFrame, value: str) -> DataFrame:
     """``describe_table`` for one column."""
-    return describe_table(df.select(value))
+    return describe_table(df.select(named(value)))
+
+
+def _described(df: DataFrame, populations: Mapping[str, Column]) -> DataFrame:
+    labels = list(product(populations, numeric_columns(df)))
+    summaries = summarize(df, [F.when(populations[rows], named(name)) for rows, name in labels])
+    records = [(*label, *summary) for label, summary in zip(labels, summaries)]
+    return df.sparkSession.createDataFrame(pa.table(pa.array(records, pa.struct(_DESCRIPTION))))

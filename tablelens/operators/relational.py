@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tablelens.functions.names import named
 from tablelens.functions.values import as_column
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.limits import shuffle_partitions, task_rows
@@ -30,8 +31,13 @@ def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only spelling of a missing value in every floating-point column."""
-    floating = [f for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return df.withColumns({f.name: F.nanvl(f.name, F.lit(None).cast(f.dataType)) for f in floating})
+    return df.withColumns(
+        {
+            field.name: F.nanvl(named(field.name), F.lit(None).cast(field.dataType))
+            for field in df.schema
+            if isinstance(field.dataType, (DoubleType, FloatType))
+        }
+    )
 
 
 def flag_excluded(df: DataFrame, exclusions: Exclusions) -> DataFrame:
@@ -40,17 +46,24 @@ def flag_excluded(df: DataFrame, exclusions: Exclusions) -> DataFrame:
     for column, ids in exclusions.items():
         if isinstance(ids, DataFrame):
             marker = f"_excluded_{column}"
-            marked_ids = ids.select(column).distinct().withColumn(marker, F.lit(True))
-            flagged, matched = join_lookup(flagged, marked_ids, column, "left"), F.col(marker)
+            marked_ids = ids.select(named(column)).distinct().withColumn(marker, F.lit(True))
+            flagged, matched = join_lookup(flagged, marked_ids, column, "left"), named(marker)
         else:
-            matched = F.col(column).isin(*ids)
+            matched = named(column).isin(*ids)
         excluded = excluded | F.coalesce(matched, F.lit(False))
-    return flagged.select(*df.columns, excluded.alias("is_excluded"))
+    return flagged.select(*map(named, df.columns), excluded.alias("is_excluded"))
 
 
 def exclude_keys(df: DataFrame, exclusions: Exclusions) -> DataFrame:
     """Drop the rows that hold an excluded id. Unlike with ``!=``, rows with a null id stay."""
-    return flag_excluded(df, exclusions).filter("NOT is_excluded").drop("is_excluded")
+    kept = df
+    for column, ids in exclusions.items():
+        key = named(column)
+        if isinstance(ids, DataFrame):
+            kept = join_lookup(kept, ids.select(key).distinct(), column, "left_anti", df)
+        else:
+            kept = kept.filter(key.isNull() | ~key.isin([one for one in ids if one is not None]))
+    return kept.select(*map(named, df.columns))
 
 
 def with_populations(
@@ -63,7 +76,7 @@ def with_populations(
     part = F.when(F.col("is_excluded"), REMOVED).otherwise(CLEANED)
     return (
         flag_excluded(df, exclusions)
-        .select(*df.columns, F.explode(F.array(F.lit(ALL), part)).alias("population"))
+        .select(*map(named, df.columns), F.explode(F.array(F.lit(ALL), part)).alias("population"))
         .filter(F.col("population").isin(*populations))
     )
 
@@ -87,12 +100,12 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     step = task_rows(df.sparkSession)
     return (
         nan_to_null(df)
-        .groupBy(*df.columns)
+        .groupBy(*map(named, df.columns))
         .agg(F.expr("count(*) - 1 AS _surplus"))
         .filter("_surplus > 0")
         .withColumn("_done", F.expr(f"explode(sequence(0, _surplus - 1, {step}))"))
         # The slices are tiny until they are expanded; a fixed count keeps them from being merged.
-        .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_done")
+        .repartition(shuffle_partitions(df.sparkSession), *map(named, df.columns), "_done")
         .withColumn("_copy", F.expr(f"explode(sequence(1, least({step}, _surplus - _done)))"))
-        .select(*df.columns)
+        .select(*map(named, df.columns))
     )

@@ -45,13 +45,7 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight summary figures of every numeric order column, with and without the known culprits."""
-    orders = _both_populations(spark, data_dir)
-    return relational.with_empty_groups(
-        profile.describe_table(orders, by=["population"]),
-        ["n_values"],
-        population=[relational.ALL, relational.CLEANED],
-        column_name=profile.numeric_columns(orders),
-    )
+    return profile.describe_populations(_orders(spark, data_dir), KNOWN_CULPRITS)
 
 
 def describe_column(spark: SparkSession, data_dir: str) -> DataFrame:

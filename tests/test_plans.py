@@ -49,6 +49,20 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one_in_even_tasks(unaided, how)
     assert largest_share(salted) < largest_share(plain) / 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("lookup_type", ["int", "decimal(9, 1)", "string"])
+def test_keys_of_different_types_join_as_in_a_plain_join(unaided, how, lookup_type):
+    rows = unaided.range(900, numPartitions=4).selectExpr("id", "if(id % 2 = 0, 607, id) AS key")
+    lookup = unaided.range(1, 900, 3, 1).selectExpr(f"CAST(id AS {lookup_type}) AS key", "1 AS _salt")
+    assert_rows(join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how).collect())
+
+
+def test_a_hot_key_that_starts_in_one_partition_is_spread(unaided):
+    rows = unaided.range(9_000, numPartitions=3).selectExpr("id", "if(id < 3000, 6, id) AS key")
+    lookup = unaided.range(9_000).selectExpr("int(id) AS key")
+    assert largest_share(join_lookup(rows, lookup, "key")) < 0.15
+
+
 def test_running_totals_of_one_large_group_are_spread_over_tasks(unaided):
     table = staging.stage(unaided.range(10_000).selectExpr("'hot' AS key", "id"))
     totals = running_totals(table, ["key"], "id", rows=F.lit(1))
@@ -67,6 +81,7 @@ def test_the_copies_of_one_row_are_written_out_by_many_tasks(crowded):
     [
         ("filter_rows", "EqualTo(shop_id,78)"),
         ("spend_by_member", "EqualTo(shop_id,42)"),
+        ("mean_value", "PushedFilters: [Or(IsNull(user_id),Not(EqualTo(user_id,607)))"),
         ("top_orders", "In(shop_id, [42,78])"),
         ("last_success", "EqualTo(status,SUCCESS)"),
         ("aov_by_group", "ReadSchema: struct<shop_id:bigint,order_amount:double>"),

@@ -6,7 +6,7 @@ from math import nan
 
 from pyspark.sql import functions as F
 
-from tablelens.operators import ordering, relational, sales
+from tablelens.operators import ordering, profile, relational, sales
 from tests.support import assert_rows, column, frame
 
 
@@ -18,6 +18,21 @@ def test_exclusion_keeps_null_ids_whether_ids_come_as_a_list_or_a_table(either):
     assert relational.exclude_keys(orders, {"shop": []}).count() == 4
 
 
+def test_a_hot_id_is_excluded_by_a_table_of_a_narrower_type(crowded):
+    orders = crowded.range(400).selectExpr("id", "if(id % 2 = 0, 607, id) AS user")
+    kept = relational.exclude_keys(orders, {"user": frame(crowded, "user int", [(607,), (1,)])})
+    assert column(kept, "user") == list(range(3, 400, 2))
+
+
+def test_column_names_may_hold_dots_and_backticks(spark):
+    table = frame(spark, "`unit.price` double, `a``b` int", [(nan, 1), (None, 1), (2.0, 7)])
+    assert_rows(relational.duplicate_rows(table), [(None, 1)])
+    assert relational.exclude_keys(table, {"a`b": [7], "unit.price": [3.0]}).count() == 2
+    assert column(profile.table_info(table), "n_present") == [1, 3]
+    assert_rows(profile.count_distinct(table), [("unit.price", 1), ("a`b", 2)])
+    assert column(profile.describe_table(table), "max_value") == [2.0, 7.0]
+
+
 def test_surplus_copies_match_pandas(either):
     records = [(1, nan), (1, None), (None, 2.0), (None, 2.0), (3, 0.5)] + [(4, 4.0)] * 101
     table = frame(either, "id int, amount double", records)

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablelens.operators import order_value, outliers, profile
+from tablelens.operators import order_value, outliers, profile, summaries
 from tablelens.operators.distribution import Distribution
 from tablelens.operators.trimming import iterative_outlier_trim
 from tablelens.plans.in_task import trim_histograms
@@ -60,7 +60,7 @@ def test_decimal_amounts_are_accepted(spark):
     assert_rows(order_value.median_value(prices, "price"), [(2, 0.015)])
 
 
-@pytest.mark.parametrize("size", [1, 2, 1001, 1002])
+@pytest.mark.parametrize("size", [1, 2, 1001, 1002, 4000, 30_003])
 def test_describe_matches_pandas_on_awkwardly_spread_columns(spark, size):
     dice = np.random.default_rng(size)
     table = pd.DataFrame(
@@ -83,6 +83,14 @@ def test_describe_matches_pandas_on_awkwardly_spread_columns(spark, size):
         assert found[4:] == pytest.approx(wanted[4:], rel=1e-15, abs=0)
 
 
+def test_describing_a_million_large_ids_stages_under_two_percent_of_them(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(summaries, "discard", lambda table: sizes.append(table.n_rows))
+    described = profile.describe_table(spark.range(10**12, 10**12 + 10**6)).first()
+    assert [figure - 10**12 for figure in described[4:]] == [0, 249_999.75, 499_999.5, 749_999.25, 999_999]
+    assert 0 < sum(sizes) < 20_000
+
+
 def test_quantiles_are_exact_when_one_group_holds_most_values(either):
     dice = np.random.default_rng(0)
     groups = {size: dice.normal(size=size).round(2) for size in (1, 2, 3, 4, 19, 900)}
