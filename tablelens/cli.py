@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,9 @@ from tablelens.queries.index import REPORTS
 from tablelens.session import build_session
 from tablelens.sources.catalog import ScriptTables, table_scan
 from tablelens.sources.csv_files import csv_stream
+from tablelens.sources.csv_lines import check_readable
 from tablelens.sources.file_streams import parquet_stream
-from tablelens.sources.listing import file_listing, folder_stream
+from tablelens.sources.listing import file_listing, folder_stream, note_new_entries
 from tablelens.sources.tables import SCHEMAS, check_columns
 from tablelens.streaming.base import StreamJob
 from tablelens.streaming.files import FileArrivals, ReadinessOnArrival
@@ -100,18 +102,22 @@ def _listings(spark: SparkSession, args: Namespace) -> DataFrame:
     return _read(spark, args.listings, "folder_listings")
 
 
-def _incoming(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+def _follow_table(job: StreamJob, args: Namespace, table: str) -> DataFrame:
     if table == "folder_listings" and args.watch:
-        return folder_stream(spark, args.input)
-    return parquet_stream(spark, args.input, SCHEMAS[table])
+        watched = job.spark, args.input, f"{args.state}/listings"
+        return _follow(job, folder_stream(*watched), args, partial(note_new_entries, *watched))
+    return _follow(job, parquet_stream(job.spark, args.input, SCHEMAS[table]), args)
 
 
-def _incoming_csv(spark: SparkSession, args: Namespace) -> DataFrame:
-    return csv_stream(spark, args.input, SCHEMAS["shop_orders"])
+def _follow_csv(job: StreamJob, args: Namespace) -> DataFrame:
+    stream = csv_stream(job.spark, args.input, SCHEMAS["shop_orders"])
+    return _follow(job, stream, args, partial(check_readable, job.spark, args.input))
 
 
-def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame:
-    job.start(stream, args.every).awaitTermination()
+def _follow(
+    job: StreamJob, stream: DataFrame, args: Namespace, chore: Callable[[], None] = lambda: None
+) -> DataFrame:
+    job.follow(stream, args.every, chore)
     return job.read()
 
 
@@ -205,42 +211,42 @@ def _refresh_cycle(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("stream-orders", "--input", "--state", "--every")
 def _stream_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load order CSV files as they land, keeping each order row once."""
-    return _follow(OrderIngest(spark, args.state), _incoming_csv(spark, args), args)
+    return _follow_csv(OrderIngest(spark, args.state), args)
 
 
 @_command("stream-alerts", "--input", "--orders", "--state", "--every")
 def _stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flag orders in landing CSV files that are out of line for their shop."""
     job = OutlierAlerts(_read(spark, args.orders, "shop_orders"), args.state)
-    return _follow(job, _incoming_csv(spark, args), args)
+    return _follow_csv(job, args)
 
 
 @_command("stream-order-value", "--input", "--state", *_EXCLUSIONS, "--origin", "--every")
 def _stream_order_value(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep each shop's order value per 30-day period current."""
     job = ShopOrderValue(spark, args.state, _exclusions(args), args.origin)
-    return _follow(job, _incoming(spark, args, "shop_orders"), args)
+    return _follow_table(job, args, "shop_orders")
 
 
 @_command("stream-arrivals", "--input", "--watch", "--state", "--every")
 def _stream_arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report each file in a stream of listings once."""
     job = FileArrivals(spark, args.state)
-    return _follow(job, _incoming(spark, args, "folder_listings"), args)
+    return _follow_table(job, args, "folder_listings")
 
 
 @_command("stream-readiness", "--input", "--watch", "--state", *_SCRIPT_TABLES, "--every")
 def _stream_readiness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the readiness of pending scripts current as files arrive."""
     job = ReadinessOnArrival(*_tables(args).read(spark), args.state)
-    return _follow(job, _incoming(spark, args, "folder_listings"), args)
+    return _follow_table(job, args, "folder_listings")
 
 
 @_command("stream-results", "--input", "--state", "--metadata-table", "--every")
 def _stream_results(spark: SparkSession, args: Namespace) -> DataFrame:
     """Log run reports as they come and keep every script's latest status."""
     job = RunRecorder(table_scan(spark, args.metadata_table), args.state)
-    return _follow(job, _incoming(spark, args, "run_reports"), args)
+    return _follow_table(job, args, "run_reports")
 
 
 @_command("stream-releases", "--input", *_LISTINGS, "--state", *_SCRIPT_TABLES, "--every")
@@ -248,4 +254,4 @@ def _stream_releases(spark: SparkSession, args: Namespace) -> DataFrame:
     """Release each waiting script when its last parent reports success."""
     files = newest_listing(_listings(spark, args))
     job = ScriptRelease(*_tables(args).read(spark), files, args.state)
-    return _follow(job, _incoming(spark, args, "run_reports"), args)
+    return _follow_table(job, args, "run_reports")

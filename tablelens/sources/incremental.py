@@ -6,18 +6,21 @@ import secrets
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelens import filesystem
-from tablelens.plans.staging import stage
-from tablelens.sources.versions import VersionedFolder
+from tablelens.plans.limits import task_rows
+from tablelens.plans.staging import discarding_staged, materialize, stage
+from tablelens.sources.versions import Version, VersionedFolder
 
 # Hadoop's committer publishes every finished task that it finds under this id, even those that a
 # killed job left behind. An id per append keeps their rows from turning up twice.
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
+_PART = "part"
+
 
 def fresh_attempt_id() -> str:
     """A value for ``ATTEMPT_SETTING`` that no earlier write has used."""
@@ -40,14 +43,32 @@ def rows_not_stored(
         time, time_type = F.col(time_key), batch.schema[time_key].dataType
         first, last = (F.lit(staged.metrics[end]).cast(time_type) for end in span)
         stored = stored.filter(time.between(first, last) | time.isNull())
+    return _without_keys_of(staged.rows, stored, keys)
+
+
+def _without_keys_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     stored_keys = stored.select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
     same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-    repeated = stored_keys.join(staged.rows, same_key, "left_semi")
-    return staged.rows.join(repeated, same_key, "left_anti")
+    repeated = stored_keys.join(batch, same_key, "left_semi")
+    return batch.join(repeated, same_key, "left_anti")
+
+
+def by_day(time_key: str) -> Column:
+    """A partition per calendar day, and one for rows without a time."""
+    return F.col(time_key).cast("date")
+
+
+def by_hash(keys: Sequence[str], n_parts: int) -> Column:
+    """``n_parts`` partitions of about equal size."""
+    return F.pmod(F.xxhash64(*keys), n_parts)
 
 
 class AppendOnlyTable:
-    """A plain Parquet table that holds each key once. It expects one writer at a time."""
+    """A plain Parquet table that holds each key once. It expects one writer at a time.
+
+    ``partition`` is a date or an integer that follows from the keys. Rows are stored in a subfolder
+    for each of its values, and a batch is only compared with the subfolders that it belongs in.
+    """
 
     def __init__(
         self,
@@ -55,26 +76,33 @@ class AppendOnlyTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        time_key: str | None = None,
+        partition: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = _as_stored(schema)
         self.keys = keys
-        self.time_key = time_key
+        self.partition = partition
 
-    def read(self) -> DataFrame:
-        """The rows stored at this moment."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows stored at this moment, or at least those in the partitions of the rows ``near``."""
         if not filesystem.exists(self.spark, self.path):
             return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        if near is not None and self.partition is not None:
+            return _read_parts(self.path, self.schema, near.select(_part_name(self.partition)))
+        return self.spark.read.schema(self.schema).parquet(self.path).drop(_PART)
 
     def append_new(self, batch: DataFrame) -> None:
         """Append the rows of ``batch``, which has each key once, whose keys are not stored yet."""
-        batch = batch.to(self.schema)
-        if filesystem.exists(self.spark, self.path):
-            batch = rows_not_stored(batch, self.read(), self.keys, self.time_key)
-        batch.write.option(ATTEMPT_SETTING, fresh_attempt_id()).parquet(self.path, mode="append")
+        batch, parts = batch.to(self.schema), []
+        with discarding_staged():
+            if filesystem.exists(self.spark, self.path):
+                batch = materialize(batch)
+                batch = _without_keys_of(batch, self.read(near=batch), self.keys)
+            if self.partition is not None:
+                batch, parts = _with_parts(batch, self.partition), [_PART]
+            writer = batch.write.option(ATTEMPT_SETTING, fresh_attempt_id())
+            writer.parquet(self.path, mode="append", partitionBy=parts)
 
 
 class UpsertTable:
@@ -82,7 +110,8 @@ class UpsertTable:
 
     Parquet cannot be updated in place, so a batch stores only the rows that it changed and readers
     take the newest row of each key. Every ``fold_every``-th version holds the whole table, which
-    bounds the work of reading.
+    bounds the work of reading. It is cut by key hash into task-sized parts, so that looking up a few
+    keys reads only a few of them.
     """
 
     def __init__(
@@ -100,11 +129,11 @@ class UpsertTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or ``only`` of the keys in that table."""
-        layers = self._layers()
-        if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            layers = [layer.join(wanted, list(self.keys), "left_semi") for layer in layers]
-        return self._newest_rows(layers)
+        if only is None:
+            return self._newest_rows(self._layers())
+        wanted = only.to(StructType([self.schema[key] for key in self.keys])).distinct()
+        layers = self._layers(wanted)
+        return self._newest_rows([rows.join(wanted, list(self.keys), "left_semi") for rows in layers])
 
     def initialize(self, rows: Callable[[], DataFrame]) -> None:
         """Store the rows that the table starts with, unless it exists already."""
@@ -118,21 +147,32 @@ class UpsertTable:
         latest = self.versions.latest()
         if latest is not None and latest.number >= number:
             return False
-        rows = changes().to(self.schema)
-        if number % self.fold_every == 0:
-            rows = self._newest_rows([rows, *self._layers()])
-        with self.versions.new_version(number) as version:
-            version.write(rows=rows)
+        with discarding_staged(), self.versions.new_version(number) as version:
+            rows = changes().to(self.schema)
+            if number % self.fold_every:
+                version.write(rows=rows)
+            else:
+                whole = stage(self._newest_rows([rows, *self._layers()]))
+                n_parts = whole.n_rows // task_rows(version.spark) + 1
+                parted = _with_parts(whole.rows, by_hash(self.keys, n_parts))
+                parted.write.parquet(f"{version.path}/parts-{n_parts}", partitionBy=_PART)
         return True
 
-    def _layers(self) -> list[DataFrame]:
+    def _layers(self, wanted: DataFrame | None = None) -> list[DataFrame]:
         layers = []
         for version in self.versions.newest_first():
-            layers.append(version.spark.read.schema(self.schema).parquet(f"{version.path}/rows"))
             if version.number % self.fold_every == 0:
-                break
+                return [*layers, self._whole_table(version, wanted)]
+            layers.append(version.spark.read.schema(self.schema).parquet(f"{version.path}/rows"))
         return layers
 
+    def _whole_table(self, version: Version, wanted: DataFrame | None) -> DataFrame:
+        (name,) = filesystem.child_names(version.spark, version.path, matching="{rows,parts-*}")
+        path, n_parts = f"{version.path}/{name}", int(name.partition("-")[2] or 1)
+        if wanted is None or n_parts == 1:
+            return version.spark.read.schema(self.schema).parquet(path).drop(_PART)
+        return _read_parts(path, self.schema, wanted.select(_part_name(by_hash(self.keys, n_parts))))
+
     def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) <= 1:
             return layers[0] if layers else _no_rows(self.versions.spark, self.schema)
@@ -143,6 +183,25 @@ class UpsertTable:
         return newest.select(*self.keys, "_values.*").select(*self.schema.names)
 
 
+def _part_name(partition: Column) -> Column:
+    return F.coalesce(partition.cast("string"), F.lit("none"))
+
+
+def _with_parts(rows: DataFrame, partition: Column) -> DataFrame:
+    """Gather the rows of each part, so that it gets few files, but split a part that is large."""
+    return rows.withColumn(_PART, _part_name(partition)).hint("rebalance", _PART)
+
+
+def _read_parts(path: str, schema: StructType, names: DataFrame) -> DataFrame:
+    """The stored rows of the parts that ``names`` holds. No other part is even listed."""
+    spark = names.sparkSession
+    wanted = {f"{_PART}={name}" for (name,) in names.distinct().collect()}
+    present = sorted(wanted.intersection(filesystem.child_names(spark, path)))
+    if not present:
+        return _no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*(f"{path}/{name}" for name in present))
+
+
 def _as_stored(schema: StructType | str) -> StructType:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 

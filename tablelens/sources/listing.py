@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.filesystem import arrow_filesystem
-from tablelens.plans.staging import materialize
-from tablelens.sources.file_streams import FILES_PER_BATCH, file_stream_reader
+from tablelens.plans.staging import discarding_staged, materialize
+from tablelens.sources.file_streams import parquet_stream
+from tablelens.sources.incremental import AppendOnlyTable
+from tablelens.sources.tables import SCHEMAS
 
 _ENTRY_COLUMNS = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
 _ENTRY_SCHEMA = pa.schema(
     {"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
 _BATCH_ROWS = 10_000
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,21 +46,18 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(entries.select("file_name", listed_at, "size_bytes", "modified_at"))
 
 
-def folder_stream(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Watch ``folder`` itself, as a stream of listing rows for the files that land in it.
+def note_new_entries(spark: SparkSession, folder: str, listings_path: str) -> None:
+    """List ``folder`` now, and append the entries that the table at ``listings_path`` lacks."""
+    seen = AppendOnlyTable(spark, listings_path, SCHEMAS["folder_listings"], ["file_name"])
+    with discarding_staged():
+        seen.append_new(file_listing(spark, folder))
 
-    No file is opened. This is a Spark file source, so it misses the entries that those hide; where
-    they matter, stream stored results of ``file_listing``. Times are in the session's zone.
+
+def folder_stream(spark: SparkSession, folder: str, listings_path: str) -> DataFrame:
+    """The entries of ``folder``, hidden and empty ones included, as a stream of listing rows.
+
+    They pass through a table at ``listings_path``. The folder is listed now, and a stream that keeps
+    running sees more whenever ``note_new_entries`` is called.
     """
-    return (
-        file_stream_reader(spark, files_per_batch)
-        .load(folder, "binaryFile", _BINARY_FILE_COLUMNS)
-        .selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            "CAST(current_timestamp() AS timestamp_ntz) AS listed_at",
-            "length AS size_bytes",
-            "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        )
-    )
+    note_new_entries(spark, folder, listings_path)
+    return parquet_stream(spark, listings_path, SCHEMAS["folder_listings"])

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens import filesystem
+from tablelens.functions.names import named
 from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.staging import write_table
 
 _COMMIT_MARKER = "_COMMITTED"
+_INPUTS_MARKER = "_INPUTS-"
 _VERSION_NAME = re.compile(r"v([0-9]{10})-[0-9a-f]+")
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of the rows of ``tables`` that does not depend on their order or partitioning."""
+    sums = []
+    for place, table in enumerate(tables):
+        values = [named(name) for name in sorted(table.columns)]
+        # The hash skips nulls, so it is also told where they are.
+        row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20, 0)")
+        sums.append(table.agg(F.lit(place), F.count("*"), F.sum(row_hash)))
+    figures = sorted(map(tuple, reduce(DataFrame.union, sums).collect()))
+    return hashlib.sha256(repr(figures).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Version:
     """One set of named Parquet tables that belong together."""
@@ -30,6 +47,10 @@ class Version:
         """One table of this version."""
         return self.spark.read.parquet(f"{self.path}/{name}")
 
+    def is_made_from(self, inputs: str) -> bool:
+        """Whether this version was opened with that ``fingerprint`` of its inputs."""
+        return filesystem.exists(self.spark, f"{self.path}/{_INPUTS_MARKER}{inputs}")
+
     def write(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Write tables side by side and return the stored rows under the same names.
 
@@ -73,13 +94,15 @@ class VersionedFolder:
         return latest.read(name)
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[Version]:
+    def new_version(self, number: int | None = None, inputs: str = "") -> Iterator[Version]:
         """Open the next version for writing; it is committed if the block ends without error."""
         if number is None:
             latest = self.latest()
             number = 0 if latest is None else latest.number + 1
         version = Version(self.spark, number, f"{self.root}/v{number:010d}-{uuid.uuid4().hex[:8]}")
         yield version
+        if inputs:
+            filesystem.touch(self.spark, f"{version.path}/{_INPUTS_MARKER}{inputs}")
         filesystem.touch(self.spark, f"{version.path}/{_COMMIT_MARKER}")
 
     def publish(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:

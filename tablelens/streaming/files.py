@@ -12,7 +12,7 @@ from tablelens.functions.lists import split_names
 from tablelens.operators.readiness import script_deps_met
 from tablelens.operators.scripts import needed_files, pending_scripts
 from tablelens.plans.joins import join_lookup
-from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
+from tablelens.sources.incremental import AppendOnlyTable, UpsertTable, by_hash
 from tablelens.sources.versions import VersionedFolder
 from tablelens.streaming.base import StreamJob, for_each_batch
 
@@ -39,15 +39,22 @@ class ReadinessOnArrival(StreamJob):
     """Keeps the readiness of the pending scripts current as a stream of listings brings files.
 
     Catalog and history are taken as they are at the first start. A batch adds its unseen names to
-    the ledger and counts them off for just the scripts that need them.
+    the ledger and counts them off for just the scripts that need them. The ledger is cut by hash
+    into ``ledger_parts``, also as at the first start, and a batch reads only the parts of its names.
     """
 
-    def __init__(self, metadata: DataFrame, history: DataFrame, state_folder: str) -> None:
+    def __init__(
+        self, metadata: DataFrame, history: DataFrame, state_folder: str, ledger_parts: int = 16
+    ) -> None:
         super().__init__(metadata.sparkSession, state_folder)
         self.pending = pending_scripts(metadata)
         self.history = history
         self.ledger = AppendOnlyTable(
-            self.spark, f"{state_folder}/ledger", "file_name string, batch_id bigint", ["file_name"]
+            self.spark,
+            f"{state_folder}/ledger",
+            "file_name string, batch_id bigint",
+            keys=["file_name"],
+            partition=by_hash(["file_name"], self._settled_parts(ledger_parts)),
         )
         self.readiness = UpsertTable(
             self.spark,
@@ -67,6 +74,11 @@ class ReadinessOnArrival(StreamJob):
         self.readiness.initialize(self._before_any_file)
         return for_each_batch(stream.select("file_name"), partial(self._refresh, needs))
 
+    def _settled_parts(self, wished: int) -> int:
+        layout = VersionedFolder(self.spark, f"{self.state_folder}/ledger_layout")
+        one_row = self.spark.range(wished, wished + 1, numPartitions=1)
+        return layout.publish_once("n_parts", lambda: one_row).first()[0]
+
     def _before_any_file(self) -> DataFrame:
         n_files = F.size(F.array_distinct(split_names("dependencies"))).alias("n_missing")
         parents = script_deps_met(self.pending, self.history)
@@ -76,7 +88,7 @@ class ReadinessOnArrival(StreamJob):
         self.ledger.append_new(names.distinct().withColumn("batch_id", F.lit(batch_id)))
 
         def counted_off() -> DataFrame:
-            arrived = self.ledger.read().filter(F.col("batch_id") == batch_id)
+            arrived = self.ledger.read(near=names).filter(F.col("batch_id") == batch_id)
             met = join_lookup(needs, arrived, "file_name", "left_semi")
             gains = met.groupBy("script_id").agg(F.expr("count(*) AS n_arrived"))
             touched = self.readiness.read(only=gains).join(gains, "script_id")

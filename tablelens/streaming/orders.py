@@ -16,7 +16,7 @@ from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.staging import compute
 from tablelens.sources.csv_files import parse_once, rejected_lines, valid_rows
-from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
+from tablelens.sources.incremental import AppendOnlyTable, UpsertTable, by_day
 from tablelens.sources.tables import SCHEMAS
 from tablelens.sources.versions import VersionedFolder
 from tablelens.streaming.base import StreamJob, for_each_batch
@@ -28,20 +28,21 @@ class OrderIngest(StreamJob):
     """Loads a ``csv_stream`` of orders into a table that holds each distinct order row once.
 
     Copies can come weeks apart. Checking each batch against the table itself finds them without
-    keeping a second copy of all orders as stream state, and makes a replayed batch harmless.
+    keeping a second copy of all orders as stream state, and makes a replayed batch harmless. The
+    table is stored by day of ``created_at``, and a batch reads only its own days.
     """
 
     def __init__(self, spark: SparkSession, state_folder: str) -> None:
         super().__init__(spark, state_folder)
         self.orders = AppendOnlyTable(
-            spark, f"{state_folder}/orders", _ORDER, _ORDER.names, time_key="created_at"
+            spark, f"{state_folder}/orders", _ORDER, _ORDER.names, by_day("created_at")
         )
         self.quarantine = AppendOnlyTable(
             spark,
             f"{state_folder}/rejected_lines",
             "batch_id bigint, file_name string, line_text string, n_lines bigint",
             keys=["batch_id", "file_name", "line_text"],
-            time_key="batch_id",
+            partition=F.col("batch_id"),
         )
 
     def read(self) -> DataFrame:

@@ -22,7 +22,7 @@ from tablelens.operators.scripts import as_parents
 from tablelens.plans.concurrency import concurrently
 from tablelens.plans.joins import join_lookup
 from tablelens.plans.staging import materialize
-from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
+from tablelens.sources.incremental import AppendOnlyTable, UpsertTable, by_day
 from tablelens.sources.versions import VersionedFolder
 from tablelens.streaming.base import StreamJob, for_each_batch
 
@@ -46,7 +46,7 @@ class RunRecorder(StreamJob):
             "run_id bigint, reported_at timestamp_ntz, script_id bigint, status string,"
             " execution_duration bigint, error_message string, batch_id bigint",
             keys=["run_id", "reported_at"],
-            time_key="reported_at",
+            partition=by_day("reported_at"),
         )
         self.catalog = UpsertTable(
             self.spark, f"{state_folder}/catalog", self.unreported.schema, keys=["script_id"]
@@ -68,10 +68,10 @@ class RunRecorder(StreamJob):
             lambda: self.quarantine.append_new(unusable_reports(statuses)),
             lambda: self.log.append_new(results),
         )
-        self.catalog.upsert(batch_id, partial(self._merged, batch_id))
+        self.catalog.upsert(batch_id, partial(self._merged, results, batch_id))
 
-    def _merged(self, batch_id: int) -> DataFrame:
-        logged = self.log.read().filter(F.col("batch_id") == batch_id)
+    def _merged(self, results: DataFrame, batch_id: int) -> DataFrame:
+        logged = self.log.read(near=results).filter(F.col("batch_id") == batch_id)
         news = logged.groupBy("script_id").agg(
             latest_result().alias("run"),
             F.expr("count(*) AS n_new"),
@@ -137,7 +137,9 @@ class ScriptRelease(StreamJob):
 
         def released() -> DataFrame:
             children = join_lookup(awaited, as_parents(reported), "parent_id", "left_semi")
-            return releases(awaited.join(children, "script_id", "left_semi"), self.successes.read())
+            waits = materialize(awaited.join(children, "script_id", "left_semi"))
+            parents = waits.selectExpr("parent_id AS script_id")
+            return releases(waits, self.successes.read(only=parents))
 
         self.successes.upsert(batch_id, earliest)
         self.releases.upsert(batch_id, released)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,16 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelens.operators.csv_quality import csv_load_audit
 from tablelens.sources import catalog, csv_files
-from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
+from tablelens.sources.csv_lines import UnreadableFiles
+from tablelens.sources.file_streams import parquet_stream
+from tablelens.sources.incremental import AppendOnlyTable, UpsertTable, by_day
 from tablelens.sources.landing import land_csv_files, write_text_files
 from tablelens.sources.listing import file_listing
 from tablelens.sources.tables import SCHEMAS, SchemaMismatch, check_columns
-from tablelens.sources.versions import VersionedFolder
+from tablelens.sources.versions import VersionedFolder, fingerprint
+from tablelens.streaming.orders import OrderIngest
 from tests.awkward_tables import HEADER, day, script
 from tests.support import Stop, arrow_table, assert_rows, column, frame, stop
 
@@ -38,6 +43,85 @@ def test_plain_files_keep_their_names_and_bad_lines_their_text(spark, tmp_path):
     assert_rows(csv_files.rejected_lines(parsed), [(name, line) for line in bad])
 
 
+def test_every_line_of_a_real_folder_is_accounted_for_in_batch_and_stream(spark, tmp_path):
+    files = {
+        "blank lines.csv": [HEADER, " ", "1,,,,", "\t", "", " \t ", "broken", HEADER],
+        "empty first.csv": ["", "2,,,,", "3,,,,"],
+        "no header.csv": ["4,,,,", "5,,,,"],
+        "part-1~d.csv": [HEADER, *(f"{n},,,," for n in range(100, 160)), " "],
+    }
+    (folder := tmp_path / "inbox").mkdir()
+    for name, texts in files.items():
+        (folder / name).write_text("\n".join(texts) + "\n")
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, start=1)]
+    audit = csv_load_audit(frame(spark, "order_csv_lines", lines), ORDER, "order_amount").collect()
+
+    in_blocks = spark.newSession()
+    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", "120")
+    in_blocks.conf.set("spark.sql.files.openCostInBytes", "0")
+    fates = F.expr("count_if(is_valid)"), F.expr("count_if(NOT is_valid)")
+    assert_rows(
+        csv_files.csv_scan(in_blocks, str(folder), ORDER).groupBy("file_name").agg(*fates),
+        [(file.file_name, file.n_valid, file.n_rejected) for file in audit],
+    )
+    job = OrderIngest(spark, str(tmp_path / "state"))
+    job.start(csv_files.csv_stream(spark, str(folder), ORDER)).awaitTermination()
+    assert column(job.read(), "order_id") == [1, 2, 3, 5, *range(100, 160)]
+    assert_rows(
+        job.quarantine.read().groupBy("file_name").sum("n_lines"),
+        [(file.file_name, file.n_rejected) for file in audit if file.n_rejected],
+    )
+
+
+@pytest.mark.parametrize("read", [csv_files.csv_scan, csv_files.csv_stream])
+def test_files_that_spark_would_skip_are_named(spark, tmp_path, read):
+    for name in ("a.csv", "_b.csv", ".c.CSV", "_SUCCESS", ".a.csv.tmp"):
+        (tmp_path / name).write_text(f"{HEADER}\n1,,,,\n")
+    with pytest.raises(UnreadableFiles, match=r": \.c\.CSV, _b\.csv$"):
+        read(spark, str(tmp_path), ORDER)
+
+
+def test_a_schema_refuses_a_file_with_its_columns_swapped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("order_id,user_id,shop_id,order_amount,created_at\n1,2,3,,\n")
+    with pytest.raises(PySparkException, match="another order in a.csv"):
+        csv_files.csv_scan(spark, str(tmp_path), ORDER).collect()
+
+
+def test_without_a_schema_headers_name_the_columns_and_all_values_type_them(either, tmp_path):
+    files = {
+        "a.csv": "id,unit.price,at,note,none\n1,2,2024-03-10 02:30:00,7,NA\n\n1,2\n",
+        "b.csv": '\ufeffnote,"id",unit.price,file_name\r\n"x,y",-2,1.5E3,own\r\nNULL,,N/A,\r\n',
+        "c.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    parsed = csv_files.csv_scan(either, str(tmp_path))
+    assert dict(csv_files.valid_rows(parsed).dtypes) == {
+        **{"id": "bigint", "unit.price": "double", "at": "timestamp_ntz"},
+        **dict.fromkeys(["file_name", "note", "none", "file_name_"], "string"),
+    }
+    assert_rows(
+        csv_files.valid_rows(parsed),
+        [
+            ("a.csv", 1, 2.0, datetime(2024, 3, 10, 2, 30), "7", None, None),
+            ("b.csv", -2, 1500.0, None, "x,y", None, "own"),
+            ("b.csv", *[None] * 6),
+        ],
+    )
+    assert_rows(csv_files.rejected_lines(parsed), [("a.csv", "1,2")])
+    (tmp_path / "d.csv").write_text("id,id\n")
+    with pytest.raises(ValueError, match="d.csv names 'id' twice"):
+        csv_files.csv_scan(either, str(tmp_path))
+
+
+def test_narrow_types_reject_what_they_cannot_hold_exactly(spark):
+    bad = ["2147483648,,,", ",1.005,,", ",1000,,", ",1.,,", ",,2024-02-30,", ",,2024-02,", ",,,yes"]
+    lines = frame(spark, "line_text string", zip(["-7,12.500,2024-02-29,TRUE", *bad]))
+    schema = StructType.fromDDL("n int, `unit.price` decimal(5,2), day date, paid boolean")
+    parsed = csv_files.parse_lines(lines, schema)
+    assert_rows(csv_files.valid_rows(parsed), [(-7, Decimal("12.50"), date(2024, 2, 29), True)])
+
+
 def test_text_columns_and_own_missing_tokens(spark):
     lines = frame(spark, "line_text string", zip(['"a, ""b""",1', "NA,?", '"a,1"', "a,NA"]))
     parsed = csv_files.parse_lines(lines, StructType.fromDDL("name string, n bigint"), ["?"])
@@ -49,7 +133,7 @@ def test_landing_splits_large_files_and_reading_gives_every_name_back(spark, tmp
     names += [" f#g=1.csv", "h;i,'j\"\t.csv", "日本\u3000%.Csv", "k?{l}\\.csv", "m" * 251 + ".csv"]
     lines = [(name, n, f"{n},,,,") for name in names for n in range(1, 26)]
     land_csv_files(frame(spark, "order_csv_lines", lines), str(tmp_path), ORDER.names, 10)
-    assert len(os.listdir(tmp_path)) == 3 * len(names[:-1]) + 1
+    assert len(set(os.listdir(tmp_path)) - {"_LANDED"}) == 3 * len(names[:-1]) + 1
     assert (tmp_path / "plain.csv").read_text().splitlines()[:3] == [HEADER, "2,,,,", "3,,,,"]
     loaded = csv_files.csv_scan(spark, str(tmp_path), ORDER).select("file_name", "order_id")
     assert_rows(loaded, [(name, n) for name, n, _ in lines if n > 1])
@@ -78,6 +162,22 @@ def test_a_stream_refuses_a_name_that_would_make_it_repeat_rows(spark, tmp_path)
         writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def test_a_parquet_stream_refuses_such_a_name_too(spark, tmp_path):
+    for name in ("a.parquet", "b[1].parquet"):
+        pq.write_table(arrow_table(ORDER, [(1, 1, 1, 1.0, None)]), tmp_path / name)
+    writer = parquet_stream(spark, str(tmp_path), ORDER).writeStream.format("noop")
+    with pytest.raises(StreamingQueryException, match="name may hold none of"):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def test_a_fingerprint_ignores_order_but_not_copies_or_the_place_of_a_null(spark):
+    def of(*records):
+        return fingerprint(frame(spark, "a int, b int", records))
+
+    assert of((1, None), (2, 3)) == of((2, 3), (1, None))
+    assert len({of(), of((1, None)), of((None, 1)), of((1, None), (1, None))}) == 4
+
+
 def test_a_listing_shows_hidden_and_empty_files_and_subfolders(spark, tmp_path):
     folder = tmp_path / "in box%20"
     (folder / "sub").mkdir(parents=True)
@@ -115,7 +215,7 @@ def leave_unfinished_task(folder, table):
 
 def test_appending_skips_stored_keys_and_the_remains_of_a_killed_write(spark, tmp_path):
     columns = "id bigint, at timestamp_ntz"
-    table = AppendOnlyTable(spark, str(tmp_path / "log"), columns, ["id", "at"], time_key="at")
+    table = AppendOnlyTable(spark, str(tmp_path / "log"), columns, ["id", "at"], by_day("at"))
     first, second = [(1, day(1)), (None, None), (2, day(5))], [(1, day(2)), (3, None)]
     assert table.read().isEmpty()
     table.append_new(frame(spark, columns, first))
@@ -143,6 +243,14 @@ def test_upserts_apply_once_and_survive_folding(spark, tmp_path):
         assert_rows(table.read(), expected.items())
 
 
+def test_looking_up_a_key_reads_one_part_of_a_large_table(crowded, tmp_path):
+    table = UpsertTable(crowded, str(tmp_path), "id bigint, twice bigint", ["id"])
+    table.initialize(lambda: crowded.range(200).selectExpr("id", "2 * id AS twice"))
+    found = table.read(only=frame(crowded, "id int", [(7,)]))
+    assert_rows(found, [(7, 14)])
+    assert len(found.inputFiles()) == 1 and len(table.read().inputFiles()) == 11
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, store_scripts):
     name = store_scripts([script(1), script(2)]).metadata
     failing = F.when(F.col("script_id") == 2, F.raise_error(F.lit("disk full"))).otherwise("x")

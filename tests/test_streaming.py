@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from tablelens.queries.defaults import PERIOD_ORIGIN
 from tablelens.sources.csv_files import csv_stream
 from tablelens.sources.file_streams import parquet_stream
 from tablelens.sources.incremental import AppendOnlyTable, UpsertTable
-from tablelens.sources.listing import folder_stream
+from tablelens.sources.listing import folder_stream, note_new_entries
 from tablelens.sources.tables import SCHEMAS, load_table
 from tablelens.streaming.backfill import instalments
 from tablelens.streaming.files import FileArrivals, ReadinessOnArrival
@@ -88,13 +89,47 @@ def test_each_file_is_reported_once_with_the_time_of_one_of_its_listings(spark,
 def test_watching_a_folder_reports_an_old_file_but_not_a_rewritten_one(spark, tmp_path, state):
     folder, job = tmp_path / "landing", FileArrivals(spark, state)
     folder.mkdir()
-    for names in (["a.csv", "b c+%20.csv"], ["a.csv", "moved.csv"]):
+    for names in (["a.csv", "b c+%20.csv"], ["a.csv", "moved.csv", "_READY", ".empty"]):
         for name in names:
-            (folder / name).write_text("x")
+            (folder / name).write_text("x" * name.endswith("csv"))
             if name == "moved.csv":
                 os.utime(folder / name, (10**9, 10**9))
-        job.start(folder_stream(spark, str(folder))).awaitTermination()
-    assert column(job.read(), "file_name") == ["a.csv", "b c+%20.csv", "moved.csv"]
+        job.start(folder_stream(spark, str(folder), f"{state}/listings")).awaitTermination()
+    reported = column(job.read(), "file_name")
+    assert reported == [".empty", "_READY", "a.csv", "b c+%20.csv", "moved.csv"]
+
+
+def test_a_running_watch_sees_a_marker_file_that_comes_later(spark, tmp_path, state):
+    (folder := tmp_path / "landing").mkdir()
+    job, watched = FileArrivals(spark, state), (spark, str(folder), f"{state}/listings")
+    turns = iter(range(120))
+
+    def chore():
+        next(turns)
+        (folder / "_READY").touch()
+        note_new_entries(*watched)
+        if not job.read().isEmpty():
+            raise Stop
+
+    with pytest.raises(Stop):
+        job.follow(folder_stream(*watched), "1 second", chore)
+    assert column(job.read(), "file_name") == ["_READY"]
+
+
+def test_a_batch_opens_no_stored_file_of_another_day(spark, tmp_path, state):
+    inbox, job = Inbox(tmp_path, "shop_orders", as_csv=True), OrderIngest(spark, state)
+    first, second, untimed = "1,1,1,1,2024-01-01 10:00:00", "2,1,1,1,2024-01-02 10:00:00", "3,1,1,1,"
+    inbox.deliver([first, second, untimed])
+    inbox.feed(job)
+    stored = {file: file.read_bytes() for file in Path(state).glob("orders/*/*.parquet")}
+    others = [file for file in stored if "2024-01-02" not in file.parent.name]
+    for file in others:
+        file.write_text("made unreadable for the test")
+    inbox.deliver([second, second.replace("2,", "4,")])
+    inbox.feed(job)
+    for file in others:
+        file.write_bytes(stored[file])
+    assert len(others) == 2 and column(job.read(), "order_id") == [1, 2, 3, 4]
 
 
 def test_a_batch_leaves_no_intermediate_table_behind(spark, tmp_path, state):
