@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ REPORT_SCHEMA = """struct<
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No report can know this value, so none can close the array around it and pass for whole.
+_END_MARK = secrets.token_hex(16)
+
 
 def parse_report(text: Column) -> Column:
     """The fields of a report as a flat struct, or null unless ``text`` is exactly one JSON object.
@@ -25,7 +30,7 @@ def parse_report(text: Column) -> Column:
     A field of another JSON type than it should have is null.
     """
     # from_json stops after the first value. As an array element, the text is read to its end.
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"execution_duration": "{_END_MARK}"}}]'))
     pair = F.from_json(enclosed, f"array<{REPORT_SCHEMA}>", _STANDARD_JSON)
     return F.transform(F.array(pair), _typed_fields)[0]
 
@@ -39,7 +44,7 @@ def _typed_fields(pair: Column) -> Column:
         *(typed(pair[0]["state"][name], "STRING").alias(name) for name in state_fields),
         typed(pair[0]["execution_duration"], "BIGINT").alias("execution_duration"),
     )
-    return F.when((F.size(pair) == 2) & pair[1].isNull(), fields)
+    return F.when(F.get(pair, 1)["execution_duration"].try_cast("string") == _END_MARK, fields)
 
 
 def report_outcome(report: Column) -> dict[str, Column]:

@@ -24,17 +24,29 @@ from tablelens.operators.readiness import (
     ready_scripts,
     script_states,
 )
-from tablelens.operators.scripts import needed_files, parent_entries
+from tablelens.operators.scripts import (
+    edges_between,
+    needed_files,
+    parent_entries,
+    pending_scripts,
+)
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.staging import materialize
+from tablelens.plans.staging import discarding_staged, materialize
 from tablelens.sources.catalog import ScriptTables
-from tablelens.sources.versions import VersionedFolder
+from tablelens.sources.versions import VersionedFolder, fingerprint
+
+
+def _graph(metadata: DataFrame, history: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
+    """The pending scripts as ``graph``, and as ``edges`` one row for each that names another."""
+    nodes, pending = dependency_graph(metadata, history, files), pending_scripts(metadata)
+    return {"graph": nodes.drop("downstream_scripts"), "edges": edges_between(pending, pending)}
 
 
+@discarding_staged()
 def check_dependencies(listings: DataFrame, state_folder: str, tables: ScriptTables) -> DataFrame:
     """Detect new files, build the graph and return the ready scripts with their ``n_new_files``.
 
-    Publishes ``new_files``, ``invalid_parents``, ``graph``, ``pending_scripts`` and
+    Publishes ``new_files``, ``invalid_parents``, ``graph``, ``edges``, ``pending_scripts`` and
     ``ready_scripts`` in ``<state_folder>/outputs``. Only then do the new names enter the ledger in
     ``<state_folder>/ledger``, so a stop never marks a file as seen that nobody was told about.
     """
@@ -51,7 +63,7 @@ def check_dependencies(listings: DataFrame, state_folder: str, tables: ScriptTab
     seen = earlier_listings(listings).select("file_name").union(ledgered.select("file_name"))
     with outputs.new_version() as version:
         stored = version.write(
-            graph=dependency_graph(metadata, history, files),
+            **_graph(metadata, history, files),
             new_files=new_files(files, seen),
             invalid_parents=parent_entries(metadata).filter("parent_id IS NULL").drop("parent_id"),
         )
@@ -69,31 +81,34 @@ def check_dependencies(listings: DataFrame, state_folder: str, tables: ScriptTab
     return published["ready_scripts"]
 
 
+@discarding_staged()
 def refresh_cycle(
     reports: DataFrame, listings: DataFrame, cycle_folder: str, tables: ScriptTables
 ) -> DataFrame:
     """Record ``reports``, rebuild the graph from the stored tables and publish what runs next.
 
-    Publishes ``graph``, ``ready_scripts``, ``completion`` and ``transitions`` in
-    ``<cycle_folder>/after``, and returns the last: each script's state before and after. Give every
-    cycle a folder of its own. A restart on that folder finds the earlier states saved there, and
-    so ends the same way even if the reports were recorded in part.
+    Publishes ``graph``, ``edges``, ``ready_scripts``, ``completion`` and ``transitions`` in
+    ``<cycle_folder>/after``, and returns the last: each script's state before and after. Other
+    reports or files than last time start a new cycle. The same ones are a restart, which finds the
+    earlier states saved, and so ends the same way even if the reports were recorded in part.
     """
     spark = reports.sparkSession
     before = VersionedFolder(spark, f"{cycle_folder}/before")
     after = VersionedFolder(spark, f"{cycle_folder}/after")
-    if after.latest():
-        return after.read("transitions")
-
     files = materialize(newest_listing(listings))
-    if not before.latest():
+    inputs = fingerprint(reports, files.select("file_name"))
+    if not (before.latest() and before.latest().is_made_from(inputs)):
         metadata, history = tables.read(spark)
-        before.publish(states=script_states(metadata, dependency_graph(metadata, history, files)))
+        with before.new_version(inputs=inputs) as version:
+            version.write(states=script_states(metadata, dependency_graph(metadata, history, files)))
+    cycle = before.latest().number
+    if after.latest() and after.latest().number == cycle:
+        return after.read("transitions")
     record_run_results(reports, tables, f"{cycle_folder}/unusable_reports")
 
     metadata, history = tables.read(spark)
-    with after.new_version() as version:
-        graph = version.write(graph=dependency_graph(metadata, history, files))["graph"]
+    with after.new_version(cycle) as version:
+        graph = version.write(**_graph(metadata, history, files))["graph"]
         earlier = before.read("states").withColumnRenamed("state", "state_before")
         later = script_states(metadata, graph).withColumnRenamed("state", "state_after")
         stored = version.write(
@@ -104,25 +119,32 @@ def refresh_cycle(
     return stored["transitions"]
 
 
+@discarding_staged()
 def release_waves(listings: DataFrame, output_folder: str, tables: ScriptTables) -> DataFrame:
     """Plan the pending scripts in waves, taking each released script to succeed.
 
     Publishes ``waves`` in run order, the ``unreached`` scripts and the ``summary``, which it
     returns. All waves are released by one commit, and a folder that has one is never written
-    again, so no restart releases a script twice.
+    again, so no restart releases a script twice. If catalog, history or files have changed since,
+    the stored plan no longer answers the question, and the job raises.
     """
     spark = listings.sparkSession
     output = VersionedFolder(spark, output_folder)
-    if output.latest():
-        return output.read("summary")
-
     metadata, history = tables.read(spark)
-    levels = dependency_levels(metadata, history, newest_listing(listings))
+    files = newest_listing(listings)
+    inputs = fingerprint(metadata, history, files.select("file_name"))
+    if released := output.latest():
+        if not released.is_made_from(inputs):
+            raise ValueError(f"{output_folder} holds the waves of other inputs; use a new folder")
+        return released.read("summary")
+
+    levels = dependency_levels(metadata, history, files)
     scripts = materialize(levels.join(metadata.select("script_id", "script_path"), "script_id"))
     waves = scripts.selectExpr("run_level AS wave", "script_id", "script_path")
-    stored = output.publish(
-        summary=lambda: level_summary(scripts).withColumnRenamed("run_level", "wave"),
-        waves=waves.filter("wave IS NOT NULL").orderBy("wave", "script_id"),
-        unreached=waves.filter("wave IS NULL").drop("wave"),
-    )
+    with output.new_version(inputs=inputs) as version:
+        stored = version.write(
+            summary=lambda: level_summary(scripts).withColumnRenamed("run_level", "wave"),
+            waves=waves.filter("wave IS NOT NULL").orderBy("wave", "script_id"),
+            unreached=waves.filter("wave IS NULL").drop("wave"),
+        )
     return stored["summary"]

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators.runs import run_status, status_update, unusable_reports, usable_results
 from tablelens.plans.concurrency import concurrently
-from tablelens.plans.staging import materialize
-from tablelens.sources.catalog import ScriptTables, append_rows, replace_rows, table_scan
-from tablelens.sources.incremental import AppendOnlyTable, rows_not_stored
+from tablelens.plans.staging import discarding_staged, materialize
+from tablelens.sources.catalog import (
+    ScriptTables,
+    append_rows,
+    check_replaceable,
+    replace_rows,
+    table_scan,
+)
+from tablelens.sources.incremental import AppendOnlyTable, by_day, rows_not_stored
 from tablelens.sources.tables import SCHEMAS
 
 
 def open_quarantine(spark: SparkSession, path: str) -> AppendOnlyTable:
     """The table at ``path`` that keeps each unusable report once."""
     keys = ["run_id", "reported_at"]
-    return AppendOnlyTable(spark, path, SCHEMAS["run_reports"], keys, time_key="reported_at")
+    return AppendOnlyTable(spark, path, SCHEMAS["run_reports"], keys, by_day("reported_at"))
 
 
 def add_run_id_column(spark: SparkSession, table: str) -> None:
@@ -39,6 +45,7 @@ def history_append(results: DataFrame, table: str) -> None:
     append_rows(attempts, table)
 
 
+@discarding_staged()
 def record_run_results(reports: DataFrame, tables: ScriptTables, quarantine_path: str) -> None:
     """Log every usable report, quarantine the rest, and give each script its latest status.
 
@@ -47,6 +54,7 @@ def record_run_results(reports: DataFrame, tables: ScriptTables, quarantine_path
     """
     spark = reports.sparkSession
     metadata, _ = tables.read(spark)
+    check_replaceable(spark, tables.metadata)
     statuses = materialize(run_status(reports))
     results = usable_results(statuses)
     concurrently(

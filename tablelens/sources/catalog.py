@@ -6,15 +6,19 @@ import json
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens import filesystem
+from tablelens.functions.names import named, quoted
 from tablelens.session import overridden
 from tablelens.sources.incremental import ATTEMPT_SETTING, fresh_attempt_id
 from tablelens.sources.tables import check_columns
 
 _SNAPSHOT_SUFFIX = re.compile(r"(\.snapshot-[0-9a-f]{32})?/?\Z")
+_REPLACEABLE_FORMATS = ("parquet", "orc", "avro", "json")
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,7 @@ class ScriptTables:
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a catalog table, including what other sessions have written to it lately."""
+    _move_partitions(spark, name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -47,28 +52,60 @@ def append_rows(rows: DataFrame, name: str) -> None:
     """Add ``rows`` to a table as new files. Columns match by name; absent ones become null."""
     spark = rows.sparkSession
     columns = [
-        F.col(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType)
+        named(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType)
         for field in spark.table(name).schema
     ]
     with overridden(spark, ATTEMPT_SETTING, fresh_attempt_id()):
         rows.select(*columns).write.insertInto(name)
 
 
+def check_replaceable(spark: SparkSession, name: str) -> None:
+    """Raise unless ``replace_rows`` can update the table. Ask before writing anything else."""
+    if _description(spark, name).get("provider", "").lower() not in _REPLACEABLE_FORMATS:
+        raise ValueError(f"Only {', '.join(_REPLACEABLE_FORMATS)} tables can be updated: {name}")
+
+
 def replace_rows(rows: DataFrame, name: str) -> None:
-    """Make ``rows`` the content of an unpartitioned Parquet table, all at once.
+    """Make ``rows`` the content of a table all at once, keeping its format, partitions and buckets.
 
     They are written beside the table's current folder and the table is then pointed at them. So
     ``rows`` may be derived from the table itself, and a stop during the write leaves it as it was.
+    Partitions follow one by one; after a stop among them, the next ``table_scan`` moves the rest.
     """
     spark = rows.sparkSession
+    check_replaceable(spark, name)
+    mark = uuid.uuid4().hex
+    snapshot = _SNAPSHOT_SUFFIX.sub(f".snapshot-{mark}", _description(spark, name)["location"], 1)
+    names = {"name": name, "twin": f"snapshot_{mark}", "snapshot": snapshot}
+    spark.sql("CREATE TABLE IDENTIFIER(:twin) LIKE IDENTIFIER(:name) LOCATION :snapshot", names)
+    try:
+        append_rows(rows, names["twin"])
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(:twin)", names)
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :snapshot", names)
+    _move_partitions(spark, name)
+
+
+def _description(spark: SparkSession, name: str) -> dict:
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
-    table = json.loads(described.first()[0])
-    if table.get("provider", "").lower() != "parquet" or table.get("partition_columns"):
-        raise ValueError(f"Only an unpartitioned Parquet table can be replaced: {name}")
-    if table.get("bucket_columns"):
-        raise ValueError(f"Replacing a bucketed table would break its bucketing: {name}")
-    snapshot = _SNAPSHOT_SUFFIX.sub(f".snapshot-{uuid.uuid4().hex}", table["location"], count=1)
-    rows.write.parquet(snapshot)
-    spark.sql(
-        "ALTER TABLE IDENTIFIER(:name) SET LOCATION :snapshot", {"name": name, "snapshot": snapshot}
-    )
+    return json.loads(described.collect()[0][0])
+
+
+def _move_partitions(spark: SparkSession, name: str) -> None:
+    """Point the partitions of a replaced table into its snapshot, unless that has been done."""
+    table = _description(spark, name)
+    if not table.get("partition_columns") or not _SNAPSHOT_SUFFIX.search(table["location"])[1]:
+        return
+    marker = f"{table['location']}/_PARTITIONS_MOVED"
+    if filesystem.exists(spark, marker):
+        return
+    for (folder,) in spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": name}).collect():
+        keys, values = zip(*(map(unquote, part.split("=", 1)) for part in folder.split("/")))
+        partition = ", ".join(f"{quoted(key)} = ?" for key in keys)
+        filesystem.make_folder(spark, f"{table['location']}/{folder}")
+        spark.sql(
+            f"ALTER TABLE IDENTIFIER(?) PARTITION ({partition}) SET LOCATION ?",
+            [name, *values, f"{table['location']}/{folder}"],
+        )
+    spark.catalog.recoverPartitions(name)
+    filesystem.touch(spark, marker)

@@ -210,6 +210,7 @@ def _run_reports() -> list[tuple]:
     good = report(execution_duration=12)
     unusable = [None, "", " ", "null", "5", "<h1>Down</h1>", good[:-1], good + "}", good + " x"]
     unusable += [f"[{good}]", f"{good}]", f"{good},{good}", good.replace('"', "'")]
+    unusable += [f"{good},null] junk", f'{good},{{"execution_duration": "x"}}]']
     unusable += ['{"state": "TERMINATED"}', '{"error": "too many requests"}']
     unusable += [report(5), report(None), report({"a": 1}), good.replace("state", "STATE")]
     usable = [report(execution_duration=value) for value in ("5", 5.0, -7, 2**70, None, [1], True)]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import pytest
 
 from tablelens import cli
+from tablelens.filesystem import child_names
 from tablelens.jobs import dependencies, execution, ledger, orders, recording, script_catalog
 from tablelens.jobs.sales import answer_sales_questions
+from tablelens.plans.staging import scratch_path
+from tablelens.sources import catalog
 from tablelens.sources.incremental import AppendOnlyTable
 from tablelens.sources.listing import file_listing
 from tablelens.sources.versions import VersionedFolder
@@ -40,7 +46,10 @@ def test_order_analysis_stores_every_table_and_a_rerun_replaces_them(spark, tmp_
     (tmp_path / "orders.csv").write_text("\n".join([HEADER, *lines]))
     output = VersionedFolder(spark, str(tmp_path / "out"))
     arguments = ["analyse-orders", "--input", str(tmp_path), "--output", output.root]
+    scratch = os.path.dirname(scratch_path(spark, "probe"))
+    staged_before = set(child_names(spark, scratch))
     cli.main(arguments, spark)
+    assert set(child_names(spark, scratch)) == staged_before
     assert output.read("cleaned_orders").count() == 5
 
     culprits = ["--exclude-users", "607", "--exclude-shops", "78", "--suspect-shops", "42", "78"]
@@ -49,6 +58,8 @@ def test_order_analysis_stores_every_table_and_a_rerun_replaces_them(spark, tmp_
     assert column(output.read("duplicate_rows"), "order_id") == [2]
     assert column(output.read("largest_orders"), "order_id") == [1, 2, 2, 3]
     assert column(output.read("column_profile"), "n_present") == [0, 5, 5, 5, 5]
+    amounts = output.read("numeric_profile").filter("column_name = 'order_amount'")
+    assert_rows(amounts.select("population", "max_value"), [("all", 9000.0), ("cleaned", 30.0)])
     assert column(output.read("shop_means"), "shop_id") == [5, 42, 78]
     assert column(output.read("shop_box_figures"), "q2") == [10, 30, 500]
     assert column(output.read("box_figures"), "q2") == [10, 30]
@@ -121,7 +132,50 @@ def test_recording_finishes_after_a_stop_and_logs_nothing_twice(
     assert_rows(history.drop("run_id"), old + logged)
     assert old_files < set(history.inputFiles())
     assert_rows(metadata, [script(1, None, "a.csv", "SUCCESS", day(5), 7), *CATALOG[1:]])
-    assert_rows(spark.read.parquet(quarantine), REPORTS[3:])
+    assert_rows(recording.open_quarantine(spark, quarantine).read(), REPORTS[3:])
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "USING orc",
+        "USING parquet PARTITIONED BY (execution_status)",
+        "USING orc PARTITIONED BY (script_path, dependencies)",
+        "USING parquet CLUSTERED BY (script_id) INTO 2 BUCKETS",
+    ],
+)
+def test_recording_updates_a_catalog_of_any_layout_despite_a_stop(
+    spark, store_scripts, tmp_path, monkeypatch, layout
+):
+    plain = store_scripts(CATALOG)
+    tables = catalog.ScriptTables(f"laid_out_{uuid.uuid4().hex}", plain.history)
+    spark.sql(f"CREATE TABLE {tables.metadata} {layout} AS SELECT * FROM {plain.metadata}")
+    columns, move = spark.table(plain.metadata).columns, catalog._move_partitions
+
+    def stop_once_switched(spark, name):
+        (stop if ".snapshot-" in catalog._description(spark, name)["location"] else move)(spark, name)
+
+    def job():
+        recording.record_run_results(frame(spark, "run_reports", REPORTS), tables, f"{tmp_path}/bad")
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(catalog, "_move_partitions", stop_once_switched)
+        job()
+    updated = [script(1, None, "a.csv", "SUCCESS", day(5), 7), *CATALOG[1:]]
+    assert_rows(tables.read(spark)[0].select(*columns), updated)
+    job()
+    assert_rows(spark.table(tables.metadata).select(*columns), updated)
+    assert spark.table(tables.metadata).filter("script_id = 1").count() == 1
+
+
+def test_a_catalog_that_cannot_be_updated_is_refused_before_any_write(spark, store_scripts, tmp_path):
+    plain = store_scripts(CATALOG)
+    spark.table(plain.metadata).createOrReplaceTempView("catalog_view")
+    tables, reports = catalog.ScriptTables("catalog_view", plain.history), frame(spark, "run_reports", REPORTS)
+    with pytest.raises(ValueError, match="can be updated: catalog_view"):
+        recording.record_run_results(reports, tables, str(tmp_path / "bad"))
+    history = spark.table(plain.history)
+    assert history.isEmpty() and "run_id" not in history.columns and not (tmp_path / "bad").exists()
 
 
 def test_a_check_loses_no_new_file_and_reports_none_twice(
@@ -146,6 +200,7 @@ def test_a_check_loses_no_new_file_and_reports_none_twice(
         assert column(seen.read(), "file_name") == ["a.csv", "b.csv"]
     assert column(outputs.read("pending_scripts"), "script_id") == [1, 2, 3, 4]
     assert_rows(outputs.read("invalid_parents"), [(3, 2, "tbd")])
+    assert_rows(outputs.read("edges").select("script_id", "parent_id"), [(2, 1), (3, 2)])
 
 
 @pytest.mark.parametrize(
@@ -170,6 +225,15 @@ def test_a_restarted_cycle_remembers_the_states_before_it(
     assert spark.table(tables.history).count() == 3
 
 
+def test_new_reports_start_a_new_cycle_in_a_used_folder(spark, store_scripts, tmp_path):
+    tables, files = store_scripts(CATALOG), listings(spark, day_1=["a.csv"])
+    for reports in (REPORTS, [(20, 2, day(6), report())]):
+        arguments = frame(spark, "run_reports", reports), files, str(tmp_path / "cycle"), tables
+        transitions = dependencies.refresh_cycle(*arguments)
+    assert_rows(transitions.filter("script_id < 3"), [(1, "done", "done"), (2, "ready", "done")])
+    assert spark.table(tables.history).count() == 4
+
+
 def test_waves_are_released_exactly_once(spark, store_scripts, tmp_path, monkeypatch):
     tables, output = store_scripts(CATALOG), VersionedFolder(spark, str(tmp_path / "waves"))
 
@@ -183,6 +247,9 @@ def test_waves_are_released_exactly_once(spark, store_scripts, tmp_path, monkeyp
     assert len(list(output.newest_first())) == 1
     assert_rows(output.read("waves"), [(0, 1, "/sql/step_1.sql"), (1, 2, "/sql/step_2.sql")])
     assert column(output.read("unreached"), "script_id") == [3, 4]
+    catalog.append_rows(frame(spark, "sql_metadata", [script(5)]), tables.metadata)
+    with pytest.raises(ValueError, match="waves of other inputs"):
+        release()
 
 
 def test_scripts_run_in_order_and_a_failure_holds_back_its_children(spark, store_scripts, tmp_path):
