@@ -80,7 +80,7 @@ def learn_rules(
         n_failures += 1
         if not grown:
             continue
-        rule = _prune(grown, statistics, is_target, held_out)
+        rule = _prune(grown, statistics, is_target, held_out, min_precision)
         covered = uncovered & rule.holds(statistics)
         checks = [is_target[covered & held_out], is_target[covered]]
         precise = all(hits.any() and hits.mean() >= min_precision for hits in checks)
@@ -100,7 +100,7 @@ def _grow(
             for name, values in statistics.items()
             for offer in _best_thresholds(name, values[covered], is_target[covered])
         ]
-        gain, _, condition = max(offers, default=(0, 0, None))
+        gain, condition = max(offers, default=(0, None))
         if gain <= 0:
             break
         conditions.append(condition)
@@ -110,21 +110,25 @@ def _grow(
 
 def _best_thresholds(
     name: str, values: np.ndarray, is_target: np.ndarray
-) -> list[tuple[float, float, Condition]]:
-    """The best condition in each direction, after its gain and the relative gap that it sits in."""
+) -> list[tuple[float, Condition]]:
+    """The gain and the condition of the best threshold in each direction.
+
+    A threshold that hugs the examples misjudges new ones, so gain counts up to three times as much
+    for one that lies in a wide gap between them.
+    """
     distinct, places, counts = np.unique(values, return_inverse=True, return_counts=True)
     if len(distinct) < 2:
         return []
     n_below, hits_below = np.cumsum(counts)[:-1], np.cumsum(np.bincount(places, is_target))[:-1]
-    offers = []
+    gaps, offers = np.minimum(np.diff(distinct) / values.std(), 1), []
     for above in (False, True):
         n = len(values) - n_below if above else n_below
         hits = is_target.sum() - hits_below if above else hits_below
         gains = hits * np.log2(np.maximum(hits, 1) * len(values) / (n * is_target.sum()))
+        gains *= 1 + 2 * gaps
         best = int(gains.argmax())
-        low, high = distinct[best : best + 2].tolist()
-        gap = (high - low) / (abs(high) + abs(low))
-        offers.append((float(gains[best]), gap, Condition(name, above, _between(low, high))))
+        threshold = _between(*distinct[best : best + 2].tolist())
+        offers.append((float(gains[best]), Condition(name, above, threshold)))
     return offers
 
 
@@ -138,11 +142,14 @@ def _prune(
     statistics: Mapping[str, np.ndarray],
     is_target: np.ndarray,
     held_out: np.ndarray,
+    min_precision: float,
 ) -> Rule:
-    """The shortest start of ``conditions`` with the best smoothed precision on ``held_out``."""
+    """The shortest start of ``conditions`` with the most held-out hits beyond ``min_precision``."""
 
-    def precision(rule: Rule) -> float:
+    def surplus(rule: Rule) -> float:
         hits = is_target[held_out & rule.holds(statistics)]
-        return (hits.sum() + 1) / (len(hits) + 2)
+        return hits.sum() - min_precision * len(hits)
 
-    return max((Rule(tuple(conditions[: n + 1])) for n in range(len(conditions))), key=precision)
+    best = max((Rule(tuple(conditions[: n + 1])) for n in range(len(conditions))), key=surplus)
+    # Of two bounds on the same side of a statistic, the later one is the tighter.
+    return Rule(tuple({condition[:2]: condition for condition in best.conditions}.values()))
