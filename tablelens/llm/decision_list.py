@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 Values = TypeVar("Values", Column, np.ndarray)
 
-_ATTEMPTS = 3
+_ATTEMPTS = 8
 
 
 class Condition(NamedTuple):

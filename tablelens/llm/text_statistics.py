@@ -21,8 +21,9 @@ def text_counts(text: Column | str) -> Column:
 
     ``n_words``; ``word_chars``, the characters in them; ``n_symbols``, those of ``#*$%&|<>``;
     ``n_dup_lines``, lines with a word that equal an earlier one; ``n_repeat_words``, words inside
-    any 8-word window that occurs more than once; ``n_lines`` with a word; ``n_distinct_words``;
-    ``n_capitals``; and ``n_non_letters``, characters in words that are neither letters nor marks.
+    any 8-word window that occurs more than once; ``n_lines`` with a word; ``n_doubled_words``,
+    which equal the one before; ``n_capitals``; and ``n_non_letters``, characters in words that are
+    neither letters nor marks.
     """
 
     def counts(whole: Column, words: Column, lines: Column) -> Column:
@@ -33,7 +34,7 @@ def text_counts(text: Column | str) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_doubled_words": F.size(F.filter(words, lambda one, at: one == F.get(words, at - 1))),
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
             "n_non_letters": F.regexp_count(whole, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
         }
@@ -60,7 +61,7 @@ def text_ratios(counts: Column) -> dict[str, Column]:
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "dup_line_share": ratio("n_dup_lines", "n_lines"),
         "repeat_word_share": ratio("n_repeat_words", "n_words"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "doubled_word_share": ratio("n_doubled_words", "n_words"),
         "capital_share": ratio("n_capitals", "word_chars"),
         "non_letter_share": ratio("n_non_letters", "word_chars"),
     }
