@@ -1,9 +1,9 @@
 """Merkle trees over the paragraphs and sections of texts, in built-in Spark expressions.
 
 Paragraphs are parted by line feeds. A section ends at an empty paragraph, or at one whose digest
-happens to begin with 0 to 3. Since content alone decides that, an inserted paragraph changes its own
-section and shifts no other. Every node is labelled with a SHA-256 digest in hex, and a leaf also
-with its size, so trees can be stored and compared without the texts.
+happens to begin with 0 to 3. Since content alone decides that, an inserted paragraph changes its
+own section and shifts no other. Every node is labelled with a SHA-256 digest in hex, and a leaf
+also with its size, so trees can be stored and compared without the texts.
 """
 
 from __future__ import annotations
@@ -49,14 +49,16 @@ def locate_edits(versions: DataFrame) -> DataFrame:
     """The paragraphs that differ between the trees ``old`` and ``new`` of each ``doc_id``.
 
     Only pairs whose roots differ are opened, and only their sections that the other side lacks.
-    Returns ``doc_id``, ``change`` (``removed`` from the old text or ``added`` to the new one), and the
-    ``section`` and ``paragraph`` there, both counted from 0 over the text. A rewritten paragraph is
-    both, and one that only moved is neither. A null tree has no paragraphs. Give each id once.
+    Returns ``doc_id``, ``change`` (``removed`` from the old text or ``added`` to the new one), and
+    the ``section`` and ``paragraph`` there, both counted from 0 over the text. A rewritten
+    paragraph is both, and one that only moved is neither. A null tree has no paragraphs. Give each
+    id once.
     """
     sections = (
         versions.filter("old.root IS DISTINCT FROM new.root")
         .selectExpr(
-            "doc_id", "stack(2, 'removed', old.sections, 'added', new.sections) AS (change, sections)"
+            "doc_id",
+            "stack(2, 'removed', old.sections, 'added', new.sections) AS (change, sections)",
         )
         .selectExpr("doc_id", "change", "posexplode(sections) AS (section, node)")
         .select("doc_id", "change", "section", "node.*")

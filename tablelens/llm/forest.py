@@ -30,7 +30,7 @@ class Forest:
     depth: int
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """For each row of features, the mean share of positive examples in the leaves it reaches."""
+        """For each row of features, the mean share of positive examples in its leaves."""
         nodes = np.tile(self.roots, (len(rows), 1))
         for _ in range(self.depth):
             above = np.take_along_axis(rows, self.features[nodes], axis=1) > self.thresholds[nodes]
@@ -48,14 +48,15 @@ def train_forest(examples: DataFrame, n_trees: int, depth: int) -> Forest:
     # A saved model is the only public form in which Spark gives out the nodes of its trees.
     path = scratch_path(examples.sparkSession, "forest")
     model.save(path)
-    nodes = examples.sparkSession.read.parquet(f"{path}/data").selectExpr(
+    stored = examples.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = stored.selectExpr(
         "treeID AS tree",
-        "nodeData.id",
-        "greatest(nodeData.split.featureIndex, 0)",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0)",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "nodeData.impurityStats[1] / greatest(nodeData.impurityStats[0] + nodeData.impurityStats[1], 1)",
+        "id",
+        "greatest(split.featureIndex, 0)",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+        "leftChild",
+        "rightChild",
+        "impurityStats[1] / greatest(impurityStats[0] + impurityStats[1], 1)",
     )
     ordered = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
     _, ids, features, thresholds, left, right, shares = (c.to_numpy() for c in ordered.columns)

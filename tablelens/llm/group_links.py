@@ -34,8 +34,8 @@ def spanning_links(
     """Links (``node``, ``parent``) that connect just what the matches within groups connect.
 
     ``members`` has the bigint columns ``group``, ``node`` and ``weight``, and ``payloads`` has an
-    array ``payload`` for each ``node``; both should be stored tables. ``matcher`` takes the payloads
-    of a tile and returns a symmetric test of one of its rows against others.
+    array ``payload`` for each ``node``; both should be stored tables. ``matcher`` takes the
+    payloads of a tile and returns a symmetric test of one of its rows against others.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"))
     sampled = (

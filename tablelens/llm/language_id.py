@@ -79,7 +79,7 @@ def train_language_model(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
-    labelled = docs.filter(F.col("lang").isNotNull()).select("lang", whole_text("text").alias("text"))
+    labelled = docs.filter("lang IS NOT NULL").select("lang", whole_text("text").alias("text"))
     suffixes = [F.col("gram") % 256**length + 256**length for length in range(1, order + 2)]
     with discarding_staged():
         counts = materialize(
@@ -102,7 +102,7 @@ def train_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text gets a language with a score above ``min_score``."""
+    """The rows of ``docs``, unchanged, whose text gets a language with more than ``min_score``."""
     return docs.filter(model.predict("text")["score"] > min_score)
 
 
@@ -117,7 +117,7 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _most_frequent(counts: DataFrame, n_each: int) -> DataFrame:
-    """At most ``n_each`` n-grams per language. A cut by count keeps the suffixes of all it keeps."""
+    """At most ``n_each`` n-grams per language. A cut by count never loses their suffixes."""
     graded = counts.withColumn("grade", F.floor(F.log2("n") * 8))
     from_top = Window.partitionBy("lang").orderBy(F.desc("grade"))
     affordable = (
@@ -126,4 +126,4 @@ def _most_frequent(counts: DataFrame, n_each: int) -> DataFrame:
         .withColumn("n_kept", F.sum("count").over(from_top))
         .filter(F.col("n_kept") <= n_each)
     )
-    return join_lookup(graded, materialize(affordable), ["lang", "grade"], "left_semi").drop("grade")
+    return join_lookup(graded, materialize(affordable), ["lang", "grade"], "left_semi")

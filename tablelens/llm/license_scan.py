@@ -26,9 +26,9 @@ def scan_licenses(text: Column | str, templates: Sequence[Template] | None = Non
     """A struct of a whole text's ``n_words`` and its ``notices``; none if it is null or empty.
 
     A notice has the position of its ``template`` in ``templates``, which default to the standard
-    ones, its ``label``, and the words from ``start`` up to ``end``, counted from 0. Its ``score`` is
-    the share of those words that are the template's own and not replacements. Notices may overlap,
-    but of those with the same template and start only the longest is given.
+    ones, its ``label``, and the words from ``start`` up to ``end``, counted from 0. Its ``score``
+    is the share of those words that are the template's own and not replacements. Notices may
+    overlap, but of those with the same template and start only the longest is given.
     """
     scan = partial(_scan_batch, standard_templates() if templates is None else templates)
     return map_texts(text, lambda: scan, f"n_words bigint, notices array<struct<{_NOTICE}>>")

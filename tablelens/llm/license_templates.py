@@ -72,7 +72,8 @@ class Template:
     def matches(self, words: Sequence[bytes]) -> Iterator[Match]:
         """Every place where the template ends in ``words``, by its best match, in a single pass.
 
-        Of matches that end together, the best has the most literal words, and then the latest start.
+        Of matches that end together, the best has the most literal words, and then the latest
+        start.
         """
         openers, threads = self._openers, {}
         for place, word in enumerate(words):

@@ -29,10 +29,11 @@ def dedup_lines(
     n_batches: int = 4,
     output: str = "deduped",
 ) -> DataFrame:
-    """Drop the lines whose key has ``min_chars`` characters or more and is in ``min_docs`` documents.
+    """Drop lines whose key has at least ``min_chars`` characters and ``min_docs`` documents.
 
     The largest ``doc_id`` that holds such a key keeps all its lines: the corpus passes through a
-    scratch index in ``n_batches`` ranges of descending ids, whose number does not affect the result.
+    scratch index in ``n_batches`` ranges of descending ids, whose number does not affect the
+    result.
 
     Returns all rows and columns of ``docs``, and in the column ``output`` a struct of the remaining
     ``text``, ``n_lines`` before and ``n_dropped``. A null or empty text is one empty line and stays

@@ -129,7 +129,7 @@ class LineRuns:
 
     @contextmanager
     def _passing_table(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only by its catalog. Dropping an external table keeps its files."""
         table = f"line_run_{uuid.uuid4().hex}"
         try:
             yield table

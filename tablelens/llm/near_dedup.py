@@ -36,15 +36,15 @@ _SHINGLES_PER_ROW = 256
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_rows: int = 1024
 ) -> DataFrame:
-    """Each document's group: all that it reaches by links of Jaccard similarity ``threshold`` or more.
+    """Group the documents that links of a Jaccard similarity of ``threshold`` or more connect.
 
     No link is false, and one at exactly the threshold is missed less than once in a million. A task
     compares two blocks of about ``block_rows`` documents at a time, which affects no result.
 
-    Returns one row per ``doc_id`` with ``n_shingles``, the group's least id as ``component_id``, and
-    ``kept`` for that document. A null text or one without words is linked to nothing. Rows that share
-    an id are one document, whose text is the greatest of theirs. Rows without an id are no documents.
-    Other columns are ignored, and no rows give no rows.
+    Returns one row per ``doc_id`` with ``n_shingles``, the group's least id as ``component_id``,
+    and ``kept`` for that document. A null text or one without words is linked to nothing. Rows that
+    share an id are one document, whose text is the greatest of theirs. Rows without an id are no
+    documents. Other columns are ignored, and no rows give no rows.
     """
     layout = SignatureLayout.for_similarity(threshold)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
@@ -89,7 +89,7 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
-    """The one row of ``docs``, with all its columns, that each group of ``near_duplicates`` keeps."""
+    """The one row of ``docs``, unchanged, that each group of ``near_duplicates`` keeps."""
     dropped = near_duplicates(docs, threshold, shingle_words).filter("NOT kept").select("doc_id")
     return join_lookup(one_row_per_id(docs), materialize(dropped), "doc_id", "left_anti")
 

@@ -37,8 +37,9 @@ def pack_documents(
     """Place every token of ``docs`` in a sequence of at most ``capacity`` tokens.
 
     A document is its ids followed by ``end_id``, so a null or empty text is that id alone. Only a
-    document that exceeds the capacity is cut: into full pieces after a first one with the remainder.
-    Every row is packed, even if it repeats another or has no ``doc_id``; no rows give no pieces.
+    document that exceeds the capacity is cut: into full pieces after a first one with the
+    remainder. Every row is packed, even if it repeats another or has no ``doc_id``; no rows give no
+    pieces.
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` within the document, ``length``,
     ``ids_crc32`` of its ids as little-endian 32-bit numbers, ``sequence_id``, ``offset`` within the
@@ -76,7 +77,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_documents``: its ``ids``, and the ``offsets`` of its pieces."""
+    """One row per sequence of ``pack_documents``: its ``ids``, and its pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     return (
         pieces.groupBy("sequence_id")

@@ -19,7 +19,7 @@ Pattern = tuple[int, ...]
 # Step size and number of phases of each run. Coarse runs only find the prices for the last one.
 _SCHEDULE = ((0.1, 40), (0.03, 40), (0.01, 40), (0.003, 120))
 
-# A length that falls to this share of the going rate per token fits into gaps, and needs no pattern.
+# A length that falls to this share of the going rate per token only fills gaps, and is left out.
 _NEGLIGIBLE = 1e-3
 
 
@@ -77,7 +77,8 @@ def round_solution(
 ) -> Counter[Pattern]:
     """Whole numbers of sequences from fractional ``uses``.
 
-    Uses are rounded down, and then up while pieces last. The few that remain go where they fit best.
+    Uses are rounded down, and then up while pieces last. The few that remain go where they fit
+    best.
     """
     ranked = sorted(uses, key=uses.get, reverse=True)
     left, whole = Counter(histogram), Counter()

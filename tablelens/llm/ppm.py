@@ -68,7 +68,8 @@ class ContextTree:
         longer = np.zeros(len(grams), np.int64)
         for length in range(self.order + 1, 0, -1):
             keys = _suffix_keys(grams[uncoded].astype(np.int64), length)
-            nodes, counts = _places(self._contexts, keys >> 8), self._counts[_places(self._keys, keys)]
+            nodes = _places(self._contexts, keys >> 8)
+            counts = self._counts[_places(self._keys, keys)]
             escapes = self._n_followers[nodes] - self._n_followers[longer]
             totals = self._totals[nodes] - self._ruled_out[longer] + escapes
             shares = np.where(counts > 0, counts, escapes)

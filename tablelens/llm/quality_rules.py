@@ -23,8 +23,9 @@ def learn_quality_rules(
     """Ordered rules for rejection, from ``labels`` (``doc_id``, ``quality``: 0 for junk, or 1).
 
     They are fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id.
-    Labels that are null or name no document are ignored. A document with several labels is junk only
-    if all say so, and one with several rows counts once. Without both kinds there are no rules.
+    Labels that are null or name no document are ignored. A document with several labels is junk
+    only if all say so, and one with several rows counts once. Without both kinds there are no
+    rules.
     """
     chosen = (
         labels.select("doc_id", "quality")

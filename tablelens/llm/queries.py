@@ -86,7 +86,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's candidates and secrets, where these lie, and a digest of its redacted text."""
+    """Each document's candidates, where its secrets lie, and a digest of its redacted text."""
     docs = load_documents(spark, data_dir)
     scanner = starter_scanner(spark, vocabulary_words(tokenizer_path(BYTE_TOKENIZER)))
     secrets = F.filter("scan.candidates", lambda candidate: candidate["is_secret"])

@@ -72,7 +72,9 @@ def screen(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """The rows that may hold candidates and their kinds, found without decoding any text."""
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(_SCREENS.values())))
     suspects = texts.take(rows)
-    hits = [pc.match_substring_regex(suspects, pattern).to_pylist() for pattern in _SCREENS.values()]
+    hits = [
+        pc.match_substring_regex(suspects, pattern).to_pylist() for pattern in _SCREENS.values()
+    ]
     for row, *found in zip(rows.to_pylist(), *hits):
         yield row, [kind for kind, hit in zip(_SCREENS, found) if hit]
 

@@ -33,6 +33,7 @@ _ISSUED_FORMATS = (
 _SECRET_NAMES = """password passwd pwd db_password DB_PASSWORD secret client_secret SECRET_KEY token
     TOKEN access_token authToken api_key apiKey API_KEY private_key credentials""".split()
 _ASSIGNMENTS = (("=", ""), (" = ", ""), (": ", ""), (' = "', '"'), ("='", "'"), ('": "', '",'))
+_VARIABLE_FORMS = ("<{}>", "${{{}}}", "${}", "{{{{{}}}}}", "%({})s")
 
 _SETTINGS_PATHS = (".env", "config/production.yml", "deploy/values.yaml", "app/settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.md", "tests/test_login.py", "examples/client.js")
@@ -81,9 +82,9 @@ class _Maker:
         slug = f"{self._words(between(3, 6), pick('-_/'))}{pick(['', '-'])}{between(1, 2030)}"
         placeholders = [
             pick("xX*.0") * between(6, 40),
-            (pick([string.digits, string.ascii_lowercase, "1234567890abcdef"]) * 4)[: between(6, 40)],
+            (pick([string.digits, string.ascii_lowercase, _HEX]) * 4)[: between(6, 40)],
             f"{pick(CUES['sample'])}{pick('_-')}{pick(_SECRET_NAMES)}",
-            pick(["<{}>", "${{{}}}", "${}", "{{{{{}}}}}", "%({})s"]).format(pick([name, name.upper()])),
+            pick(_VARIABLE_FORMS).format(pick([name, name.upper()])),
             pick(["self.{}", "os.{}[", "{}(", "get_{}()", "config.{}", "{}"]).format(name),
             self._words(between(1, 3), " ").title().replace(" ", ""),
         ]

@@ -1,4 +1,4 @@
-"""Finding and redacting credentials: generous patterns, then a random forest against false alarms."""
+"""Finding and redacting credentials: generous patterns, then a forest against false alarms."""
 
 from __future__ import annotations
 
@@ -43,7 +43,8 @@ class SecretScanner:
 
         A candidate has ``start`` and ``end`` in characters, ``kind``, ``score`` and ``is_secret``;
         its value is left out so that reports spread no secrets. ``path`` says where the text came
-        from and may be null. A null or empty text has no candidates. Each row is scanned on its own.
+        from and may be null. A null or empty text has no candidates. Each row is scanned on its
+        own.
         """
 
         @F.arrow_udf(f"candidates array<struct<{_CANDIDATE}>>, redacted string")

@@ -31,8 +31,8 @@ def encode(text: Column | str, model_path: str) -> Column:
 
     Spans are half-open and count UTF-8 bytes of the text as given. They follow each other without
     gaps. A character that becomes several pieces belongs to the last of them, and the others are
-    empty, as is a space that the model puts in front. There are no begin or end ids. A null or empty
-    text has no pieces, and a long one is encoded whole.
+    empty, as is a space that the model puts in front. There are no begin or end ids. A null or
+    empty text has no pieces, and a long one is encoded whole.
     """
     model = load_piece_model(model_path)
 

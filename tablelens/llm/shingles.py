@@ -18,8 +18,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The ascending hashes of each text's distinct runs of ``width`` words.
 
-    Words are parted by ASCII white space, with A to Z lower-cased. A text of fewer words is a single
-    shingle, and one without words has none.
+    Words are parted by ASCII white space, with A to Z lower-cased. A text of fewer words is a
+    single shingle, and one without words has none.
     """
     for text in texts.cast(pa.large_binary()).to_pylist():
         words = text.lower().split()
@@ -44,8 +44,8 @@ def jaccard_matcher(
 ) -> Callable[[int, np.ndarray], np.ndarray]:
     """A test of one of ``sets`` against others: is intersection over union at least ``threshold``?
 
-    Each set is first replaced by how it differs from the set of the shingles that most of them have.
-    That keeps all symmetric differences, and shrinks near copies to their few edits.
+    Each set is first replaced by how it differs from the set of the shingles that most of them
+    have. That keeps all symmetric differences, and shrinks near copies to their few edits.
     """
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     owners = np.repeat(np.arange(len(sets)), sizes)

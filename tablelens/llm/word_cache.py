@@ -83,7 +83,7 @@ class WordCache:
     def _batches(
         self, data: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per batch, each word's place in the cache and the number of tokens that each text gets."""
+        """Per batch, each word's place in the cache and how many tokens each text gets."""
         for bounds in word_batches(data, offsets, self._separators, self._batch_bytes):
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
             codes = self._learn(pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers))

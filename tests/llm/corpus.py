@@ -8,6 +8,8 @@ import re
 import string
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
@@ -48,6 +50,13 @@ def sha256(text: str | None) -> str:
     return hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def sql_rows(statement: str, rows: list[tuple[int | None, str | None]]) -> list[tuple]:
+    """What DuckDB answers when ``documents`` holds these ids and texts."""
+    table = pa.table(pa.array(rows, pa.struct({"doc_id": pa.int64(), "text": pa.string()})))
+    with duckdb.connect() as connection:
+        return connection.register("documents", table).sql(statement).fetchall()
+
+
 def prose(seed: int, n_words: int, syllables: str = "th he in er an re on ed ly ing") -> str:
     """Random words of a few syllables, a line to about fifteen of them."""
     dice, parts = random.Random(seed), syllables.split()
@@ -63,7 +72,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
-    """``ODD_TEXTS``, a very long text, copies, a repeated row, a reused id and a row without one."""
+    """``ODD_TEXTS``, a very long text, copies, a repeated row, a reused id and a null id."""
     copied = prose(1, 60)
     others = [(-5, prose(2, 30_000)), (2**62, copied), (70, copied), (70, copied)]
-    return [*enumerate(ODD_TEXTS), *others, (71, "one text"), (71, "two texts"), (None, prose(3, 30))]
+    return [
+        *enumerate(ODD_TEXTS), *others, (71, "one text"), (71, "two texts"), (None, prose(3, 30))
+    ]

@@ -24,7 +24,9 @@ def root_by_hand(text):
 
 
 def versions(spark, pairs):
-    texts = frame(spark, "doc_id int, old string, new string", [(n, *p) for n, p in enumerate(pairs)])
+    texts = frame(
+        spark, "doc_id int, old string, new string", [(n, *p) for n, p in enumerate(pairs)]
+    )
     return texts.withColumns({side: merkle_tree(side) for side in ("old", "new")})
 
 
@@ -35,7 +37,9 @@ def test_roots_match_plain_python_without_python_in_the_plan(spark, corpus, rows
 
 
 def test_likeness_weighs_shared_paragraphs_and_is_one_only_for_equal_texts(spark):
-    pairs = [(None, ""), ("a\nb", "a\nb"), ("a\nb", "b\na"), ("a", "b"), ("long one\na", "long one\nb")]
+    pairs = [
+        (None, ""), ("a\nb", "a\nb"), ("a\nb", "b\na"), ("a", "b"), ("long one\na", "long one\nb")
+    ]
     found = versions(spark, pairs).select("doc_id", likeness(F.col("old"), F.col("new")))
     assert_rows(found, enumerate([1.0, 1.0, 8 / 10, 0.0, 18 / 24]))
 
@@ -46,7 +50,13 @@ def test_differing_branches_lead_to_just_the_edited_paragraphs(spark):
     trees = versions(spark, [*pairs, ("a", "a\na")])
     assert_rows(
         locate_edits(trees).drop("section"),
-        [(0, "added", 10), (0, "removed", 50), (0, "added", 51), (0, "removed", 120), (3, "added", 1)],
+        [
+            (0, "added", 10),
+            (0, "removed", 50),
+            (0, "added", 51),
+            (0, "removed", 120),
+            (3, "added", 1),
+        ],
     )
     _, old, new = trees.filter("doc_id = 0").first()
     changed = {section.digest for section in new.sections} - {s.digest for s in old.sections}

@@ -30,9 +30,13 @@ def textbook_bits(training, text, order):
     for at in range(order, len(data)):
         excluded = set()
         for length in range(order, -1, -1):
-            counts = {b: n for b, n in followers[data[at - length : at]].items() if b not in excluded}
+            counts = {
+                b: n for b, n in followers[data[at - length : at]].items() if b not in excluded
+            }
             if counts:
-                bits += math.log2((sum(counts.values()) + len(counts)) / counts.get(data[at], len(counts)))
+                bits += math.log2(
+                    (sum(counts.values()) + len(counts)) / counts.get(data[at], len(counts))
+                )
             if data[at] in counts:
                 break
             excluded |= set(counts)
@@ -43,15 +47,22 @@ def textbook_bits(training, text, order):
 
 def train(spark, **options):
     unusable = [(None, "unlabelled text"), ("xx", None), ("en", "")]
-    return train_language_model(frame(spark, "lang string, text string", TRAINING + unusable), **options)
+    return train_language_model(
+        frame(spark, "lang string, text string", TRAINING + unusable), **options
+    )
 
 
 @pytest.mark.parametrize("order", [0, 3, 5])
 def test_code_lengths_are_exact_across_windows(spark, monkeypatch, order):
     model = train(spark, order=order)
-    texts = [text or "" for text in ODD_TEXTS] + [prose(9, 80, parts) for parts in SYLLABLES.values()]
+    texts = [text or "" for text in ODD_TEXTS] + [
+        prose(9, 80, parts) for parts in SYLLABLES.values()
+    ]
     expected = [
-        [textbook_bits([t for name, t in TRAINING if name == lang], text, order) for lang in model.trees]
+        [
+            textbook_bits([t for name, t in TRAINING if name == lang], text, order)
+            for lang in model.trees
+        ]
         for text in texts
     ]
     monkeypatch.setattr(ppm, "_WINDOW_BYTES", 101)

@@ -29,7 +29,9 @@ as published by the Free Software Foundation; either version 2 of the License"""
 
 # Pairs of markup and the regular expression that it stands for, over words of one letter.
 LEAVES = [("a", "a"), ("b", "b"), ('<<var;name="x";match="a b|c|">>', "(?:ab|c|)")]
-LEAVES += [(f'<<var;name="x";match="{bounds}">>', bounds) for bounds in (".{1,2}", ".{0,1}", ".+", ".*")]
+LEAVES += [
+    (f'<<var;name="x";match="{bounds}">>', bounds) for bounds in (".{1,2}", ".{0,1}", ".+", ".*")
+]
 
 
 def joined(parts):
@@ -41,7 +43,9 @@ def optional(parts):
     return f"<<beginOptional>>{markup}<<endOptional>>", f"(?:{pattern})?"
 
 
-regions = st.recursive(st.sampled_from(LEAVES), lambda inner: st.lists(inner).map(optional), max_leaves=4)
+regions = st.recursive(
+    st.sampled_from(LEAVES), lambda inner: st.lists(inner).map(optional), max_leaves=4
+)
 
 
 @settings(deadline=None, max_examples=400)
@@ -76,7 +80,8 @@ def test_mandatory_wording_must_match_exactly(text, labels):
 
 
 @pytest.mark.parametrize(
-    "markup", ["a <<beginOptional>> b", "a <<endOptional>>", "a <<other>>", 'a <<var;match="[0-9]">>', ""]
+    "markup",
+    ["a <<beginOptional>> b", "a <<endOptional>>", "a <<other>>", 'a <<var;match="[0-9]">>', ""],
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError, match="faulty"):
@@ -101,7 +106,9 @@ def test_the_report_finds_every_place_of_the_base_phrases(spark, corpus, rows):
             if words[at : at + phrase.count(" ") + 1] == phrase.split()
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        expected.append(
+            (doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()})))
+        )
     report = queries.license_scan(spark, corpus).collect()
     assert_rows([row[:6] for row in report], expected)
     for row in report:

@@ -7,10 +7,10 @@ from collections import defaultdict
 import pytest
 
 from tablelens import filesystem
-from tablelens.llm import queries
+from tablelens.llm import queries, queries_sql
 from tablelens.llm.line_dedup import dedup_batch, dedup_lines
 from tablelens.llm.line_runs import LineRuns
-from tests.llm.corpus import ascii_lower, documents, sha256
+from tests.llm.corpus import ascii_lower, documents, sha256, sql_rows
 from tests.support import Stop, assert_rows, final_plan, frame, stop
 
 LINE = "Accept all cookies to read the rest of É"
@@ -39,6 +39,7 @@ def hashed(spark, pairs):
 def test_the_report_matches_brute_force(spark, corpus, rows):
     expected = [(doc_id, *counts, sha256(text)) for doc_id, text, *counts in brute_force(rows)]
     assert_rows(queries.line_dedup(spark, corpus), expected)
+    assert_rows(sql_rows(queries_sql.LINE_DEDUP, rows), expected)
 
 
 @pytest.mark.parametrize(("session", "n_batches"), [("spark", 1), ("crowded", 4)])

@@ -14,11 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablelens.llm import group_links, queries
+from tablelens.llm import group_links, queries, queries_sql
 from tablelens.llm.hamming_index import SignatureLayout, shared_buckets
 from tablelens.llm.near_dedup import near_duplicates
 from tablelens.llm.shingles import jaccard_matcher
-from tests.llm.corpus import ascii_lower, documents, words_of
+from tests.llm.corpus import ascii_lower, documents, sql_rows, words_of
 from tests.support import assert_rows, frame
 
 
@@ -33,7 +33,9 @@ def least_reachable(nodes, links):
 
 def brute_force(rows, percent):
     sets = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda r: r[1] or ""):
+    for doc_id, text in sorted(
+        (row for row in rows if row[0] is not None), key=lambda r: r[1] or ""
+    ):
         words = words_of(ascii_lower(text))
         sets[doc_id] = {" ".join(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} - {""}
     links = [
@@ -41,7 +43,9 @@ def brute_force(rows, percent):
         for (one, mine), (other, theirs) in combinations(sets.items(), 2)
         if not mine.isdisjoint(theirs) and 100 * len(mine & theirs) >= percent * len(mine | theirs)
     ]
-    return [(n, len(sets[n]), least, n == least) for n, least in least_reachable(sets, links).items()]
+    return [
+        (n, len(sets[n]), least, n == least) for n, least in least_reachable(sets, links).items()
+    ]
 
 
 def numbered(first, last, prefix="w"):
@@ -49,7 +53,9 @@ def numbered(first, last, prefix="w"):
 
 
 def test_the_report_matches_brute_force(spark, corpus, rows):
-    assert_rows(queries.near_dedup(spark, corpus), brute_force(rows, 85))
+    expected = brute_force(rows, 85)
+    assert_rows(queries.near_dedup(spark, corpus), expected)
+    assert_rows(sql_rows(queries_sql.NEAR_DEDUP, rows), expected)
 
 
 def test_chains_floods_and_borderline_pairs_in_blocks_of_a_few_rows(crowded):
@@ -59,14 +65,18 @@ def test_chains_floods_and_borderline_pairs_in_blocks_of_a_few_rows(crowded):
         edited = dice.sample(range(120), dice.choice([1, 1, 2, 3, 4]))
         texts.append(" ".join(f"e{copy}" if n in edited else word for n, word in enumerate(base)))
     # 16 of 20 shingles are exactly at the threshold, and 79 of 99 just under it.
-    texts += [numbered(0, 24, "at"), numbered(0, 20, "AT"), numbered(0, 103, "u"), numbered(0, 83, "u")]
+    texts += [
+        numbered(0, 24, "at"), numbered(0, 20, "AT"), numbered(0, 103, "u"), numbered(0, 83, "u")
+    ]
     texts += ["a b", "A\tb ", "a b c", "É b", "é b", "", " ", None] + [" ".join(base)] * 60
     dice.shuffle(texts)
     rows = list(enumerate(texts, start=-20))
     assert_rows(near_duplicates(documents(crowded, rows), block_rows=8), brute_force(rows, 80))
 
 
-@pytest.mark.parametrize("layout", [SignatureLayout(4, 6, 0), SignatureLayout(5, 4), SignatureLayout(3, 8, 2)])
+@pytest.mark.parametrize(
+    "layout", [SignatureLayout(4, 6, 0), SignatureLayout(5, 4), SignatureLayout(3, 8, 2)]
+)
 def test_every_pair_within_the_radius_shares_a_bucket(spark, layout):
     dice, rows = np.random.default_rng(0), []
     for pair in range(60):
@@ -81,7 +91,9 @@ def test_every_pair_within_the_radius_shares_a_bucket(spark, layout):
         assert layout.matcher(pa.array(chunks))(0, np.array([1])).all()
         rows += [(2 * pair, chunks[0]), (2 * pair + 1, chunks[1])]
     buckets = defaultdict(set)
-    for row in shared_buckets(frame(spark, "node long, signature array<long>", rows), layout).collect():
+    for row in shared_buckets(
+        frame(spark, "node long, signature array<long>", rows), layout
+    ).collect():
         buckets[row.node].add(row.group)
     assert all(buckets[2 * pair] & buckets[2 * pair + 1] for pair in range(60))
 
@@ -99,7 +111,10 @@ def test_signature_distances_follow_the_binomial_law_that_the_radius_relies_on()
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=8), st.fractions(0, 1, max_denominator=12))
+@given(
+    st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=8),
+    st.fractions(0, 1, max_denominator=12),
+)
 def test_sets_are_compared_exactly(sets, threshold):
     matches = jaccard_matcher(pa.array(map(sorted, sets), pa.list_(pa.int64())), threshold)
     for place, one in enumerate(sets):
@@ -120,10 +135,13 @@ def test_a_flood_costs_linear_work_in_small_tiles_and_its_outsiders_are_still_li
         return lambda one, others: abs(numbers[others] - numbers[one]) <= 1
 
     def measured(tiles, *arguments):
-        tile_sizes.extend(row[2] for row in tiles.groupBy("low", "high").agg(F.count("*")).collect())
+        tile_sizes.extend(
+            row[2] for row in tiles.groupBy("low", "high").agg(F.count("*")).collect()
+        )
         return find_roots(tiles, *arguments)
 
     monkeypatch.setattr(group_links, "_roots", measured)
     links = group_links.spanning_links(members, nodes, neighbours, block_weight=50).collect()
     assert least_reachable(values, links) == dict.fromkeys(values, 3) | {0: 0, 1: 0, 2: 2}
-    assert max(tile_sizes) < 150 and sum(tile_sizes) < 4 * len(values) and len(links) < 3 * len(values)
+    assert max(tile_sizes) < 150 and sum(tile_sizes) < 4 * len(values)
+    assert len(links) < 3 * len(values)

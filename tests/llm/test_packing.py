@@ -39,7 +39,9 @@ def sequence_lengths(pieces):
     return filled
 
 
-def test_the_report_places_every_piece_in_nearly_full_sequences(spark, corpus, rows, byte_tokenizer):
+def test_the_report_places_every_piece_in_nearly_full_sequences(
+    spark, corpus, rows, byte_tokenizer
+):
     pieces = queries.sequence_packing(spark, corpus).collect()
     expected = [piece[:5] for piece in expected_pieces(rows, byte_tokenizer, 1024)]
     assert_rows([piece[:5] for piece in pieces], expected)

@@ -14,7 +14,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, byte_toke
     clean = {n: prose(n, 150) for n in range(100, 110)}
     rows = [(n, f"{BANNER}\n{text}") for n, text in clean.items()] + odd_rows()
     flat = prose(200, 150).replace("\n", " ")
-    rows += [(200, flat), (201, f"{flat} more"), (300, f"{prose(300, 80)} password=4be1c09d7a35f8e2c6")]
+    rows += [
+        (200, flat), (201, f"{flat} more"), (300, f"{prose(300, 80)} password=4be1c09d7a35f8e2c6")
+    ]
     docs = documents(spark, rows)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
@@ -31,7 +33,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, byte_toke
     assert texts["line_dedup"].keys() == texts["language_id"].keys()
     assert {n: texts["line_dedup"][n] for n in clean} == clean | {109: f"{BANNER}\n{clean[109]}"}
     assert texts["line_dedup"].keys() - texts["near_dedup"].keys() == {201, 2**62, None}
-    assert texts["secret_scan"] == texts["near_dedup"] | {300: f"{prose(300, 80)} password=[REDACTED]"}
+    assert texts["secret_scan"] == texts["near_dedup"] | {
+        300: f"{prose(300, 80)} password=[REDACTED]"
+    }
     library, in_order = Tokenizer.from_file(byte_tokenizer), sorted(pieces)
     for doc_id, text in texts["secret_scan"].items():
         *ids, end = [token for piece in in_order if piece.doc_id == doc_id for token in piece.ids]

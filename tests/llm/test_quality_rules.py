@@ -30,7 +30,9 @@ def brute_force(doc_id, text):
 def test_the_report_matches_brute_force_without_python_or_a_shuffle(spark, corpus, rows):
     report = queries.quality_rules(spark, corpus)
     found = report.collect()
-    assert_rows([[row[name] for name in BASE] for row in found], [brute_force(*row) for row in rows])
+    assert_rows(
+        [[row[name] for name in BASE] for row in found], [brute_force(*row) for row in rows]
+    )
     assert all(row.kept == (not row.base_failed and row.rejected_by is None) for row in found)
     assert not any(node in final_plan(report) for node in ("Python", "Arrow", "Exchange"))
 
@@ -38,7 +40,15 @@ def test_the_report_matches_brute_force_without_python_or_a_shuffle(spark, corpu
 def test_overlapping_repeats_and_thresholds(spark):
     dice, eight = random.Random(0), "a b c d e f g h"
     texts = ["".join(dice.choices(["a ", "b ", "a\n", " "], k=n)) for n in range(90)]
-    texts += [eight, f"{eight} {eight}", "x " * 8, "x " * 9, "a\n a\na\n \n \n<é>", prose(0, 19), prose(0, 20)]
+    texts += [
+        eight,
+        f"{eight} {eight}",
+        "x " * 8,
+        "x " * 9,
+        "a\n a\na\n \n \n<é>",
+        prose(0, 19),
+        prose(0, 20),
+    ]
     texts += [f"{eight} i {prose(1, n)} {eight} i" for n in (41, 42)]
     found = judge_quality(documents(spark, enumerate(texts)), rules=[]).select(*BASE)
     assert_rows(found, [brute_force(*row) for row in enumerate(texts)])
@@ -69,7 +79,11 @@ def test_the_first_rule_that_holds_is_named(spark):
     judged = judge_quality(docs, [Rule((longer, shorter)), Rule((longer,))])
     assert_rows(
         judged.select("doc_id", "rejected_by", "kept"),
-        [(25, None, True), (30, "n_words > 25 AND n_words <= 30", False), (31, "n_words > 25", False)],
+        [
+            (25, None, True),
+            (30, "n_words > 25 AND n_words <= 30", False),
+            (31, "n_words > 25", False),
+        ],
     )
 
 

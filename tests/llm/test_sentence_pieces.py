@@ -16,7 +16,9 @@ from tests.support import assert_rows, frame
 FRAGMENTS = [*"  \n\ta▁é日😀ﬁ①㍿ｶﾞ΅̣　​\x01각", "the", "e", "\U000e0001"]
 
 
-def variant(path, folder, rules="", squeeze=False, prefix=True, fallback=True, kind=TrainerSpec.BPE):
+def variant(
+    path, folder, rules="", squeeze=False, prefix=True, fallback=True, kind=TrainerSpec.BPE
+):
     """The model at ``path`` with other settings. Its pieces stay as they are."""
     with open(path, "rb") as file:
         model = ModelProto.FromString(file.read())
@@ -65,12 +67,16 @@ def test_ids_and_spans_match_the_library_under_any_normalisation(
         for _ in range(1_500)
     ]
     library = SentencePieceProcessor(model_file=path)
-    for text, found in documents(spark, enumerate(texts)).select("text", encode("text", path)).collect():
+    for text, found in documents(spark, enumerate(texts)).select(
+        "text", encode("text", path)
+    ).collect():
         wanted = [(p.id, p.begin, p.end) for p in library.encode_as_proto(text).pieces]
         assert list(zip(*found)) == wanted, repr(text)
 
 
-def test_a_piece_points_at_the_source_bytes_that_were_rewritten_into_it(spark, piece_model, tmp_path):
+def test_a_piece_points_at_the_source_bytes_that_were_rewritten_into_it(
+    spark, piece_model, tmp_path
+):
     path, text = variant(piece_model, tmp_path, "nmt_nfkc", squeeze=True), "  ﬁne   ｄａｙ "
     (found,) = documents(spark, [(1, text)]).select(encode("text", path)).first()
     sources = [text.encode()[start:end].decode() for start, end in zip(found.starts, found.ends)]

@@ -24,7 +24,9 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, final_plan
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　aZ9.é日😀", "'s", "'", "  ", " the", "<|endoftext|>"]
-tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join))
+tricky_texts = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
+)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +84,9 @@ def test_merges_in_another_order_and_stored_truncation_are_handled(byte_tokenize
     expected = reordered.encode(text).ids
     reordered.enable_truncation(8)
     reordered.save(str(tmp_path / "reordered.json"))
-    assert encoded(JsonTokenizer(str(tmp_path / "reordered.json")).word_cache(), [text]) == [expected]
+    assert encoded(
+        JsonTokenizer(str(tmp_path / "reordered.json")).word_cache(), [text]
+    ) == [expected]
 
 
 def test_batches_are_even_in_bytes_however_uneven_the_texts():
@@ -94,7 +98,9 @@ def test_batches_are_even_in_bytes_however_uneven_the_texts():
 def test_slices_hold_every_text_once():
     texts = ["", "x" * 100, "", "a", "bb", "y" * 30, ""]
     for n_bytes in (1, 10, 1_000):
-        assert [t for part in byte_slices(pa.array(texts), n_bytes) for t in part.to_pylist()] == texts
+        assert [
+            t for part in byte_slices(pa.array(texts), n_bytes) for t in part.to_pylist()
+        ] == texts
 
 
 def test_a_word_is_encoded_once_until_the_cache_is_full():
