@@ -44,7 +44,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the least ``doc_id`` in each group of near duplicates, at a similarity of 0.8.
+    """Keep one row, of the least ``doc_id``, of each group that a similarity of 0.8 links.
 
     Texts without words are in no group and stay. Rows without an id go.
     """
