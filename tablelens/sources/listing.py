@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,27 +25,42 @@ _ENTRY_SCHEMA = pa.schema(
 )
 _BATCH_ROWS = 10_000
 
+# Each reader goes through all names, so beyond this many that outweighs sharing the look-ups.
+_MOST_READERS = 4
+
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
     """List the top level of ``folder`` now, in the shape of the ``folder_listings`` table.
 
     Spark's file sources hide empty files, subfolders and names that start with ``_`` or ``.``, but
-    scripts often wait for just such marker files. So an executor asks the file system itself. No
-    file is opened. Subfolders have no size, and times are in UTC. The listing is staged, so that
-    every reader of the result sees the folder at the same moment.
+    scripts often wait for just such marker files. So executors ask the file system themselves. On
+    a mounted one, every task streams the names and looks up its own share of them, so none holds
+    the listing. Object stores and HDFS answer Arrow in one piece, which one task takes.
+
+    No file is opened. Subfolders have no size, and times are in UTC. The listing is staged, so that
+    every reader of the result sees the same rows.
     """
     storage, path = arrow_filesystem(spark, folder)
+    is_mounted = isinstance(storage, LocalFileSystem)
+    n_shares = min(spark.sparkContext.defaultParallelism, _MOST_READERS) if is_mounted else 1
+
+    def entries_of(share: int) -> Iterator[FileInfo]:
+        if not is_mounted:
+            yield from storage.get_file_info(FileSelector(path))
+            return
+        with os.scandir(path) as names:
+            own = (n.path for n in names if zlib.crc32(os.fsencode(n.name)) % n_shares == share)
+            yield from (e for e in map(storage.get_file_info, own) if e.type != FileType.NotFound)
 
-    def list_entries(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = storage.get_file_info(FileSelector(path))
-        for start in range(0, len(entries), _BATCH_ROWS):
-            batch = entries[start : start + _BATCH_ROWS]
-            columns = zip(*((entry.base_name, entry.size, entry.mtime) for entry in batch))
-            yield pa.record_batch([list(column) for column in columns], schema=_ENTRY_SCHEMA)
+    def list_entries(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (number for batch in shares for number in batch["id"].to_pylist()):
+            for batch in batched(entries_of(share), _BATCH_ROWS):
+                columns = zip(*((entry.base_name, entry.size, entry.mtime) for entry in batch))
+                yield pa.record_batch([list(column) for column in columns], schema=_ENTRY_SCHEMA)
 
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     listed_at = F.lit(now.isoformat()).cast("timestamp_ntz").alias("listed_at")
-    entries = spark.range(1, numPartitions=1).mapInArrow(list_entries, _ENTRY_COLUMNS)
+    entries = spark.range(n_shares, numPartitions=n_shares).mapInArrow(list_entries, _ENTRY_COLUMNS)
     return materialize(entries.select("file_name", listed_at, "size_bytes", "modified_at"))
 
 
@@ -56,8 +74,8 @@ def note_new_entries(spark: SparkSession, folder: str, listings_path: str) -> No
 def folder_stream(spark: SparkSession, folder: str, listings_path: str) -> DataFrame:
     """The entries of ``folder``, hidden and empty ones included, as a stream of listing rows.
 
-    They pass through a table at ``listings_path``. The folder is listed now, and a stream that keeps
-    running sees more whenever ``note_new_entries`` is called.
+    They pass through a table at ``listings_path``. The folder is listed now, and a stream that
+    keeps running sees more whenever ``note_new_entries`` is called.
     """
     note_new_entries(spark, folder, listings_path)
     return parquet_stream(spark, listings_path, SCHEMAS["folder_listings"])
