@@ -54,6 +54,7 @@ _OPTIONS = {
     "--country": {"default": COUNTRY},
     "--origin": {"type": date.fromisoformat, "default": PERIOD_ORIGIN, "help": "start of a period"},
     "--at-once": {"type": int, "default": 8, "help": "how many scripts may run side by side"},
+    "--read-only": {"action": "store_true", "help": "no script writes, so run equal ones once"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'"},
 }
 _SCRIPT_TABLES = ("--metadata-table", "--history-table")
@@ -186,11 +187,12 @@ def _release_waves(spark: SparkSession, args: Namespace) -> DataFrame:
     return dependencies.release_waves(_listings(spark, args), args.output, _tables(args))
 
 
-@_command("execute-scripts", *_LISTINGS, "--scripts", "--at-once", *_SCRIPT_TABLES)
+@_command("execute-scripts", *_LISTINGS, "--scripts", "--at-once", "--read-only", *_SCRIPT_TABLES)
 def _execute_scripts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the ready scripts and those that they release, recording every outcome."""
     texts = execution.read_script_texts(spark, args.scripts)
-    return execution.execute_scripts(_listings(spark, args), texts, _tables(args), args.at_once)
+    listings = _listings(spark, args)
+    return execution.execute_scripts(listings, texts, _tables(args), args.at_once, args.read_only)
 
 
 @_command("record-results", "--reports", "--state", *_SCRIPT_TABLES)

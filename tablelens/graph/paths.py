@@ -80,11 +80,15 @@ def finish_times(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = stage(edges.join(carried, "node").selectExpr("node", "parent", "finish AS lag"))
 
     def relaxed() -> Staged:
-        offers = join_lookup(links.rows, carried.withColumnRenamed("node", "parent"), "parent", "left")
+        upstream = carried.withColumnRenamed("node", "parent")
+        offers = join_lookup(links.rows, upstream, "parent", "left")
+        # A link offers its node a finish, and tells its parent that it is still needed.
         at_both_ends = f"""stack(2, node, {_saturated_sum("finish", "lag")}, is_final, NULL, false,
             parent, 0L, true, NULL, true)"""
         times = (
-            carried.selectExpr("node", "finish", "true AS is_sure", "is_final", "false AS is_needed")
+            carried.selectExpr(
+                "node", "finish", "true AS is_sure", "is_final", "false AS is_needed"
+            )
             .union(offers.selectExpr(at_both_ends))
             .groupBy("node")
             .agg(

@@ -99,8 +99,9 @@ def refresh_cycle(
     inputs = fingerprint(reports, files.select("file_name"))
     if not (before.latest() and before.latest().is_made_from(inputs)):
         metadata, history = tables.read(spark)
+        states = script_states(metadata, dependency_graph(metadata, history, files))
         with before.new_version(inputs=inputs) as version:
-            version.write(states=script_states(metadata, dependency_graph(metadata, history, files)))
+            version.write(states=states)
     cycle = before.latest().number
     if after.latest() and after.latest().number == cycle:
         return after.read("transitions")

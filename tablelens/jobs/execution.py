@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 import secrets
 import time
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 from itertools import batched, count
@@ -24,13 +26,21 @@ from tablelens.operators.runs import status_rebuild
 from tablelens.operators.scripts import as_parents, pending_scripts, successes
 from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.staging import compute, materialize
+from tablelens.plans.staging import compute, discarding_staged, materialize, scratch_path, stage
 from tablelens.sources.catalog import ScriptTables, append_rows, replace_rows, table_scan
-from tablelens.sources.tables import SCHEMAS
+from tablelens.sources.incremental import AppendOnlyTable
 
 # Outcomes are written to the history after at most this many scripts.
 _SCRIPTS_PER_COMMIT = 1_000
 
+_OUTCOME = """work string, status string, execution_duration bigint, error_message string,
+    execution_time timestamp_ntz"""
+
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])++", re.DOTALL)
+_NO_CODE = re.compile(rf"(?:{_COMMENT}|\s)*+", re.DOTALL)
+
 
 def read_script_texts(spark: SparkSession, root: str) -> DataFrame:
     """The ``sql_text`` of the ``.sql`` files under ``root``, by ``script_path`` like /a/b.sql."""
@@ -42,27 +52,54 @@ def read_script_texts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@discarding_staged()
 def execute_scripts(
-    listings: DataFrame, texts: DataFrame, tables: ScriptTables, at_once: int = 8
+    listings: DataFrame,
+    texts: DataFrame,
+    tables: ScriptTables,
+    at_once: int = 8,
+    read_only: bool = False,
+    prepare: Callable[[SparkSession], None] = lambda session: None,
 ) -> DataFrame:
     """Run pending scripts wave by wave until none is ready, and return the attempts by ``wave``.
 
-    ``texts`` holds the ``sql_text`` for each ``script_path``: one Spark SQL statement, or a
-    ``BEGIN ... END`` block. Up to ``at_once`` scripts share the cluster. A script gets one attempt,
-    and only a success releases its children. Outcomes go to the history as the run proceeds and to
-    the catalog at its end. After a stop, only scripts whose outcome was not yet in the history, or
-    that failed, run again; so write scripts that can be repeated.
+    ``texts`` holds the ``sql_text`` for each ``script_path``: Spark SQL statements parted by
+    semicolons, or a ``BEGIN ... END`` block. Up to ``at_once`` scripts share the cluster, each in a
+    new session that ``prepare`` has set up, so their temporary views cannot clash. If all scripts
+    are ``read_only``, such as reports and checks, each distinct text runs once and Spark joins its
+    outcome to all scripts that have it.
+
+    A script gets one attempt, and only a success releases its children. Outcomes go to the history
+    as the run proceeds and to the catalog at its end. After a stop, only scripts whose outcome was
+    not yet in the history, or that failed, run again; so write scripts that can be repeated.
     """
     spark = listings.sparkSession
     add_run_id_column(spark, tables.history)
     _merge_statuses(spark, tables)
     metadata, history = tables.read(spark)
     supplied = with_all_files(pending_scripts(metadata), newest_listing(listings))
-    scripts = materialize(
-        join_lookup(supplied.select("script_id", "script_path"), texts, "script_path", "left")
+    work = F.expr("sha2(coalesce(sql_text, ''), 256)" if read_only else "string(script_id)")
+    with_text = join_lookup(
+        supplied.select("script_id", "script_path"), texts, "script_path", "left"
     )
+    scripts = materialize(with_text.withColumn("work", work))
+    outcomes = AppendOnlyTable(spark, scratch_path(spark, "outcomes"), _OUTCOME, ["work"])
+    attempt = partial(_attempt, spark, prepare)
     waits = materialize(unmet_parents(pending_scripts(metadata), history))
 
+    def run_wave(due: DataFrame) -> None:
+        """Run what has no outcome yet, fetched a partition at a time, and log all of ``due``."""
+        known = outcomes.read()
+        if read_only:
+            append_rows(join_lookup(due, known, "work"), tables.history)
+        untried = due.dropDuplicates(["work"]).join(known, "work", "left_anti")
+        for some in batched(untried.toLocalIterator(), _SCRIPTS_PER_COMMIT):
+            results = pa.Table.from_pylist(map_concurrently(spark, attempt, some, at_once))
+            news = spark.createDataFrame(results, outcomes.schema).coalesce(1)
+            append_rows(join_lookup(due, news, "work"), tables.history)
+            if read_only:
+                outcomes.append_new(news)
+
     # Wave n is logged under the run id first_run_id + n, which tells this run's attempts apart.
     first_run_id = secrets.randbits(62)
     for wave in count():
@@ -71,9 +108,10 @@ def execute_scripts(
         )
         blocked = join_lookup(waits, as_parents(successes(attempts)), "parent_id", "left_anti")
         not_due = blocked.select("script_id").union(attempts.select("script_id"))
-        due = scripts.join(not_due, "script_id", "left_anti")
-        if not _run_wave(due, tables.history, first_run_id + wave, at_once):
+        due = stage(scripts.join(not_due, "script_id", "left_anti"))
+        if not due.n_rows:
             break
+        run_wave(due.rows.withColumn("run_id", F.lit(first_run_id + wave)))
     _merge_statuses(spark, tables)
     return attempts.select(
         (F.col("run_id") - first_run_id).cast("int").alias("wave"),
@@ -85,33 +123,30 @@ def execute_scripts(
     )
 
 
-def _run_wave(due: DataFrame, history_table: str, run_id: int, at_once: int) -> int:
-    """Run and log the ``due`` scripts, fetching them a partition at a time; return how many ran."""
-    spark = due.sparkSession
-    attempt, n_run = partial(_attempt, spark), 0
-    for scripts in batched(due.toLocalIterator(), _SCRIPTS_PER_COMMIT):
-        outcomes = pa.Table.from_pylist(map_concurrently(spark, attempt, scripts, at_once))
-        logged = spark.createDataFrame(outcomes, SCHEMAS["execution_history"])
-        append_rows(logged.withColumn("run_id", F.lit(run_id)).coalesce(1), history_table)
-        n_run += len(scripts)
-    return n_run
-
-
-def _attempt(spark: SparkSession, script: Row) -> dict[str, object]:
-    """Run one script and describe the outcome as a row of the history."""
-    started, error = time.monotonic(), ""
-    if script.sql_text is None:
-        error = f"No SQL text was found for the path {script.script_path}"
-    else:
-        try:
-            result = spark.sql(script.sql_text)
+def split_statements(text: str) -> list[str]:
+    """The statements of a script: cut at semicolons outside quotes and comments, or one block."""
+    if text[_NO_CODE.match(text).end() :].upper().startswith("BEGIN"):
+        return [text]
+    return [part for part in _STATEMENT.findall(text) if not _NO_CODE.fullmatch(part)]
+
+
+def _attempt(
+    spark: SparkSession, prepare: Callable[[SparkSession], None], script: Row
+) -> dict[str, object]:
+    """Run one text up to its first failing statement, and describe the outcome."""
+    statements, session = split_statements(script.sql_text or ""), spark.newSession()
+    prepare(session)
+    started, error = time.monotonic(), "" if statements else "No SQL was found at the script's path"
+    try:
+        for statement in statements:
+            result = session.sql(statement)
             if not result.isLocal():
                 # A command has run by now, but a query only runs when its rows are asked for.
                 compute(result)
-        except (PySparkException, Py4JJavaError) as failure:
-            error = str(failure) or type(failure).__name__
+    except (PySparkException, Py4JJavaError) as failure:
+        error = str(failure).partition("JVM stacktrace")[0].strip() or type(failure).__name__
     return {
-        "script_id": script.script_id,
+        "work": script.work,
         "status": FAILED if error else SUCCESS,
         "execution_duration": math.ceil((time.monotonic() - started) * 1000),
         "error_message": error,

@@ -48,8 +48,9 @@ def summarize(df: DataFrame, series: Sequence[Column]) -> list[Summary]:
     ends = ", ".join(str(q + side * _MARGIN) for q in QUARTILES.values() for side in (-1, 1))
     overviews = values.selectExpr(
         *(
-            f"""struct(count({v}) AS n, avg({v}) AS mean, stddev_samp({v}) AS std, min({v}) AS least,
-                max({v}) AS most, percentile_approx({v}, array({ends}), {_ACCURACY}) AS ends)"""
+            f"""struct(count({v}) AS n, avg({v}) AS mean, stddev_samp({v}) AS std,
+                min({v}) AS least, max({v}) AS most,
+                percentile_approx({v}, array({ends}), {_ACCURACY}) AS ends)"""
             for v in values.columns
         )
     ).first()

@@ -57,7 +57,7 @@ def join_lookup(
 
 
 def _common_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A hash that is equal on both sides whenever the keys join, or None if there is no such hash."""
+    """A hash that is equal on both sides whenever the keys join, or None if there is none."""
     comparable = []
     for key in keys:
         one, other = (side.select(named(key)).schema[0].dataType for side in (rows, lookup))

@@ -86,7 +86,7 @@ def discard(*tables: Staged) -> None:
 
 @contextmanager
 def discarding_staged() -> Iterator[None]:
-    """Free all that a block, or a decorated job, stages. What it returns must be stored elsewhere."""
+    """Free all that a block or a decorated job stages. Its results must be stored elsewhere."""
     paths: dict[str, SparkSession] = {}
     token = _short_lived.set(paths)
     try:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.jobs import recording
+from tablelens.jobs.execution import execute_scripts
 from tablelens.jobs.script_catalog import repair_catalog
 from tablelens.models.runs import duration_model, failure_model
 from tablelens.operators import runs, scripts
 from tablelens.operators.runs import STATUS_COLUMNS
+from tablelens.operators.sales import Sales
 from tablelens.plans.staging import scratch_path
 from tablelens.queries.defaults import TRAINING_CUTOFF
 from tablelens.queries.workspace import HISTORY, METADATA, catalog_and_history, registered
@@ -92,3 +94,17 @@ def run_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each script is expected to take, also one that has never run."""
     return duration_model(*catalog_and_history(spark, data_dir), TRAINING_CUTOFF)
+
+
+def execute_sql_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts, by wave, of running the pending reports and checks on orders and sales."""
+
+    def define_tables(session: SparkSession) -> None:
+        load_table(session, data_dir, "shop_orders").createTempView("shop_orders")
+        for name, table in vars(Sales.load(session, data_dir)).items():
+            table.createTempView(name)
+
+    listings = load_table(spark, data_dir, "folder_listings")
+    texts = load_table(spark, data_dir, "script_texts")
+    with registered(spark, data_dir, writable=[METADATA, HISTORY]) as tables:
+        return execute_scripts(listings, texts, tables, read_only=True, prepare=define_tables)

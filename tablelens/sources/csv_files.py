@@ -48,7 +48,8 @@ def csv_stream(
 ) -> DataFrame:
     """``csv_scan`` as a stream that picks up each file once.
 
-    It looks for unreadable files now; beside a stream that keeps running, repeat ``check_readable``.
+    It looks for unreadable files now; beside a stream that keeps running, repeat
+    ``check_readable``.
     """
     lines = stream_lines(spark, folder, files_per_batch)
     return parse_lines(_records(lines, schema), schema, missing)

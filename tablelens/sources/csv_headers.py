@@ -27,9 +27,8 @@ def parse_by_header(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
     lines are skipped. A line is valid if it has as many fields as its header, and only the others
     keep their text.
     """
-    headers = materialize(
-        lines.filter("is_header").select("file_path", split_fields(F.col("line_text")).alias("names"))
-    )
+    header_names = split_fields(F.col("line_text")).alias("names")
+    headers = materialize(lines.filter("is_header").select("file_path", header_names))
     names = _column_names(headers)
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
     layouts = headers.select("file_path", places.alias("places"), F.size("names").alias("width"))
@@ -37,17 +36,19 @@ def parse_by_header(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
 
     is_valid, slots = F.size("fields") == F.col("width"), [f"c{n}" for n in range(len(names))]
     fields = [F.get("fields", F.col("places")[n]) for n in range(len(names))]
+    present = [F.when(is_valid & ~field.isin(*missing), field) for field in fields]
     texts = materialize(
         with_computed(records, "fields", split_fields(F.col("line_text"))).select(
             "file_name",
             F.when(~is_valid, F.col("line_text")).alias("line_text"),
             is_valid.alias("is_valid"),
-            *(F.when(is_valid & ~f.isin(*missing), f).alias(slot) for f, slot in zip(fields, slots)),
+            *(value.alias(slot) for value, slot in zip(present, slots)),
         )
     )
     types = texts.agg(*(_narrowest_type(F.col(slot)) for slot in slots)).first() if slots else []
     values = [
-        F.col(slot).cast(kind).alias(name) for slot, kind, name in zip(slots, types, _told_apart(names))
+        F.col(slot).cast(kind).alias(name)
+        for slot, kind, name in zip(slots, types, _told_apart(names))
     ]
     return texts.select("file_name", "line_text", *values, "is_valid")
 

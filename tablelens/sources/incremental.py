@@ -85,7 +85,7 @@ class AppendOnlyTable:
         self.partition = partition
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows stored at this moment, or at least those in the partitions of the rows ``near``."""
+        """The rows stored now, or only the partitions that the rows ``near`` belong in."""
         if not filesystem.exists(self.spark, self.path):
             return _no_rows(self.spark, self.schema)
         if near is not None and self.partition is not None:
@@ -110,8 +110,8 @@ class UpsertTable:
 
     Parquet cannot be updated in place, so a batch stores only the rows that it changed and readers
     take the newest row of each key. Every ``fold_every``-th version holds the whole table, which
-    bounds the work of reading. It is cut by key hash into task-sized parts, so that looking up a few
-    keys reads only a few of them.
+    bounds the work of reading. It is cut by key hash into task-sized parts, so that looking up a
+    few keys reads only a few of them.
     """
 
     def __init__(
@@ -132,8 +132,8 @@ class UpsertTable:
         if only is None:
             return self._newest_rows(self._layers())
         wanted = only.to(StructType([self.schema[key] for key in self.keys])).distinct()
-        layers = self._layers(wanted)
-        return self._newest_rows([rows.join(wanted, list(self.keys), "left_semi") for rows in layers])
+        layers = [rows.join(wanted, list(self.keys), "left_semi") for rows in self._layers(wanted)]
+        return self._newest_rows(layers)
 
     def initialize(self, rows: Callable[[], DataFrame]) -> None:
         """Store the rows that the table starts with, unless it exists already."""
@@ -171,7 +171,9 @@ class UpsertTable:
         path, n_parts = f"{version.path}/{name}", int(name.partition("-")[2] or 1)
         if wanted is None or n_parts == 1:
             return version.spark.read.schema(self.schema).parquet(path).drop(_PART)
-        return _read_parts(path, self.schema, wanted.select(_part_name(by_hash(self.keys, n_parts))))
+        return _read_parts(
+            path, self.schema, wanted.select(_part_name(by_hash(self.keys, n_parts)))
+        )
 
     def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) <= 1:

@@ -49,6 +49,7 @@ SCHEMAS = {
         execution_time=_TIME,
     ),
     "run_reports": _schema(run_id=_INT, script_id=_INT, reported_at=_TIME, report=_TEXT),
+    "script_texts": _schema(script_path=_TEXT, sql_text=_TEXT),
     "folder_listings": _schema(
         file_name=_TEXT, listed_at=_TIME, size_bytes=_INT, modified_at=_TIME
     ),

@@ -40,7 +40,8 @@ class ReadinessOnArrival(StreamJob):
 
     Catalog and history are taken as they are at the first start. A batch adds its unseen names to
     the ledger and counts them off for just the scripts that need them. The ledger is cut by hash
-    into ``ledger_parts``, also as at the first start, and a batch reads only the parts of its names.
+    into ``ledger_parts``, also as at the first start, and a batch reads only the parts of its
+    names.
     """
 
     def __init__(

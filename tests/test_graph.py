@@ -165,7 +165,8 @@ def test_a_dense_graph_thirty_levels_deep_stores_no_settled_row_again_and_again(
     spark, staged_tables
 ):
     layers = [(n, n // 10 * 10 - 10 + k) for n in range(10, 300) for k in range(10)]
-    edges, nodes = frame(spark, EDGES, layers), spark.range(300).selectExpr("id AS node", "1 AS cost")
+    edges = frame(spark, EDGES, layers)
+    nodes = spark.range(300).selectExpr("id AS node", "1 AS cost")
     assert_rows(paths.finish_times(nodes, edges), [(n, n // 10 + 1) for n in range(300)])
     passes = [table for table in staged_tables if "n_open" in table.metrics]
     assert sum(table.n_rows - table.metrics["n_open"] for table in passes) <= 3 * 300

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,12 +14,14 @@ from tablelens.filesystem import child_names
 from tablelens.jobs import dependencies, execution, ledger, orders, recording, script_catalog
 from tablelens.jobs.sales import answer_sales_questions
 from tablelens.plans.staging import scratch_path
+from tablelens.queries import runs, scripts_sql
+from tablelens.queries.common_sql import SCRIPT_VIEWS
 from tablelens.sources import catalog
 from tablelens.sources.incremental import AppendOnlyTable
 from tablelens.sources.listing import file_listing
 from tablelens.sources.versions import VersionedFolder
 from tests.awkward_tables import HEADER, day, report, script
-from tests.support import Stop, assert_rows, column, frame, stop
+from tests.support import Stop, assert_rows, column, connect, frame, stop
 
 CATALOG = [script(1, files="a.csv"), script(2, "1"), script(3, "2,tbd"), script(4, files="b.csv")]
 # The unusable report is made up for the tests.
@@ -153,10 +157,14 @@ def test_recording_updates_a_catalog_of_any_layout_despite_a_stop(
     columns, move = spark.table(plain.metadata).columns, catalog._move_partitions
 
     def stop_once_switched(spark, name):
-        (stop if ".snapshot-" in catalog._description(spark, name)["location"] else move)(spark, name)
+        if ".snapshot-" in catalog._description(spark, name)["location"]:
+            raise Stop
+        move(spark, name)
 
     def job():
-        recording.record_run_results(frame(spark, "run_reports", REPORTS), tables, f"{tmp_path}/bad")
+        recording.record_run_results(
+            frame(spark, "run_reports", REPORTS), tables, f"{tmp_path}/bad"
+        )
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(catalog, "_move_partitions", stop_once_switched)
@@ -168,10 +176,13 @@ def test_recording_updates_a_catalog_of_any_layout_despite_a_stop(
     assert spark.table(tables.metadata).filter("script_id = 1").count() == 1
 
 
-def test_a_catalog_that_cannot_be_updated_is_refused_before_any_write(spark, store_scripts, tmp_path):
+def test_a_catalog_that_cannot_be_updated_is_refused_before_any_write(
+    spark, store_scripts, tmp_path
+):
     plain = store_scripts(CATALOG)
     spark.table(plain.metadata).createOrReplaceTempView("catalog_view")
-    tables, reports = catalog.ScriptTables("catalog_view", plain.history), frame(spark, "run_reports", REPORTS)
+    tables = catalog.ScriptTables("catalog_view", plain.history)
+    reports = frame(spark, "run_reports", REPORTS)
     with pytest.raises(ValueError, match="can be updated: catalog_view"):
         recording.record_run_results(reports, tables, str(tmp_path / "bad"))
     history = spark.table(plain.history)
@@ -286,3 +297,28 @@ def test_scripts_run_in_order_and_a_failure_holds_back_its_children(spark, store
         spark.table(tables.metadata).select("script_id", "execution_status"),
         [*((n, "SUCCESS") for n in texts), (5, "FAILED"), (6, "PENDING")],
     )
+
+
+def test_statements_end_at_semicolons_outside_quotes_and_comments():
+    first, second = "-- don't; stop\nSELECT 'a;\\';', `b;`", ' /* ; */ SELECT ";"'
+    assert execution.split_statements(f"{first};{second};\n-- the; end") == [first, second]
+    assert execution.split_statements(" ;\n") == []
+
+
+def test_equal_reports_run_once_and_scripts_at_their_level_unless_a_parent_failed(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(execution, "_attempt", Mock(wraps=execution._attempt))
+    folder = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    attempts = runs.execute_sql_scripts(spark, folder).collect()
+    succeeded = {attempt.script_id for attempt in attempts if attempt.status == "SUCCESS"}
+    with connect(folder) as connection:
+        levels = connection.sql(scripts_sql.DEPENDENCY_LEVELS).fetchall()
+        waits = connection.sql(f"WITH {SCRIPT_VIEWS} SELECT * FROM unmet").fetchall()
+    held_back = {script for script, parent in waits if parent not in succeeded}
+    due = [pair for pair in levels if pair[1] is not None and pair[0] not in held_back]
+    assert_rows([(attempt.script_id, attempt.wave) for attempt in attempts], due)
+    assert len(attempts) / 2 < len(succeeded) < len(attempts)
+    assert all(bool(attempt.error_message) == (attempt.status == "FAILED") for attempt in attempts)
+    texts_run = [call.args[-1].sql_text for call in execution._attempt.call_args_list]
+    assert len(texts_run) == len(set(texts_run)) < len(attempts)

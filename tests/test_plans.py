@@ -53,7 +53,9 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one_in_even_tasks(unaided, how)
 @pytest.mark.parametrize("lookup_type", ["int", "decimal(9, 1)", "string"])
 def test_keys_of_different_types_join_as_in_a_plain_join(unaided, how, lookup_type):
     rows = unaided.range(900, numPartitions=4).selectExpr("id", "if(id % 2 = 0, 607, id) AS key")
-    lookup = unaided.range(1, 900, 3, 1).selectExpr(f"CAST(id AS {lookup_type}) AS key", "1 AS _salt")
+    lookup = unaided.range(1, 900, 3, 1).selectExpr(
+        f"CAST(id AS {lookup_type}) AS key", "1 AS _salt"
+    )
     assert_rows(join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how).collect())
 
 

@@ -51,6 +51,7 @@ def test_only_open_ended_reports_lack_sql():
         "approx_distinct_buyers",
         "approx_heavy_buyers",
         "approx_shop_quartiles",
+        "execute_sql_scripts",
         "file_arrivals",
         "order_anomaly_scores",
         "run_duration_model",

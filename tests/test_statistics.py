@@ -87,7 +87,9 @@ def test_describing_a_million_large_ids_stages_under_two_percent_of_them(spark,
     sizes = []
     monkeypatch.setattr(summaries, "discard", lambda table: sizes.append(table.n_rows))
     described = profile.describe_table(spark.range(10**12, 10**12 + 10**6)).first()
-    assert [figure - 10**12 for figure in described[4:]] == [0, 249_999.75, 499_999.5, 749_999.25, 999_999]
+    assert [figure - 10**12 for figure in described[4:]] == [
+        0, 249_999.75, 499_999.5, 749_999.25, 999_999
+    ]
     assert 0 < sum(sizes) < 20_000
 
 

@@ -118,8 +118,8 @@ def test_a_running_watch_sees_a_marker_file_that_comes_later(spark, tmp_path, st
 
 def test_a_batch_opens_no_stored_file_of_another_day(spark, tmp_path, state):
     inbox, job = Inbox(tmp_path, "shop_orders", as_csv=True), OrderIngest(spark, state)
-    first, second, untimed = "1,1,1,1,2024-01-01 10:00:00", "2,1,1,1,2024-01-02 10:00:00", "3,1,1,1,"
-    inbox.deliver([first, second, untimed])
+    first, second = "1,1,1,1,2024-01-01 10:00:00", "2,1,1,1,2024-01-02 10:00:00"
+    inbox.deliver([first, second, "3,1,1,1,"])
     inbox.feed(job)
     stored = {file: file.read_bytes() for file in Path(state).glob("orders/*/*.parquet")}
     others = [file for file in stored if "2024-01-02" not in file.parent.name]

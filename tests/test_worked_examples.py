@@ -23,7 +23,8 @@ TABLES = {
     "order_csv_lines": [
         ("a.csv", line_no, text)
         for line_no, text in enumerate(
-            [HEADER, "1,2,3,4.5,2024-01-01 00:00:00", "2,NA,3,1,", "", "3,2,x,2,", "too,few"], start=1
+            [HEADER, "1,2,3,4.5,2024-01-01 00:00:00", "2,NA,3,1,", "", "3,2,x,2,", "too,few"],
+            start=1,
         )
     ],
     "customers": [(1, "Germany"), (2, "germany")],
@@ -53,7 +54,9 @@ TABLES = {
         (88, "FAILED", 1, "", day(1)),
     ],
     "folder_listings": [
-        (name, day(at), 1, None) for at, names in ((1, "ab"), (2, "ac"), (3, "ab")) for name in names
+        (name, day(at), 1, None)
+        for at, names in ((1, "ab"), (2, "ac"), (3, "ab"))
+        for name in names
     ],
 }
 
