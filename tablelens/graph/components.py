@@ -6,6 +6,7 @@ one, so it shuffles the order without merging ids, and no numbering of a chain i
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         lambda: stage(hashed.filter("node <> parent")),
     )
     while links.n_rows:
-        nearby = links.rows.mapInArrow(partial(least_linked, n_edges=task_rows(spark)), _LABELS)
+        # The more edges a task sees, the more nodes it merges, so each gets a full share.
+        shares = links.rows.coalesce(math.ceil(links.n_rows / task_rows(spark)))
+        nearby = shares.mapInArrow(partial(least_linked, n_edges=task_rows(spark)), _LABELS)
         leaders = stage(nearby.groupBy("node").agg(F.expr("min(label) AS label")))
         relabelled = join_lookup(members.rows, leaders.rows, "node", "left").selectExpr(
             "member", "xxhash64(coalesce(label, node)) AS node"
