@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
