@@ -20,6 +20,8 @@ from tablelens.plans.staging import discarding_staged, materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
+_LETTER = r"\p{L}"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -56,7 +58,7 @@ class LanguageModel:
     def _predict_batch(self, texts: pa.Array) -> pa.Array:
         n_bytes = pc.binary_length(texts).to_numpy().astype(np.int64)
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         known, least = lettered & bool(self.trees), bits.min(axis=1)
         evidence = np.logaddexp2(np.logaddexp2.reduce(-bits, axis=1), -8.0 * n_bytes)
         names = pa.array([UNDETERMINED, *self.trees])
@@ -102,7 +104,12 @@ def train_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text gets a language with more than ``min_score``."""
+    """The rows of ``docs``, unchanged, whose text gets a language with more than ``min_score``.
+
+    A model without languages has no ground to reject a text, unless that has no letter.
+    """
+    if not model.trees:
+        return docs.filter(F.col("text").rlike(_LETTER))
     return docs.filter(model.predict("text")["score"] > min_score)
 
 

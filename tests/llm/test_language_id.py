@@ -82,6 +82,8 @@ def test_only_texts_in_a_learned_language_are_kept(spark):
     docs = documents(spark, enumerate([*known, None, "", "123 !?", "Совсем другой язык", "日本語"]))
     kept = keep_identified(docs, train(spark))
     assert kept.columns == docs.columns and column(kept, "doc_id") == [0, 1]
+    untrained = train_language_model(docs.limit(0))
+    assert column(keep_identified(docs, untrained), "doc_id") == [0, 1, 5, 6]
 
 
 def test_of_tied_languages_the_first_wins_and_none_gives_und(spark):
