@@ -30,7 +30,8 @@ from tablelens.session import build_session
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one language learned from ``lang``.
 
-    Null texts, texts without letters and texts in unknown scripts go. A null ``lang`` is no reason.
+    Null texts and texts without letters go, as do those in a script that no labelled text uses. A
+    null ``lang`` is no reason.
     """
     limit_arrow_batches(spark)
     return keep_identified(docs, train_language_model(docs))
