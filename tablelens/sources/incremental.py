@@ -198,7 +198,10 @@ def _read_parts(path: str, schema: StructType, names: DataFrame) -> DataFrame:
     """The stored rows of the parts that ``names`` holds. No other part is even listed."""
     spark = names.sparkSession
     wanted = {f"{_PART}={name}" for (name,) in names.distinct().collect()}
-    present = sorted(wanted.intersection(filesystem.child_names(spark, path)))
+    stored = filesystem.child_names(spark, path)
+    if any(name.endswith(".parquet") for name in stored):
+        raise ValueError(f"{path} was written without partitions; load it into a new table")
+    present = sorted(wanted.intersection(stored))
     if not present:
         return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*(f"{path}/{name}" for name in present))
