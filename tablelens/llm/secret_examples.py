@@ -63,10 +63,11 @@ class _Maker:
         issued = prefix + self._draw(alphabet, length)
         key = self._draw(pick([_HEX, _HEX.upper(), _BASE62, _BASE64]), between(12, 64))
         password = self._draw(_BASE62 + pick(["", "!#%&*+-_"]), between(8, 24))
+        mostly_digits = self._draw(_HEX[: between(10, 16)], between(10, 24))
         chosen = f"{self._words(1).title()}{between(1, 9999)}{pick('!#$*')}"
         return pick(
             [
-                *[self._assigned(value) for value in (issued, key, key, password, chosen)],
+                *map(self._assigned, (issued, key, key, password, mostly_digits, chosen)),
                 *[("", issued, "")] * 3,
                 ("Authorization: Bearer ", self._draw(_BASE62, between(20, 64)), ""),
                 (f"{pick(['postgres', 'https', 'amqp'])}://{self._words(1)}:", password, "@host/"),
@@ -91,7 +92,7 @@ class _Maker:
         cue = pick(CUES["identifier"]) + pick([" ", ": ", "=", "256:", '": "'])
         return pick(
             [
-                *[self._assigned(value) for value in placeholders],
+                *map(self._assigned, placeholders),
                 *[(cue, value, "") for value in (digest, uuid, self._draw(_BASE64, 43) + "=")],
                 *[("", value, "") for value in (digest, uuid, slug, slug.title().replace("_", ""))],
                 ("", self._draw(string.digits, between(20, 30)), ""),
@@ -111,8 +112,11 @@ class _Maker:
         return path, before[-CONTEXT_CHARS:], value, after[:CONTEXT_CHARS]
 
     def _assigned(self, value: str) -> tuple[str, str, str]:
-        opening, closing = self._random.choice(_ASSIGNMENTS)
-        return self._random.choice(_SECRET_NAMES) + opening, value, closing
+        """A few values are in capitals, and without quotes some take punctuation along."""
+        pick = self._random.choice
+        (opening, closing), value = pick(_ASSIGNMENTS), pick([value] * 7 + [value.upper()])
+        stray = "" if closing else pick(".!?*#)") * pick([0, 0, 0, 1, 2, 3])
+        return pick(_SECRET_NAMES) + opening, value + stray, closing
 
     def _draw(self, alphabet: str, length: int) -> str:
         return "".join(self._random.choices(alphabet, k=length))
