@@ -60,9 +60,9 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("node"))
     )
 
-    buckets = shared_buckets(sets, layout).withColumn("weight", F.lit(1).cast("long"))
-    signatures = sets.selectExpr("node", "signature AS payload")
-    close = spanning_links(materialize(buckets), signatures, layout.matcher, block_rows)
+    buckets = materialize(shared_buckets(sets, layout).withColumn("weight", F.lit(1).cast("long")))
+    signatures = sets.join(buckets, "node", "left_semi").selectExpr("node", "signature AS payload")
+    close = spanning_links(buckets, materialize(signatures), layout.matcher, block_rows)
     neighbourhoods = _components(close).toDF("doc_id", "group")
 
     shingles = map_texts("text", lambda: partial(shingle_lists, width=shingle_words), "array<long>")
