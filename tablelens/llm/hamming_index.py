@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tablelens.plans.joins import join_lookup
+from tablelens.plans.limits import shuffle_partitions
 from tablelens.plans.staging import materialize
 
 _SHINGLES_AT_ONCE = 1024
@@ -102,16 +103,23 @@ def shared_buckets(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:
     Any two nodes within the radius share a group. Near copies share most of their keys, so of the
     buckets that hold the very same nodes only one is returned.
     """
-    keys = (
-        signatures.select("node", F.posexplode("signature").alias("place", "chunk"))
-        .withColumn("mask", F.explode(F.array(*(F.lit(m).cast("long") for m in layout.masks()))))
-        .selectExpr("xxhash64(place, mask, chunk & mask) AS group", "node")
-    )
+    # A row becomes about a hundred keys, so a task that counts them must be given fewer rows.
+    n_tasks = shuffle_partitions(signatures.sparkSession)
     shared = (
-        keys.groupBy("group")
+        _index_keys(signatures.repartition(n_tasks, "node"), layout)
+        .groupBy("group")
         .agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(node)) AS content"))
         .filter("size > 1")
         .groupBy("size", "content")
         .agg(F.expr("min(group) AS group"))
     )
+    keys = _index_keys(signatures, layout)
     return join_lookup(keys, materialize(shared.select("group")), "group", "left_semi")
+
+
+def _index_keys(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:
+    return (
+        signatures.select("node", F.posexplode("signature").alias("place", "chunk"))
+        .withColumn("mask", F.explode(F.array(*(F.lit(m).cast("long") for m in layout.masks()))))
+        .selectExpr("xxhash64(place, mask, chunk & mask) AS group", "node")
+    )
