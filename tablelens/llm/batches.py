@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -39,10 +41,19 @@ def map_texts(
         for texts in batches:
             for part in byte_slices(texts):
                 yield started()(part)
+        started.cache_clear()
+        release_memory()
 
     return F.arrow_udf(per_text, result_type)(whole_text(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps Python workers alive between stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def byte_slices(texts: pa.Array, n_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, of about equal size and near ``n_bytes`` each."""
     _, offsets = flat_bytes(texts)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tablelens.llm.batches import BATCH_BYTES, flat_bytes, lists, offsets_of
+from tablelens.llm.batches import BATCH_BYTES, flat_bytes, lists, offsets_of, release_memory
 from tablelens.llm.tokenizer_files import read_tokenizer
 from tablelens.llm.word_cache import ID_LISTS, WordCache
 
@@ -36,6 +36,8 @@ class JsonTokenizer:
         self._added = [token["content"] for token in spec["added_tokens"]]
         self.separators = b" \n" if _splits_before_white_space(spec) else b""
         self._ranks = _merge_ranks(spec["model"], self._library()) if self.separators else None
+        del spec
+        release_memory()
 
     def word_cache(self, batch_bytes: int = BATCH_BYTES) -> WordCache:
         """A fresh encoder for one task."""

@@ -17,7 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelens.llm.batches import byte_slices, flat_bytes, lists, offsets_of, ranges, whole_text
+from tablelens.llm.batches import (
+    byte_slices,
+    flat_bytes,
+    lists,
+    offsets_of,
+    ranges,
+    release_memory,
+    whole_text,
+)
 from tablelens.llm.json_tokenizer import JsonTokenizer
 from tablelens.llm.packing_plan import Pattern, plan_sequences
 from tablelens.plans.joins import join_lookup
@@ -119,6 +127,8 @@ def _cut_pieces(
             }
             yield pa.record_batch(columns | ({"ids": lists(cuts, ids)} if with_ids else {}))
             doc_ids = doc_ids[len(texts) :]
+    words.cache_clear()
+    release_memory()
 
 
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
