@@ -68,16 +68,18 @@ def _brackets(overview: Row) -> list[tuple[float | None, float | None]]:
 
 
 def _exact_quartiles(values: DataFrame, overviews: Sequence[Row]) -> list[list[float | None]]:
-    bracketed, skipped = [], []
-    for value, overview in zip(map(F.col, values.columns), overviews):
-        brackets = _brackets(overview)
-        inside = reduce(or_, (value.between(low, high) for low, high in brackets))
-        bracketed.append(F.when(inside, value))
-        skipped.append(F.array(*(F.count_if((value < low) & ~inside) for low, _ in brackets)))
+    all_brackets, skipped = list(map(_brackets, overviews)), []
+    for value, brackets in zip(map(F.col, values.columns), all_brackets):
+        outside = ~_inside(value, brackets)
+        skipped.append(F.array(*(F.count_if((value < low) & outside) for low, _ in brackets)))
+    # Looking the brackets up by series keeps the generated code small enough to be compiled.
+    own_brackets = [
+        [F.lit([*ends]).cast("array<double>")[F.col("series")] for ends in zip(*of_quartile)]
+        for of_quartile in zip(*all_brackets)
+    ]
     counts = (
-        values.filter(F.coalesce(*bracketed).isNotNull())
-        .select(F.posexplode(F.array(*bracketed)).alias("series", "value"))
-        .dropna()
+        values.select(F.posexplode(F.array(*values.columns)).alias("series", "value"))
+        .filter(_inside(F.col("value"), own_brackets))
         .groupBy("series", "value")
         .count()
     )
@@ -100,5 +102,9 @@ def _exact_quartiles(values: DataFrame, overviews: Sequence[Row]) -> list[list[f
     return [found.get(number, [None] * len(QUARTILES)) for number in range(len(overviews))]
 
 
+def _inside(value: Column, brackets: Sequence[Sequence]) -> Column:
+    return reduce(or_, (value.between(low, high) for low, high in brackets))
+
+
 def _value_at(positions: list[int]) -> Column:
     return F.min(F.when(F.col("rank_upto") > F.lit(positions)[F.col("series")], F.col("value")))
