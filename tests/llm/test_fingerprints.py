@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import re
+from os.path import commonprefix
+
 from pyspark.sql import functions as F
 
-from tablelens.llm.fingerprints import likeness, locate_edits, merkle_tree
+from tablelens.llm.fingerprints import first_edit, likeness, locate_edits, merkle_tree
 from tablelens.llm.queries import load_documents
 from tests.llm.corpus import sha256
 from tests.support import assert_rows, final_plan, frame
@@ -15,11 +19,13 @@ LINES = [f"paragraph {n}" for n in range(200)]
 def root_by_hand(text):
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        digest = sha256(f"paragraph {paragraph}")
-        sections[-1].append(f"{digest}:{len(paragraph) + 1}")
+        clauses = re.sub("([.,;:!?] |[。、，；！？])", "\\1\n", paragraph).split("\n")
+        leaves = [f"{sha256(f'clause {clause}')}:{len(clause) + 1}" for clause in clauses]
+        digest = sha256(" ".join(["paragraph", *leaves]))
+        sections[-1].append(digest)
         if not paragraph or digest[0] in "0123":
             sections.append([])
-    digests = [sha256(" ".join(["section", *leaves])) for leaves in sections if leaves]
+    digests = [sha256(" ".join(["section", *section])) for section in sections if section]
     return sha256(" ".join(["root", *digests]))
 
 
@@ -44,6 +50,25 @@ def test_likeness_weighs_shared_paragraphs_and_is_one_only_for_equal_texts(spark
     assert_rows(found, enumerate([1.0, 1.0, 8 / 10, 0.0, 18 / 24]))
 
 
+def test_a_partly_rewritten_paragraph_is_as_alike_as_its_untouched_clauses(spark):
+    pairs = [("Kept, old. Too", "Kept, new. Too"), ("同じ。前", "同じ。後"), ("a. b", "a.\nb")]
+    found = versions(spark, pairs).select("doc_id", likeness(F.col("old"), F.col("new")))
+    assert_rows(found, enumerate([22 / 36, 8 / 14, 4 / 13]))
+
+
+def test_the_first_differing_branch_leads_to_the_first_edited_paragraph(spark):
+    dice, pairs = random.Random(0), [("a", "a"), ("a\n", "a\n\nb")]
+    for n in range(150):
+        ends = (dice.choices(["", "x", "y. z"], k=dice.randrange(3)) for _ in range(2))
+        pairs.append(tuple("\n".join(LINES[: n % 20] + end) for end in ends))
+    expected = [
+        None if old == new else len(commonprefix([old.split("\n"), new.split("\n")]))
+        for old, new in pairs
+    ]
+    found = versions(spark, pairs).select("doc_id", first_edit(F.col("old"), F.col("new")))
+    assert_rows(found, enumerate(expected))
+
+
 def test_differing_branches_lead_to_just_the_edited_paragraphs(spark):
     edited = [*LINES[:10], "inserted", *LINES[10:50], "rewritten", *LINES[51:120], *LINES[121:]]
     pairs = [("\n".join(LINES), "\n".join(lines)) for lines in (edited, LINES, LINES[::-1])]
