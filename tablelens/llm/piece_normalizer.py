@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +27,13 @@ class Aligned(NamedTuple):
 
 
 class CharacterMap:
-    """A model's compiled rewriting rules: a double-array trie, then zero-ended replacements."""
+    """A model's compiled rewriting rules: a double-array trie, then zero-ended replacements.
 
-    def __init__(self, compiled: bytes) -> None:
+    Each of the user-defined ``symbols`` is one more rule, which keeps the symbol as it is and goes
+    before any compiled rule that starts at the same byte.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Sequence[str] = ()) -> None:
         n_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", n_bytes // 4, 4).astype(np.int64)
         # The bit fields of a trie unit.
@@ -36,7 +41,11 @@ class CharacterMap:
         self._has_rule = (units & 0x100) > 0
         self._jumps = (units >> 10) << ((units & 0x200) >> 6)
         self._values = units & 0x7FFFFFFF
-        self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + n_bytes)
+        replacements, self._symbols = bytearray(compiled[4 + n_bytes :]), {}
+        for symbol in sorted(map(str.encode, symbols), key=len):
+            self._symbols[symbol] = len(replacements)
+            replacements += symbol + b"\0"
+        self._replacements = np.frombuffer(replacements, np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
     def rewrite(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,15 +81,31 @@ class CharacterMap:
             values[starts[matched]] = self._values[nodes[matched]]
             alive = ~is_text_end[starts + depth]
             starts, nodes = starts[alive], nodes[alive]
+        for symbol, starts in self._symbol_matches(data, is_text_end):
+            ends[starts], values[starts] = starts + len(symbol), self._symbols[symbol]
         starts = np.flatnonzero(ends)
         return starts, ends[starts], values[starts]
 
+    def _symbol_matches(
+        self, data: np.ndarray, is_text_end: np.ndarray
+    ) -> Iterator[tuple[bytes, np.ndarray]]:
+        """Each symbol, shortest first, with the places where it starts within a text."""
+        leads = {lead: np.flatnonzero(data == lead) for lead in {s[0] for s in self._symbols}}
+        for symbol in self._symbols:
+            starts = leads[symbol[0]]
+            for depth, byte in enumerate(symbol[1:], start=1):
+                starts = starts[~is_text_end[starts + depth]]
+                starts = starts[data[starts + depth] == byte]
+            yield symbol, starts
+
 
 class Normalizer:
     """Applies a model's character map, and then its settings for spaces."""
 
-    def __init__(self, compiled_map: bytes, squeeze_spaces: bool, leading_space: bool) -> None:
-        self._map = CharacterMap(compiled_map) if compiled_map else None
+    def __init__(
+        self, compiled_map: bytes, symbols: Sequence[str], squeeze_spaces: bool, leading_space: bool
+    ) -> None:
+        self._map = CharacterMap(compiled_map, symbols) if compiled_map else None
         self._squeeze_spaces, self._leading_space = squeeze_spaces, leading_space
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> Aligned:

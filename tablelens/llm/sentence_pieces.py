@@ -112,10 +112,9 @@ def load_piece_model(path: str) -> PieceModel:
     rules, kinds = model.normalizer_spec, ModelProto.SentencePiece
     if model.trainer_spec.treat_whitespace_as_suffix or not rules.escape_whitespaces:
         raise ValueError(f"{path} does not mark spaces at the start of words")
-    if rules.precompiled_charsmap and any(p.type == kinds.USER_DEFINED for p in model.pieces):
-        raise ValueError(f"{path} has user-defined symbols that bypass its character map")
+    symbols = [p.piece for p in model.pieces if p.type == kinds.USER_DEFINED]
     normalize = Normalizer(
-        rules.precompiled_charsmap, rules.remove_extra_whitespaces, rules.add_dummy_prefix
+        rules.precompiled_charsmap, symbols, rules.remove_extra_whitespaces, rules.add_dummy_prefix
     )
     surfaces = ["?" if p.type == kinds.BYTE else _surface(p.piece) for p in model.pieces]
     # Other model types add up scores along the text, so a cut could break a tie differently.

@@ -15,11 +15,21 @@ from tests.support import assert_rows, frame
 
 FRAGMENTS = [*"  \n\ta▁é日😀ﬁ①㍿ｶﾞ΅̣　​\x01각", "the", "e", "\U000e0001"]
 
+# Symbols that the character maps would rewrite, that overlap, and that begin with each other.
+SYMBOLS = ["①", "①ﬁ", "ﬁ㍿", "ｶ", "aﬁ", "㍿㍿"]
+
 
 def variant(
-    path, folder, rules="", squeeze=False, prefix=True, fallback=True, kind=TrainerSpec.BPE
+    path,
+    folder,
+    rules="",
+    squeeze=False,
+    prefix=True,
+    fallback=True,
+    kind=TrainerSpec.BPE,
+    symbols=(),
 ):
-    """The model at ``path`` with other settings. Its pieces stay as they are."""
+    """The model at ``path`` with other settings. Its pieces stay, and ``symbols`` join them."""
     with open(path, "rb") as file:
         model = ModelProto.FromString(file.read())
     if rules:
@@ -32,6 +42,8 @@ def variant(
     for piece in model.pieces:
         if piece.type == piece.BYTE and not fallback:
             piece.type = piece.CONTROL
+    for symbol in symbols:
+        model.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
     (folder / "variant.model").write_bytes(model.SerializeToString())
     return str(folder / "variant.model")
 
@@ -54,6 +66,8 @@ def test_the_report_has_the_librarys_ids_and_decodings(spark, corpus, rows, piec
         {"rules": "nmt_nfkc_cf"},
         {"rules": "nfkc", "fallback": False},
         {"rules": "nmt_nfkc", "squeeze": True, "kind": TrainerSpec.UNIGRAM},
+        {"rules": "nmt_nfkc", "squeeze": True, "symbols": SYMBOLS},
+        {"rules": "nfkc_cf", "kind": TrainerSpec.UNIGRAM, "symbols": SYMBOLS},
     ],
     ids=str,
 )
