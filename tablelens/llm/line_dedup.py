@@ -78,7 +78,9 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
 
     hashes = map_texts("text", lambda: hash_batch, "array<binary>")
     return docs.filter(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.explode(hashes).alias("line_hash")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        F.explode(hashes).alias("line_hash"),
     )
 
 
@@ -86,11 +88,12 @@ def _drop_common(
     docs: DataFrame, lines: DataFrame, index: LineRuns, min_chars: int, min_docs: int, output: str
 ) -> DataFrame:
     common = materialize(index.entries().filter(F.col("n_docs") >= min_docs).drop("n_docs"))
-    surplus = unused_name(f"{output}_hashes", docs)
+    surplus, text_hash = (unused_name(f"{output}_{part}", docs) for part in ("hashes", "text"))
+    # Gathering by text as well bounds each set by one text's lines, however many rows share an id.
     losses = materialize(
         join_lookup(lines, common, "line_hash")
         .filter("doc_id <> keeper")
-        .groupBy("doc_id")
+        .groupBy("doc_id", F.col("text_hash").alias(text_hash))
         .agg(F.collect_set("line_hash").alias(surplus))
     )
 
@@ -106,7 +109,9 @@ def _drop_common(
         F.size(F.split(whole_text("text"), "\n")).cast("long").alias("n_lines"),
         cut["n_dropped"].alias("n_dropped"),
     )
-    return join_lookup(docs, losses, "doc_id", "left").withColumn(output, result).drop(surplus)
+    keyed = docs.withColumn(text_hash, F.xxhash64("text"))
+    joined = join_lookup(keyed, losses, ["doc_id", text_hash], "left")
+    return joined.withColumn(output, result).drop(surplus, text_hash)
 
 
 def _hash_lines(texts: pa.Array, min_chars: int) -> tuple[pa.Array, list[list[bytes | None]]]:

@@ -7,9 +7,10 @@ from collections import defaultdict
 import pytest
 
 from tablelens import filesystem
-from tablelens.llm import queries, queries_sql
+from tablelens.llm import line_dedup, queries, queries_sql
 from tablelens.llm.line_dedup import dedup_batch, dedup_lines
 from tablelens.llm.line_runs import LineRuns
+from tablelens.plans.staging import materialize
 from tests.llm.corpus import ascii_lower, documents, sha256, sql_rows
 from tests.support import Stop, assert_rows, final_plan, frame, stop
 
@@ -56,6 +57,19 @@ def test_keys_thresholds_and_repeats_whatever_the_batches(request, session, n_ba
     assert {doc_id for doc_id, *_, n_dropped in expected if n_dropped} == {0, 1, 2, 3, 4}
 
 
+def test_many_texts_under_one_id_are_never_gathered_into_one_row(spark, monkeypatch):
+    rows, staged = [(doc_id, f"own\n{LINE} {n}") for doc_id in (1, 2) for n in range(50)], []
+
+    def recorded(df):
+        staged.append(materialize(df))
+        return staged[-1]
+
+    monkeypatch.setattr(line_dedup, "materialize", recorded)
+    result = dedup_lines(documents(spark, rows), min_docs=2, n_batches=1)
+    assert_rows(result.select("doc_id", "deduped.*"), brute_force(rows, min_docs=2))
+    assert [len(hashes) for *_, hashes in staged[-1].collect()] == [1] * 50
+
+
 def test_runs_are_compacted_by_level_and_survive_a_stop(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "it's 50% runs")
     for batch in range(5):
