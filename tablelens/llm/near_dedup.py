@@ -46,8 +46,51 @@ def near_duplicates(
     share an id are one document, whose text is the greatest of theirs. Rows without an id are no
     documents. Other columns are ignored, and no rows give no rows.
     """
+    texts = _one_row_per(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    return _groups(texts, threshold, shingle_words, block_rows)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_rows: int = 1024
+) -> DataFrame:
+    """Of each group of ``near_duplicates``, the one row with the least ``doc_id``, unchanged.
+
+    No text is lost to a faulty id: a row whose id is null or reused is judged by its own text like
+    any other, and a null id ranks last. Of rows with equal id and text, one stays.
+    """
+    node = unused_name("node", docs)
+    faulty = stage(
+        docs.groupBy("doc_id").agg(F.count("*").alias(node)).filter(f"{node} > 1 OR doc_id IS NULL")
+    )
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.withColumn(node, doc_id)
+    if faulty.n_rows:
+        is_sound = doc_id.isNotNull() & F.isnull(node)
+        stand_in = F.when(is_sound, doc_id).otherwise(F.xxhash64("doc_id", "text"))
+        marked = join_lookup(docs, faulty.rows, "doc_id", "left")
+        rows = _one_row_per(marked.withColumn(node, stand_in), node)
+
+    texts = rows.select(F.col(node).alias("doc_id"), "text")
+    groups = _groups(texts, threshold, shingle_words, block_rows).withColumnRenamed("doc_id", node)
+    if faulty.n_rows:
+        groups = _kept_by_real_id(groups.join(rows.select(node, "doc_id"), node), node)
+    dropped = materialize(groups.filter("NOT kept").select(node))
+    return join_lookup(rows, dropped, node, "left_anti").drop(node)
+
+
+def _kept_by_real_id(groups: DataFrame, node: str) -> DataFrame:
+    """Choose each group's ``kept`` member anew, since stand-in ids are in no useful order."""
+    members = materialize(groups)
+    least = F.expr(f"min(struct(doc_id IS NULL, doc_id, {node})).{node} AS keeper")
+    keepers = materialize(members.groupBy("component_id").agg(least))
+    return join_lookup(members, keepers, "component_id").withColumn(
+        "kept", F.col(node) == F.col("keeper")
+    )
+
+
+def _groups(texts: DataFrame, threshold: float, shingle_words: int, block_rows: int) -> DataFrame:
+    """``near_duplicates`` for ``texts`` that have each ``doc_id`` once."""
     layout = SignatureLayout.for_similarity(threshold)
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     sketch = map_texts(
         "text",
         lambda: partial(_sketch, layout, shingle_words),
@@ -86,27 +129,19 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
-) -> DataFrame:
-    """The one row of ``docs``, unchanged, that each group of ``near_duplicates`` keeps."""
-    dropped = near_duplicates(docs, threshold, shingle_words).filter("NOT kept").select("doc_id")
-    return join_lookup(one_row_per_id(docs), materialize(dropped), "doc_id", "left_anti")
-
-
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """For each ``doc_id`` its row with the greatest text. Only repeated ids have texts shuffled."""
-    named = docs.filter(F.col("doc_id").isNotNull())
-    repeated = stage(named.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+def _one_row_per(docs: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` its row with the greatest text. Only repeated keys have texts shuffled."""
+    named = docs.filter(F.col(key).isNotNull())
+    repeated = stage(named.groupBy(key).count().filter("count > 1").select(key))
     if not repeated.n_rows:
         return named
     place = unused_name("place", docs)
     chosen = (
-        join_lookup(named, repeated.rows, "doc_id", "left_semi")
-        .withColumn(place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text DESC)"))
+        join_lookup(named, repeated.rows, key, "left_semi")
+        .withColumn(place, F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY text DESC)"))
         .filter(F.col(place) == 1)
     )
-    return join_lookup(named, repeated.rows, "doc_id", "left_anti").union(chosen.drop(place))
+    return join_lookup(named, repeated.rows, key, "left_anti").union(chosen.drop(place))
 
 
 def _sketch(layout: SignatureLayout, shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import group_links, queries, queries_sql
 from tablelens.llm.hamming_index import SignatureLayout, shared_buckets
-from tablelens.llm.near_dedup import near_duplicates
+from tablelens.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tablelens.llm.shingles import jaccard_matcher
 from tests.llm.corpus import ascii_lower, documents, sql_rows, words_of
 from tests.support import assert_rows, frame
@@ -73,6 +73,16 @@ def test_chains_floods_and_borderline_pairs_in_blocks_of_a_few_rows(crowded):
     assert_rows(near_duplicates(documents(crowded, rows), block_rows=8), brute_force(rows, 80))
 
 
+def test_rows_with_null_or_reused_ids_are_judged_by_their_own_texts(either):
+    first, second, third, fourth, fifth = (numbered(0, 60, prefix) for prefix in "abcde")
+    kept = [(1, first), (1, second), (None, third), (4, fourth), (9, fifth), (None, None), (7, "")]
+    copies = [(1, first), (2, f"{second} x"), (None, third), (None, f"{fifth} x"), (7, "")]
+    docs = documents(either, [*copies, *kept, (5, f"{fourth} x"), (5, f"{fourth} y")])
+    result = drop_near_duplicates(docs)
+    assert result.dtypes == docs.dtypes
+    assert_rows(result.select("doc_id", "text"), kept)
+
+
 @pytest.mark.parametrize(
     "layout", [SignatureLayout(4, 6, 0), SignatureLayout(5, 4), SignatureLayout(3, 8, 2)]
 )

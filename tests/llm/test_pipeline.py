@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 
 BANNER = "Then read on in the other edition, and then on and on."
+REUSED_ID = 71
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, byte_tokenizer):
@@ -26,13 +27,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, byte_toke
         stored = spark.read.parquet(str(tmp_path / "out" / name))
         kept = stored.collect()
         assert stored.dtypes == docs.dtypes and {row[5:] for row in kept} == {tuple(CLASHING)}
-        texts[name] = {row.doc_id: row.text for row in kept}
-    assert all(row.n_chars == len(row.text) for row in kept) and len(kept) == len(texts[name])
+        texts[name] = {row.doc_id: row.text for row in kept if row.doc_id != REUSED_ID}
+        reused = sorted(row.text for row in kept if row.doc_id == REUSED_ID)
+        assert reused == ["one text", "two texts"]
+    assert all(row.n_chars == len(row.text) for row in kept)
+    assert len(kept) == len(texts[name]) + len(reused) == sum(piece.piece == 0 for piece in pieces)
 
     assert texts["language_id"].keys().isdisjoint({0, 1, 2, 3, 4, 6})
     assert texts["line_dedup"].keys() == texts["language_id"].keys()
     assert {n: texts["line_dedup"][n] for n in clean} == clean | {109: f"{BANNER}\n{clean[109]}"}
-    assert texts["line_dedup"].keys() - texts["near_dedup"].keys() == {201, 2**62, None}
+    assert texts["line_dedup"].keys() - texts["near_dedup"].keys() == {201, 2**62}
     assert texts["secret_scan"] == texts["near_dedup"] | {
         300: f"{prose(300, 80)} password=[REDACTED]"
     }
