@@ -47,7 +47,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the least ``doc_id``, of each group that a similarity of 0.8 links.
 
-    Texts without words are in no group and stay. Rows without an id go.
+    Texts without words are in no group and stay. A row whose id is null or reused is judged by its
+    own text like any other, and of repeated rows one stays.
     """
     limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
