@@ -2,9 +2,8 @@
 
 Paragraphs are parted by line feeds. A section ends at an empty paragraph, or at one whose digest
 happens to begin with 0 to 3. Since content alone decides that, an inserted paragraph changes its
-own section and shifts no other. The leaves under a paragraph are its clauses, so a partly rewritten
-paragraph is still recognised. Every node is labelled with a SHA-256 digest in hex, and a leaf also
-with its size, so trees can be stored and compared without the texts.
+own section and shifts no other. Every node is labelled with a SHA-256 digest in hex, and a leaf
+also with its size, so trees can be stored and compared without the texts.
 """
 
 from __future__ import annotations
@@ -14,20 +13,19 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.expressions import let, total
 
-# The empty stretch after a punctuation mark and a space, or after a full-width mark.
-_CLAUSE_END = "(?<=[.,;:!?] |[。、，；！？])"
-
 
 def merkle_tree(text: Column | str) -> Column:
-    """A struct of a whole text's ``root`` and ``sections``.
+    """A struct of a whole text's ``root`` and ``sections``, each a ``digest`` and its ``leaves``.
 
-    A section has a ``digest``, the number of its ``first`` paragraph and its ``paragraphs``, each a
-    ``digest`` and its ``leaves``. Two roots are equal if and only if the texts are. A null text
-    counts as empty, and an empty text is one empty paragraph. The cost is linear in the text.
+    Two roots are equal if and only if the texts are. A null text counts as empty, and an empty text
+    is one empty paragraph. The cost is linear in the length of the text.
     """
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
+    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
+    leaves = F.transform(
+        paragraphs, lambda one: F.concat_ws(":", _digest("paragraph", one), F.length(one) + 1)
+    )
     return let(
-        let(paragraphs, _sections),
+        let(leaves, _sections),
         lambda sections: F.struct(
             _digest("root", sections["digest"]).alias("root"), sections.alias("sections")
         ),
@@ -35,7 +33,7 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' distinct clauses, weighed by size, that both of them have.
+    """The share of two trees' distinct paragraphs, weighed by size, that both of them have.
 
     The roots count as one more character, so the result is 1 only for equal texts.
     """
@@ -55,10 +53,10 @@ def first_edit(one: Column, other: Column) -> Column:
 
     def within(section: Column) -> Column:
         mine, theirs = (F.get(tree["sections"], section) for tree in (one, other))
-        n_alike = _n_leading_alike(mine["paragraphs"], theirs["paragraphs"])
+        n_alike = _n_leading_alike(mine["leaves"], theirs["leaves"])
         return F.coalesce(mine["first"], theirs["first"]) + F.coalesce(n_alike, F.lit(0))
 
-    section = _n_leading_alike(one["sections"], other["sections"])
+    section = _n_leading_alike(one["sections"]["digest"], other["sections"]["digest"])
     return F.when(one["root"] != other["root"], let(section, within))
 
 
@@ -82,10 +80,7 @@ def locate_edits(versions: DataFrame) -> DataFrame:
     )
     paragraphs = (
         _unmatched(sections, "section")
-        .selectExpr(
-            *("doc_id", "change", "section", "first"),
-            "posexplode(paragraphs.digest) AS (place, digest)",
-        )
+        .selectExpr("doc_id", "change", "section", "first", "posexplode(leaves) AS (place, digest)")
         .withColumn("paragraph", F.col("first") + F.col("place"))
     )
     return _unmatched(paragraphs, "paragraph").select("doc_id", "change", "section", "paragraph")
@@ -96,44 +91,31 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), content), 256)
 
 
-def _leaf(clause: Column) -> Column:
-    return F.concat_ws(":", _digest("clause", clause), F.length(clause) + 1)
-
-
-def _paragraph(text: Column) -> Column:
-    return let(
-        F.transform(F.split(text, _CLAUSE_END), _leaf),
-        lambda own: F.struct(_digest("paragraph", own).alias("digest"), own.alias("leaves")),
-    )
-
-
-def _sections(paragraphs: Column) -> Column:
+def _sections(leaves: Column) -> Column:
     def begins_section(place: Column) -> Column:
-        previous = F.get(paragraphs, place - 1)
-        return (place == 0) | (previous["digest"] < "4") | previous["leaves"][0].endswith(":1")
+        previous = F.get(leaves, place - 1)
+        return (place == 0) | (previous < "4") | previous.endswith(":1")
 
     def section(first: Column, following: Column) -> Column:
-        own = F.slice(paragraphs, first + 1, F.coalesce(following, F.size(paragraphs)) - first)
+        own = F.slice(leaves, first + 1, F.coalesce(following, F.size(leaves)) - first)
         return F.struct(
-            _digest("section", own["digest"]).alias("digest"),
-            first.alias("first"),
-            own.alias("paragraphs"),
+            _digest("section", own).alias("digest"), first.alias("first"), own.alias("leaves")
         )
 
     return let(
-        F.filter(F.sequence(F.lit(0), F.size(paragraphs) - 1), begins_section),
+        F.filter(F.sequence(F.lit(0), F.size(leaves) - 1), begins_section),
         lambda firsts: F.transform(firsts, lambda first, n: section(first, F.get(firsts, n + 1))),
     )
 
 
-def _n_leading_alike(nodes: Column, others: Column) -> Column:
-    """The place of the first of two different rows of nodes where they differ or one has ended."""
-    alike = F.zip_with(nodes["digest"], others["digest"], lambda one, other: one.eqNullSafe(other))
+def _n_leading_alike(digests: Column, others: Column) -> Column:
+    """The first place where two different rows of digests differ, or where one has ended."""
+    alike = F.zip_with(digests, others, lambda one, other: one.eqNullSafe(other))
     return (F.array_position(alike, False) - 1).cast("int")
 
 
 def _leaves(tree: Column) -> Column:
-    return F.array_distinct(F.flatten(F.flatten(tree["sections"]["paragraphs"])["leaves"]))
+    return F.array_distinct(F.flatten(tree["sections"]["leaves"]))
 
 
 def _size(leaves: Column) -> Column:
