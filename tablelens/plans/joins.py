@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DatetimeType, IntegralType, NumericType, StringType
 
 from tablelens.functions.names import named, unused_name
-from tablelens.plans.limits import fits_broadcast, shuffle_partitions, task_rows
+from tablelens.plans.limits import estimated_bytes, fits_broadcast, shuffle_partitions, task_rows
 from tablelens.plans.staging import materialize
 
 # The most values that Spark's frequent-items sketch can track.
@@ -30,8 +32,9 @@ def join_lookup(
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, and each
     hot key of ``rows`` is salted over as many tasks as its size calls for; only the lookup rows of
-    those keys are repeated. Finding the hot keys costs one pass over the key columns. A stream
-    cannot be scanned ahead, so give it ``typical_rows`` with a similar mix of keys.
+    those keys are repeated. Finding the hot keys costs one pass over the key columns, which later
+    joins of the same rows on the same keys are spared. A stream cannot be scanned ahead, so give it
+    ``typical_rows`` with a similar mix of keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined with how={how!r}")
@@ -39,9 +42,10 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     key_hash = _common_hash(rows, lookup, keys)
-    if key_hash is None:
+    counted = rows if typical_rows is None else typical_rows
+    if key_hash is None or counted.isStreaming or fits_broadcast(counted):
         return rows.join(lookup, keys, how)
-    salts = _salts_of_hot_keys(rows if typical_rows is None else typical_rows, key_hash)
+    salts = _salts_of_hot_keys(_KeyCensus.of(counted.select(key_hash.alias("key_hash"))))
     if not salts:
         return rows.join(lookup, keys, how)
 
@@ -49,7 +53,7 @@ def join_lookup(
     n_salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash), F.lit(1))
     # The values spread a key that sits in one partition, and the partition spreads equal rows.
     # Neither depends on the order of rows, so a retried task gives them the same salts again.
-    values = [named(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    values = [named(one.name) for one in rows.schema if isinstance(one.dataType, _HASHABLE)]
     salt = unused_name("_salt", rows, lookup)
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *values), n_salts))
     repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -72,21 +76,34 @@ def _common_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Col
     return F.xxhash64(*comparable)
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+@dataclass(frozen=True)
+class _KeyCensus:
+    """Key hashes to be counted. Two are equal if plan, input size and limits are."""
+
+    hashes: DataFrame = field(compare=False)
+    plan: int
+    n_bytes: int
+    n_partitions: int
+    task_rows: int
+
+    @classmethod
+    def of(cls, hashes: DataFrame) -> _KeyCensus:
+        limits = shuffle_partitions(hashes.sparkSession), task_rows(hashes.sparkSession)
+        return cls(hashes, hashes.semanticHash(), estimated_bytes(hashes), *limits)
+
+
+@lru_cache(maxsize=16)
+def _salts_of_hot_keys(census: _KeyCensus) -> dict[int, int]:
     """Map the hash of each key that would overload a task to the number of tasks it needs.
 
     Such a key holds more than one partition's share, so there are fewer of them than partitions.
+    Any salts give the same rows, so a remembered answer that is out of date costs only balance.
     """
-    if rows.isStreaming or fits_broadcast(rows):
-        return {}
-    spark = rows.sparkSession
-    n_keys = min(shuffle_partitions(spark), _SKETCH_SIZE // 16)
-    n_rows, commonest = (
-        rows.select(key_hash.alias("key_hash"))
-        .selectExpr("count(*)", f"approx_top_k(key_hash, {n_keys}, {max(n_keys * 16, 1024)})")
-        .first()
-    )
-    fair_share = max(task_rows(spark), n_rows / shuffle_partitions(spark))
+    n_keys = min(census.n_partitions, _SKETCH_SIZE // 16)
+    n_rows, commonest = census.hashes.selectExpr(
+        "count(*)", f"approx_top_k(key_hash, {n_keys}, {max(n_keys * 16, 1024)})"
+    ).first()
+    fair_share = max(census.task_rows, n_rows / census.n_partitions)
     return {key: math.ceil(size / fair_share) for key, size in commonest if size > fair_share}
 
 

@@ -65,6 +65,29 @@ def test_a_hot_key_that_starts_in_one_partition_is_spread(unaided):
     assert largest_share(join_lookup(rows, lookup, "key")) < 0.15
 
 
+def test_hot_keys_are_counted_once_until_the_table_changes(unaided, tmp_path):
+    path, lookup = str(tmp_path / "rows"), unaided.range(9_000).selectExpr("id AS key")
+    status = unaided.sparkContext.statusTracker()
+
+    def append(hot_key):
+        rows = unaided.range(9_000).selectExpr("id", f"if(id % 3 > 0, {hot_key}, id) AS key")
+        rows.write.parquet(path, mode="append")
+
+    def join_runs_a_job():
+        rows = unaided.read.schema("id bigint, key bigint").parquet(path)
+        unaided.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        before = set(status.getJobIdsForGroup())
+        joined = join_lookup(rows, lookup, "key")
+        ran = bool(set(status.getJobIdsForGroup()) - before)
+        assert largest_share(joined) < 0.15
+        return ran
+
+    append(6)
+    assert [join_runs_a_job(), join_runs_a_job()] == [True, False]
+    append(7)
+    assert join_runs_a_job()
+
+
 def test_running_totals_of_one_large_group_are_spread_over_tasks(unaided):
     table = staging.stage(unaided.range(10_000).selectExpr("'hot' AS key", "id"))
     totals = running_totals(table, ["key"], "id", rows=F.lit(1))
