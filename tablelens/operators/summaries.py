@@ -20,6 +20,7 @@ from tablelens.functions.values import finite
 from tablelens.operators.distribution import QUARTILES
 from tablelens.operators.ordering import running_totals
 from tablelens.plans.concurrency import concurrently
+from tablelens.plans.limits import fits_broadcast
 from tablelens.plans.staging import discard, stage
 
 # The sketch errs by at most 1 / _ACCURACY of the ranks. The rest of the margin covers rounding.
@@ -46,7 +47,7 @@ def summarize(df: DataFrame, series: Sequence[Column]) -> list[Summary]:
         return []
     values = df.select(*(finite(one).alias(f"v{n}") for n, one in enumerate(series)))
     ends = ", ".join(str(q + side * _MARGIN) for q in QUARTILES.values() for side in (-1, 1))
-    overviews = values.selectExpr(
+    overviews = _on_all_cores(values, df).selectExpr(
         *(
             f"""struct(count({v}) AS n, avg({v}) AS mean, stddev_samp({v}) AS std,
                 min({v}) AS least, max({v}) AS most,
@@ -60,6 +61,12 @@ def summarize(df: DataFrame, series: Sequence[Column]) -> list[Summary]:
     ]
 
 
+def _on_all_cores(values: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal out a source so small that one task may read it all. Sketching costs more than that."""
+    n_cores = values.sparkSession.sparkContext.defaultParallelism
+    return values.repartition(n_cores) if fits_broadcast(source) else values
+
+
 def _brackets(overview: Row) -> list[tuple[float | None, float | None]]:
     """In a short series the margin is less than a rank or two, so all of it is taken."""
     if overview.n < 2 * _ACCURACY:
