@@ -23,8 +23,9 @@ from tablelens.llm.packing import pack_documents
 from tablelens.llm.queries import BYTE_TOKENIZER, END_ID, SEQUENCE_TOKENS, load_documents
 from tablelens.llm.secret_scan import starter_scanner, vocabulary_words
 from tablelens.llm.tokenizer_files import tokenizer_path
-from tablelens.plans.staging import discarding_staged, scratch_path, write_table
+from tablelens.plans.staging import discarding_staged, scratch_path
 from tablelens.session import build_session
+from tablelens.sources.versions import VersionedFolder, file_fingerprint
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,13 +80,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir``, and return the last one's result.
 
-    Each result is written as Parquet under the stage's name and read again for the next stage. That
-    is in the new folder ``output``, or else in a scratch folder that lasts as long as the session.
+    Each result is written as Parquet and read again for the next stage. It is the table ``rows`` of
+    a versioned folder with the stage's name, in ``output`` or else in a scratch folder that lasts
+    as long as the session. A stage that has a result for the very same input files is not run
+    again, so a stopped run goes on where it was. After changing a stage's code, take a new folder.
     """
     folder, docs = output or scratch_path(spark, "corpus"), load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        with discarding_staged():
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        results, inputs = VersionedFolder(spark, f"{folder}/{name}"), file_fingerprint(docs)
+        if not ((latest := results.latest()) and latest.is_made_from(inputs)):
+            with discarding_staged(), results.new_version(inputs=inputs) as version:
+                version.write(rows=stage(spark, docs, sf_dir))
+        docs = results.read("rows")
     return docs
 
 
@@ -96,6 +102,6 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("output", help="the folder for the result of each stage")
     arguments = parser.parse_args()
     run(build_session("corpus-pipeline"), arguments.data, arguments.output)

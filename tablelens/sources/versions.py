@@ -35,6 +35,13 @@ def fingerprint(*tables: DataFrame) -> str:
     return hashlib.sha256(repr(figures).encode()).hexdigest()
 
 
+def file_fingerprint(stored: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files that hold the rows. No value is read."""
+    file = stored.metadataColumn("_metadata")
+    names = ("file_path", "file_size", "file_modification_time")
+    return fingerprint(stored.select(*(file[name].alias(name) for name in names)))
+
+
 @dataclass(frozen=True)
 class Version:
     """One set of named Parquet tables that belong together."""
