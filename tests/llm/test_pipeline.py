@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tablelens.sources.versions import VersionedFolder
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
+from tests.support import Stop, assert_rows, stop
 
 BANNER = "Then read on in the other edition, and then on and on."
 REUSED_ID = 71
@@ -24,7 +27,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, byte_toke
 
     texts = {}
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        stored = spark.read.parquet(str(tmp_path / "out" / name))
+        stored = VersionedFolder(spark, str(tmp_path / "out" / name)).read("rows")
         kept = stored.collect()
         assert stored.dtypes == docs.dtypes and {row[5:] for row in kept} == {tuple(CLASHING)}
         texts[name] = {row.doc_id: row.text for row in kept if row.doc_id != REUSED_ID}
@@ -48,3 +51,24 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, byte_toke
 
 def test_an_empty_table_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_a_stopped_run_goes_on_where_it_was_and_new_input_starts_over(spark, tmp_path, monkeypatch):
+    calls, source = [], str(tmp_path / "documents.parquet")
+
+    def passing(name):
+        return name, lambda spark, docs, sf_dir: calls.append(name) or docs
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).select("doc_id")
+
+    documents(spark, [(1, "one")]).write.parquet(source)
+    with pytest.raises(Stop):
+        run(passing("first"), ("second", stop))
+    assert_rows(run(passing("first"), passing("second")), [(1,)])
+    assert calls == ["first", "second"]
+
+    documents(spark, [(2, "two")]).write.parquet(source, mode="append")
+    assert_rows(run(passing("first"), passing("second")), [(1,), (2,)])
+    assert calls == ["first", "second"] * 2
