@@ -43,7 +43,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, byte_toke
     assert texts["secret_scan"] == texts["near_dedup"] | {
         300: f"{prose(300, 80)} password=[REDACTED]"
     }
-    library, in_order = Tokenizer.from_file(byte_tokenizer), sorted(pieces)
+    library = Tokenizer.from_file(byte_tokenizer)
+    in_order = sorted(pieces, key=lambda piece: piece.start)
     for doc_id, text in texts["secret_scan"].items():
         *ids, end = [token for piece in in_order if piece.doc_id == doc_id for token in piece.ids]
         assert (library.decode(ids, skip_special_tokens=False), end) == (text, 2)
