@@ -26,7 +26,14 @@ from tablelens.operators.runs import status_rebuild
 from tablelens.operators.scripts import as_parents, pending_scripts, successes
 from tablelens.plans.concurrency import map_concurrently
 from tablelens.plans.joins import join_lookup
-from tablelens.plans.staging import compute, discarding_staged, materialize, scratch_path, stage
+from tablelens.plans.staging import (
+    compute,
+    discarding_staged,
+    materialize,
+    scratch_path,
+    stage,
+    write_table,
+)
 from tablelens.sources.catalog import ScriptTables, append_rows, replace_rows, table_scan
 from tablelens.sources.incremental import AppendOnlyTable
 
@@ -79,21 +86,25 @@ def execute_scripts(
     metadata, history = tables.read(spark)
     supplied = with_all_files(pending_scripts(metadata), newest_listing(listings))
     work = F.expr("sha2(coalesce(sql_text, ''), 256)" if read_only else "string(script_id)")
-    with_text = join_lookup(
-        supplied.select("script_id", "script_path"), texts, "script_path", "left"
-    )
-    scripts = materialize(with_text.withColumn("work", work))
+    paths = materialize(supplied.select("script_id", "script_path"))
+    found = join_lookup(paths, texts, "script_path", "left")
+    with_text = materialize(found.select("script_id", work.alias("work"), "sql_text"))
+    scripts = with_text.drop("sql_text")
     outcomes = AppendOnlyTable(spark, scratch_path(spark, "outcomes"), _OUTCOME, ["work"])
     attempt = partial(_attempt, spark, prepare)
-    waits = materialize(unmet_parents(pending_scripts(metadata), history))
+    countdown = _Countdown(unmet_parents(pending_scripts(metadata), history))
 
     def run_wave(due: DataFrame) -> None:
         """Run what has no outcome yet, fetched a partition at a time, and log all of ``due``."""
         known = outcomes.read()
         if read_only:
             append_rows(join_lookup(due, known, "work"), tables.history)
-        untried = due.dropDuplicates(["work"]).join(known, "work", "left_anti")
-        for some in batched(untried.toLocalIterator(), _SCRIPTS_PER_COMMIT):
+        unknown = due.join(known, "work", "left_anti").select("script_id", "work")
+        untried = stage(unknown.dropDuplicates(["work"]))
+        if not untried.n_rows:
+            return
+        to_run = join_lookup(with_text, untried.rows, ["script_id", "work"], "left_semi")
+        for some in batched(to_run.dropDuplicates(["work"]).toLocalIterator(), _SCRIPTS_PER_COMMIT):
             results = pa.Table.from_pylist(map_concurrently(spark, attempt, some, at_once))
             news = spark.createDataFrame(results, outcomes.schema).coalesce(1)
             append_rows(join_lookup(due, news, "work"), tables.history)
@@ -102,17 +113,18 @@ def execute_scripts(
 
     # Wave n is logged under the run id first_run_id + n, which tells this run's attempts apart.
     first_run_id = secrets.randbits(62)
-    for wave in count():
-        attempts = table_scan(spark, tables.history).filter(
-            F.col("run_id").between(first_run_id, first_run_id + wave)
-        )
-        blocked = join_lookup(waits, as_parents(successes(attempts)), "parent_id", "left_anti")
-        not_due = blocked.select("script_id").union(attempts.select("script_id"))
-        due = stage(scripts.join(not_due, "script_id", "left_anti"))
+    due = stage(scripts.join(countdown.waits, "script_id", "left_anti"))
+    for run_id in count(first_run_id):
         if not due.n_rows:
             break
-        run_wave(due.rows.withColumn("run_id", F.lit(first_run_id + wave)))
+        run_wave(due.rows.withColumn("run_id", F.lit(run_id)))
+        logged = table_scan(spark, tables.history).filter(F.col("run_id") == run_id)
+        released = countdown.release(successes(logged))
+        due = stage(join_lookup(scripts, released, "script_id", "left_semi"))
     _merge_statuses(spark, tables)
+    attempts = table_scan(spark, tables.history).filter(
+        F.col("run_id").between(first_run_id, run_id)
+    )
     return attempts.select(
         (F.col("run_id") - first_run_id).cast("int").alias("wave"),
         "script_id",
@@ -130,6 +142,38 @@ def split_statements(text: str) -> list[str]:
     return [part for part in _STATEMENT.findall(text) if not _NO_CODE.fullmatch(part)]
 
 
+class _Countdown:
+    """Counts, wave by wave, how many of each script's ``unmet_parents`` have succeeded.
+
+    Stored tables are first narrowed to a wave's own ids, which are staged to learn their size. So a
+    small wave neither shuffles nor writes the scripts that it does not concern.
+    """
+
+    def __init__(self, unmet: DataFrame) -> None:
+        n_awaited = "count(*) OVER (PARTITION BY script_id) AS n_awaited"
+        self.waits = materialize(unmet.selectExpr("*", n_awaited))
+        self._folder = scratch_path(unmet.sparkSession, "met-parents")
+        self._waves = count()
+
+    def release(self, succeeded: DataFrame) -> DataFrame:
+        """The ids whose last awaited parent just ``succeeded``. Give a script in one call only."""
+        parents = materialize(as_parents(succeeded))
+        children = write_table(
+            join_lookup(self.waits, parents, "parent_id", "left_semi")
+            .groupBy("script_id", "n_awaited")
+            .agg(F.expr("count(*) AS n_met")),
+            f"{self._folder}/wave={next(self._waves)}",
+        )
+        all_waves = succeeded.sparkSession.read.schema(children.schema).parquet(self._folder)
+        return materialize(
+            join_lookup(all_waves, children, "script_id", "left_semi")
+            .groupBy("script_id", "n_awaited")
+            .agg(F.expr("sum(n_met) AS n_met"))
+            .filter("n_met = n_awaited")
+            .select("script_id")
+        )
+
+
 def _attempt(
     spark: SparkSession, prepare: Callable[[SparkSession], None], script: Row
 ) -> dict[str, object]:
@@ -157,5 +201,7 @@ def _attempt(
 def _merge_statuses(spark: SparkSession, tables: ScriptTables) -> None:
     """Bring the catalog up to the attempts that were logged with a run id, in any run."""
     metadata, history = tables.read(spark)
-    merged = status_rebuild(metadata, history.filter("run_id IS NOT NULL"))
+    # Staged to learn their size, since a few attempts are no reason to shuffle the catalog.
+    logged = materialize(history.filter("run_id IS NOT NULL").drop("run_id", "error_message"))
+    merged = status_rebuild(metadata, logged)
     replace_rows(merged.drop("repaired"), tables.metadata)

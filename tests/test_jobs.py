@@ -16,12 +16,13 @@ from tablelens.jobs.sales import answer_sales_questions
 from tablelens.plans.staging import scratch_path
 from tablelens.queries import runs, scripts_sql
 from tablelens.queries.common_sql import SCRIPT_VIEWS
+from tablelens.session import overridden
 from tablelens.sources import catalog
 from tablelens.sources.incremental import AppendOnlyTable
 from tablelens.sources.listing import file_listing
 from tablelens.sources.versions import VersionedFolder
 from tests.awkward_tables import HEADER, day, report, script
-from tests.support import Stop, assert_rows, column, connect, frame, stop
+from tests.support import Stop, assert_rows, column, connect, frame, rows_moved, stop
 
 CATALOG = [script(1, files="a.csv"), script(2, "1"), script(3, "2,tbd"), script(4, files="b.csv")]
 # The unusable report is made up for the tests.
@@ -299,6 +300,44 @@ def test_scripts_run_in_order_and_a_failure_holds_back_its_children(spark, store
     )
 
 
+def test_further_waves_do_not_move_the_scripts_that_they_do_not_concern(
+    spark, store_scripts, tmp_path
+):
+    finished_early = [script(n) for n in range(1000, 1500)]
+    stuck = [script(n, "1,999") for n in range(2000, 2500)]
+
+    def moved_by_chain(depth):
+        chain = [script(1), *(script(n + 1, str(n)) for n in range(1, depth))]
+        scripts = chain + finished_early + stuck
+        tables, files = store_scripts(scripts), listings(spark, day_1=["a.csv"])
+        texts = frame(spark, "script_texts", [(row[2], "SELECT 1") for row in scripts])
+
+        def job():
+            execution.execute_scripts(files, texts, tables, read_only=True)
+
+        with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            n_moved = rows_moved(spark, tmp_path / f"log-{depth}", job)
+        attempted = column(spark.table(tables.history), "script_id")
+        assert attempted == [row[0] for row in chain + finished_early]
+        return n_moved
+
+    assert 0 < moved_by_chain(5) - moved_by_chain(2) < 100
+
+
+@pytest.mark.parametrize("read_only", [False, True])
+def test_a_script_runs_once_in_the_wave_after_its_last_parent(either, store_scripts, read_only):
+    chain = [script(1), script(2, "1"), script(3, "2"), script(4, "1,3,01,50"), script(5, "1")]
+    stuck = [script(6, "1,2,5"), script(7, "1,tbd"), script(8, "1,8"), script(9, "1", "absent.csv")]
+    tables = store_scripts([*chain, *stuck, script(10, "2,9")], [(50, "SUCCESS", 1, "", day(1))])
+    texts = [(row[2], "SELECT nothing" if row[0] == 5 else "SELECT 1") for row in chain + stuck]
+    inputs = listings(either, day_1=["a.csv"]), frame(either, "script_texts", texts), tables
+    attempts = execution.execute_scripts(*inputs, read_only=read_only)
+    assert_rows(
+        attempts.select("wave", "script_id", "status"),
+        [*((wave, wave + 1, "SUCCESS") for wave in range(4)), (1, 5, "FAILED")],
+    )
+
+
 def test_statements_end_at_semicolons_outside_quotes_and_comments():
     first, second = "-- don't; stop\nSELECT 'a;\\';', `b;`", ' /* ; */ SELECT ";"'
     assert execution.split_statements(f"{first};{second};\n-- the; end") == [first, second]
